@@ -102,3 +102,14 @@ def approx_top_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_top_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaders.daily_top_hosts(requests(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+BUCKET_TIME_SQL = """
+SELECT t,
+       to_timestamp(t) AS second,
+       to_timestamp(t - ((t % 60) + 60) % 60) AS minute,
+       to_timestamp(t - ((t % 3600) + 3600) % 3600) AS hour,
+       to_timestamp(t - ((t % 86400) + 86400) % 86400) AS day
+FROM (SELECT DISTINCT t FROM redirects WHERE t IS NOT NULL)
+"""

@@ -121,3 +121,97 @@ def export_latest_json(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_dir(spark, "latest_json")
     docs.write.mode("overwrite").partitionBy("kind").option("compression", "gzip").text(path)
     return spark.read.text(path).select("kind", F.col("value").alias("json"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the queries above return; the tests compare each query with it.
+
+_DAY_OF = "to_timestamp(floor(epoch({0}) / 86400) * 86400)"
+_HOUR_OF = "to_timestamp(floor(epoch({0}) / 3600) * 3600)"
+
+COMPACTED_COUNTS_SQL = """
+SELECT day, minute, hostname,
+       CAST(SUM(total) AS BIGINT) AS total, CAST(SUM("unique") AS BIGINT) AS "unique"
+FROM (SELECT DISTINCT run_id, batch_id, minute, hostname, day, total, "unique" FROM host_count_deltas)
+GROUP BY day, minute, hostname
+"""
+
+REPLAYED_BATCHES_SQL = """
+SELECT run_id, batch_id, CAST(SUM(n) AS BIGINT) AS "rows", CAST(COUNT(*) AS BIGINT) AS deltas,
+       CAST(SUM(n) - COUNT(*) AS BIGINT) AS extra_rows
+FROM (SELECT run_id, batch_id, minute, hostname, COUNT(*) AS n
+      FROM host_count_deltas GROUP BY run_id, batch_id, minute, hostname)
+GROUP BY run_id, batch_id
+HAVING SUM(n) > COUNT(*)
+"""
+
+HOURLY_HOST_TOTALS_SQL = f"""
+WITH c AS ({COMPACTED_COUNTS_SQL}),
+h AS (SELECT {_HOUR_OF.format('minute')} AS hour, hostname,
+             CAST(SUM(total) AS BIGINT) AS total, CAST(SUM("unique") AS BIGINT) AS "unique"
+      FROM c GROUP BY 1, 2)
+SELECT {_DAY_OF.format('hour')} AS day, hour, hostname, total, "unique" FROM h
+"""
+
+TOPK_SNAPSHOT_HISTORY_SQL = """
+SELECT day, ts, window_end, topkin, topkout FROM topk_snapshots
+QUALIFY row_number() OVER (PARTITION BY day, ts ORDER BY window_end DESC) = 1
+"""
+
+GENERAL_STATS_HISTORY_SQL = """
+SELECT day, ts, window_end, CAST(govurls AS BIGINT) AS govurls, CAST(countries AS BIGINT) AS countries
+FROM stat_snapshots
+QUALIFY row_number() OVER (PARTITION BY day, ts ORDER BY window_end DESC) = 1
+"""
+
+LATEST_TOP_HOSTS_SQL = f"""
+WITH h AS ({TOPK_SNAPSHOT_HISTORY_SQL}), a AS (SELECT max(ts) AS as_of FROM topk_snapshots)
+SELECT h.ts, h.topkin AS inbound, h.topkout AS outbound
+FROM h JOIN a ON h.day = {_DAY_OF.format('a.as_of')} AND h.ts < a.as_of
+ORDER BY h.ts DESC LIMIT 1
+"""
+
+LATEST_GENERAL_STATS_SQL = f"""
+WITH h AS ({GENERAL_STATS_HISTORY_SQL}), a AS (SELECT max(ts) AS as_of FROM stat_snapshots)
+SELECT h.ts, h.govurls AS government_hosts, h.countries AS country_codes
+FROM h JOIN a ON h.day = {_DAY_OF.format('a.as_of')} AND h.ts <= a.as_of
+ORDER BY h.ts DESC LIMIT 1
+"""
+
+TOP_HOSTS_LEADERBOARD_SQL = f"""
+WITH h AS ({TOPK_SNAPSHOT_HISTORY_SQL}),
+e AS (
+  SELECT day, ts, 'in' AS direction, unnest(map_keys(topkin)) AS hostname, unnest(map_values(topkin)) AS hits
+  FROM h WHERE topkin IS NOT NULL
+  UNION ALL
+  SELECT day, ts, 'out' AS direction, unnest(map_keys(topkout)) AS hostname, unnest(map_values(topkout)) AS hits
+  FROM h WHERE topkout IS NOT NULL)
+SELECT day, ts, direction,
+       CAST(row_number() OVER (PARTITION BY day, ts, direction ORDER BY hits DESC, hostname) AS INTEGER) AS rank,
+       hostname, CAST(hits AS BIGINT) AS hits
+FROM e
+"""
+
+HOST_TOP10_PRESENCE_SQL = f"""
+WITH l AS ({TOP_HOSTS_LEADERBOARD_SQL})
+SELECT day, direction, hostname, CAST(COUNT(DISTINCT ts) AS BIGINT) AS snapshots,
+       CAST(MIN(rank) AS INTEGER) AS best_rank, CAST(MAX(hits) AS BIGINT) AS max_hits
+FROM l GROUP BY day, direction, hostname
+"""
+
+HOST_SERIES_SQL = f"""
+WITH c AS ({COMPACTED_COUNTS_SQL}),
+a AS (SELECT max(minute) AS as_of FROM host_count_deltas),
+w AS (SELECT c.* FROM c JOIN a ON c.minute > a.as_of - INTERVAL 30 MINUTE AND c.minute <= a.as_of),
+top AS (SELECT hostname FROM w GROUP BY hostname ORDER BY SUM(total) DESC, hostname LIMIT 3)
+SELECT minute AS ts, hostname, total, "unique" FROM w WHERE hostname IN (SELECT hostname FROM top)
+"""
+
+HOST_SERIES_MATRIX_SQL = f"""
+WITH s AS ({HOST_SERIES_SQL}),
+axis AS (SELECT DISTINCT ts FROM s),
+hosts AS (SELECT DISTINCT hostname FROM s),
+grid AS (SELECT axis.ts, hosts.hostname FROM axis CROSS JOIN hosts)
+SELECT grid.ts, grid.hostname, CAST(COALESCE(s.total, 0) AS BIGINT) AS total
+FROM grid LEFT JOIN s ON s.ts = grid.ts AND s.hostname = grid.hostname
+"""

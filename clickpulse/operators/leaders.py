@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from clickpulse.functions.timebuckets import DAY, floor_time
 from clickpulse.operators.traffic import explode_hosts
 from clickpulse.operators.windows import DEFAULT_WINDOWS, SlidingWindows, window_bounds
+from clickpulse.session import materialize
 
 TOP_K = 10
 SHARE_DENOMINATOR = 100  # a heavy hitter holds at least 1/100 of a direction's hits
@@ -68,6 +69,16 @@ def window_heavy_hitters(frequencies: DataFrame, denominator: int = SHARE_DENOMI
     )
 
 
+def request_heavy_hitters(requests: DataFrame, spec: SlidingWindows = DEFAULT_WINDOWS,
+                          denominator: int = SHARE_DENOMINATOR) -> DataFrame:
+    """Heavy hitters per sliding window straight from requests, expanding only candidate hosts."""
+    _, heavy = heavy_window_hits(requests, spec, denominator)
+    return heavy.select(
+        F.timestamp_micros("window_us").alias("window_start"), "direction", "hostname", "hits",
+        F.col("n").alias("requests"),
+    )
+
+
 def _leader_map(entries: Column, k: int) -> Column:
     """Map of the first k entries ordered by (hits desc, host asc); entries are
     structs (neg_hits, hostname, hits)."""
@@ -82,12 +93,35 @@ def _leader_entry(direction: str, qualifies: Column) -> Column:
     )
 
 
+def _leader_lists(qualified: DataFrame) -> DataFrame:
+    """(window_us, cand_in, cand_out) from qualifying (window_us, direction, hostname, hits) rows."""
+    everything = F.lit(True)
+    return qualified.groupBy("window_us").agg(
+        F.collect_list(_leader_entry("in", everything)).alias("cand_in"),
+        F.collect_list(_leader_entry("out", everything)).alias("cand_out"),
+    )
+
+
+def _leader_rows(windows: DataFrame, lists: DataFrame, spec: SlidingWindows, k: int) -> DataFrame:
+    """One row per window of ``windows`` (window_us, ts), with its leader maps (empty when none)."""
+    none = F.array().cast("array<struct<neg_hits:bigint,hostname:string,hits:bigint>>")
+    joined = windows.join(lists, "window_us", "left")
+    return joined.select(
+        *window_bounds(spec),
+        floor_time("ts", DAY).alias("day"),
+        "ts",
+        _leader_map(F.coalesce(F.col("cand_in"), none), k).alias("topkin"),
+        _leader_map(F.coalesce(F.col("cand_out"), none), k).alias("topkout"),
+    )
+
+
 def leaders_from_window_hits(hits: DataFrame, spec: SlidingWindows = DEFAULT_WINDOWS,
                              k: int = TOP_K, denominator: int = SHARE_DENOMINATOR) -> DataFrame:
     """Leader maps from complete per-window host hits (window_us, direction, hostname, hits, last_ts).
 
-    Shuffles once, by window; N, the heavy-hitter cut and the bounded lists of
-    qualifying hosts are all computed within that partitioning.
+    Used where the windows arrive already aggregated (a stream's closed
+    windows). Shuffles once, by window; N, the heavy-hitter cut and the bounded
+    lists of qualifying hosts are all computed within that partitioning.
     """
     per_window = Window.partitionBy("window_us")
     scored = hits.withColumn(
@@ -108,6 +142,107 @@ def leaders_from_window_hits(hits: DataFrame, spec: SlidingWindows = DEFAULT_WIN
     )
 
 
+def _pane_host_hits(requests: DataFrame, spec: SlidingWindows) -> DataFrame:
+    return (
+        explode_hosts(requests)
+        .withColumn("pane", spec.pane("ts"))
+        .groupBy("pane", "direction", "hostname")
+        .agg(F.count(F.lit(1)).alias("hits"), F.max("ts").alias("last_ts"))
+    )
+
+
+def window_totals(requests: DataFrame, spec: SlidingWindows) -> DataFrame:
+    """(window_us, n, ts) for every window holding a request.
+
+    Reads only the request times, so the plan prunes host decoding from this
+    branch; per-pane totals are expanded into windows, not requests.
+    """
+    panes = requests.groupBy(spec.pane("ts").alias("pane")).agg(
+        F.count(F.lit(1)).alias("n"), F.max("ts").alias("last_ts")
+    )
+    return spec.expand(panes).groupBy("window_us").agg(
+        F.sum("n").cast("bigint").alias("n"), F.max("last_ts").alias("ts")
+    )
+
+
+def host_window_runs(pane_hits: DataFrame, spec: SlidingWindows) -> DataFrame:
+    """Sliding-window hits per host as runs of constant value, without a per-window expansion.
+
+    A pane holding h hits of a host enters the windows starting at
+    ``pane + pane_len - length`` and leaves them after ``pane``: +h and -h
+    events. The running sum of a host's events, in start order, is its hits in
+    every window start up to the host's next event. Rows are
+    (direction, hostname, run_from, run_to, hits) with hits > 0 for window
+    starts in [run_from, run_to).
+
+    Events are partitioned by host; a busy host has one partition holding at
+    most two events per pane (its requests are already combined per pane), so
+    a host holding a third of all requests does not grow its partition.
+    """
+    g, length = spec.pane_us, spec.length_us
+    events = pane_hits.select(
+        "direction", "hostname", "hits",
+        F.explode(F.array(
+            F.struct((F.col("pane") + F.lit(g - length)).alias("at"), F.col("hits").alias("delta")),
+            F.struct((F.col("pane") + F.lit(g)).alias("at"), (-F.col("hits")).alias("delta")),
+        )).alias("e"),
+    ).groupBy("direction", "hostname", F.col("e.at").alias("at")).agg(F.sum("e.delta").alias("delta"))
+    order = Window.partitionBy("direction", "hostname").orderBy("at")
+    running = events.select(
+        "direction", "hostname", F.col("at").alias("run_from"),
+        F.lead("at").over(order).alias("run_to"),
+        F.sum("delta").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("hits"),
+    )
+    return running.where(F.col("hits") > 0)
+
+
+def heavy_window_hits(requests: DataFrame, spec: SlidingWindows = DEFAULT_WINDOWS,
+                      denominator: int = SHARE_DENOMINATOR):
+    """Heavy hitters per sliding window, exact, without expanding every host into every window.
+
+    Host hits come as runs (``host_window_runs``). A run lasts at most one
+    window length, so it overlaps at most two blocks of that length; a run
+    whose hits cannot reach 1/denominator of the smallest window of those
+    blocks is dropped before it is expanded into window starts. What is left
+    are the busy hosts, each expanded once per window start it leads in.
+
+    Returns (windows, heavy): windows are (window_us, n, ts) for every window
+    holding a request; heavy rows are (window_us, direction, hostname, hits, n).
+    """
+    pane_hits = _pane_host_hits(requests, spec)
+    # one row per window, read three times below
+    windows = materialize(window_totals(requests, spec))
+    slide, length = spec.slide_us, spec.length_us
+
+    def block_of(col):
+        return F.floor(col / F.lit(length)).cast("bigint")
+
+    smallest = windows.groupBy(block_of(F.col("window_us")).alias("block")).agg(F.min("n").alias("n_min"))
+    runs = host_window_runs(pane_hits, spec)
+    first = runs["run_from"] + F.pmod(-runs["run_from"], F.lit(slide))
+    last = (runs["run_to"] - F.lit(1)) - F.pmod(runs["run_to"] - F.lit(1), F.lit(slide))
+    runs = runs.select("direction", "hostname", "hits", first.alias("first"), last.alias("last")).where(
+        F.col("first") <= F.col("last")
+    )
+    head = smallest.select(F.col("block").alias("head_block"), F.col("n_min").alias("head_min"))
+    tail = smallest.select(F.col("block").alias("tail_block"), F.col("n_min").alias("tail_min"))
+    bounded = (
+        runs.withColumn("head_block", block_of(F.col("first")))
+        .withColumn("tail_block", block_of(F.col("last")))
+        .join(head, "head_block", "left")
+        .join(tail, "tail_block", "left")
+        .where(F.col("hits") * denominator >= F.least("head_min", "tail_min"))
+    )
+    starts = bounded.select(
+        "direction", "hostname", "hits",
+        F.explode(F.sequence("first", "last", F.lit(slide))).alias("window_us"),
+    )
+    heavy = starts.join(windows.select("window_us", "n"), "window_us").where(
+        F.col("hits") * denominator >= F.col("n")
+    )
+    return windows, heavy
+
+
 def sliding_top_hosts(requests: DataFrame, spec: SlidingWindows = DEFAULT_WINDOWS,
                       k: int = TOP_K, denominator: int = SHARE_DENOMINATOR) -> DataFrame:
     """One row per sliding window: its newest request time and the leading hosts per side.
@@ -116,7 +251,8 @@ def sliding_top_hosts(requests: DataFrame, spec: SlidingWindows = DEFAULT_WINDOW
     in the window), topkin and topkout (host -> hits, at most k entries, empty
     when no host reaches the share).
     """
-    return leaders_from_window_hits(window_host_hits(requests, spec), spec, k, denominator)
+    windows, heavy = heavy_window_hits(requests, spec, denominator)
+    return _leader_rows(windows.select("window_us", "ts"), _leader_lists(heavy), spec, k)
 
 
 def daily_top_hosts(requests: DataFrame, k: int = TOP_K, denominator: int = SHARE_DENOMINATOR) -> DataFrame:

@@ -85,7 +85,7 @@ def window_host_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return leaders.window_heavy_hitters(leaders.window_host_frequencies(requests(spark, data_dir)))
+    return leaders.request_heavy_hitters(requests(spark, data_dir))
 
 
 def sliding_top_hosts(spark: SparkSession, data_dir: str) -> DataFrame:

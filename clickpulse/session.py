@@ -22,11 +22,13 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def build_session(master: str = "local[*]", app_name: str = "clickpulse",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int = 8, driver_memory: str = "8g",
+                  extra: dict | None = None) -> SparkSession:
     """A session for local runs and tests: UTC, AQE on, no UI."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
@@ -59,3 +61,16 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder below the shared folder, for one run's outputs."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write a small intermediate result to the shared checkpoint folder and read it back.
+
+    Used where one plan consumes the same intermediate several times in ways
+    the optimizer cannot share (each consumer prunes it differently). The copy
+    on shared storage survives the loss of executors; the lineage is cut.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/rdd-checkpoints")
+    return df.checkpoint(eager=True)

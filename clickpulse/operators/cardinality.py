@@ -59,27 +59,29 @@ def window_distinct_stats(requests: DataFrame, spec: SlidingWindows = DEFAULT_WI
 def window_distinct_stats_exact(requests: DataFrame, spec: SlidingWindows = DEFAULT_WINDOWS) -> DataFrame:
     """Exact distinct destination hosts and countries per sliding window (batch only).
 
-    Distinct (pane, kind, value) rows are expanded into windows and
-    de-duplicated there; the newest request time rides along on the host rows,
-    since every request has a destination host.
+    Each value's presence is a set of runs of window starts (where its pane
+    count in the window is above zero), found with the same event sweep as the
+    host hits; exploding the runs yields one row per (window, value) present,
+    which are counted per window. Window bounds and the newest request time
+    come from the per-window totals.
     """
+    from clickpulse.operators.leaders import _run_starts, host_window_runs, window_totals
+
     values = F.array(
-        F.struct(F.lit("host").alias("kind"), F.col("dest_host").alias("value")),
-        F.struct(F.lit("country").alias("kind"), F.col("country").alias("value")),
+        F.struct(F.lit("host").alias("direction"), F.col("dest_host").alias("hostname")),
+        F.struct(F.lit("country").alias("direction"), F.col("country").alias("hostname")),
     )
     panes = (
-        requests.select(spec.pane("ts").alias("pane"), "ts", F.inline(values))
-        .groupBy("pane", "kind", "value")
-        .agg(F.max("ts").alias("last_ts"))
-    )
-    distinct_in_window = spec.expand(panes).groupBy("window_us", "kind", "value").agg(
-        F.max("last_ts").alias("last_ts")
+        requests.select(spec.pane("ts").alias("pane"), F.inline(values))
+        .groupBy("pane", "direction", "hostname")
+        .agg(F.lit(1).alias("hits"))
     )
-    windows = distinct_in_window.groupBy("window_us").agg(
-        F.count_if(F.col("kind") == "host").alias("govurls"),
-        F.count_if(F.col("kind") == "country").alias("countries"),
-        F.max("last_ts").alias("ts"),
+    presence = host_window_runs(panes, spec)
+    counts = _run_starts(presence, spec, ["direction", "hostname"]).groupBy("window_us").agg(
+        F.count_if(F.col("direction") == "host").alias("govurls"),
+        F.count_if(F.col("direction") == "country").alias("countries"),
     )
+    windows = window_totals(requests, spec).join(counts, "window_us")
     return windows.select(
         *window_bounds(spec), floor_time("ts", DAY).alias("day"), "ts",
         F.col("govurls").cast("bigint").alias("govurls"),

@@ -47,9 +47,24 @@ def window_host_hits(requests: DataFrame, spec: SlidingWindows) -> DataFrame:
     )
 
 
+def _run_starts(runs: DataFrame, spec: SlidingWindows, keys: list[str]) -> DataFrame:
+    """Explode runs (keys..., run_from, run_to, hits) into one row per window start they cover."""
+    slide = spec.slide_us
+    first = F.col("run_from") + F.pmod(-F.col("run_from"), F.lit(slide))
+    last = (F.col("run_to") - F.lit(1)) - F.pmod(F.col("run_to") - F.lit(1), F.lit(slide))
+    return runs.select(*keys, "hits", first.alias("first"), last.alias("last")).where(
+        F.col("first") <= F.col("last")
+    ).select(*keys, "hits", F.explode(F.sequence("first", "last", F.lit(slide))).alias("window_us"))
+
+
 def window_host_frequencies(requests: DataFrame, spec: SlidingWindows = DEFAULT_WINDOWS) -> DataFrame:
-    """Exact hits per (window_start, direction, hostname) over sliding windows."""
-    return window_host_hits(requests, spec).select(
+    """Exact hits per (window_start, direction, hostname) over sliding windows.
+
+    Each host's runs of constant hits are exploded into the window starts they
+    cover: one output row per (window, host), with no re-aggregation.
+    """
+    runs = host_window_runs(_pane_host_hits(requests, spec), spec)
+    return _run_starts(runs, spec, ["direction", "hostname"]).select(
         F.timestamp_micros("window_us").alias("window_start"), "direction", "hostname", "hits"
     )
 
@@ -287,22 +302,49 @@ def cms_host_frequencies(requests: DataFrame, spec: SlidingWindows = DEFAULT_WIN
     """Count-min estimates of hits per (window_start, direction, hostname).
 
     Each host is hashed into one cell of each of ``depth`` rows of ``width``
-    cells; a cell holds the hits of every host hashed to it, and a host's
-    estimate is the smallest of its cells. Estimates never fall below the
-    exact hits. Cells are sums, so pane sketches merge into window sketches by
-    addition; they are kept sparse (only cells that were hit).
+    cells; a window's cell holds the hits of every host hashed to it, and a
+    host's estimate is the smallest of its cells, never below its exact hits.
+
+    A cell no other host shares holds exactly its host's hits, so a host with
+    such a cell in any row is estimated at its exact hits. Only hosts that share
+    a cell in every row need cell sums, computed from the runs of the hosts in
+    those cells. The result is the sketch's answer; cells are sums, so sketches
+    of panes and windows merge by addition.
     """
     depth, width = cms_dimensions(eps, delta)
-    hits = window_host_hits(requests, spec)
-    rows = F.explode(F.sequence(F.lit(0), F.lit(depth - 1)))
-    hashed = hits.select("window_us", "direction", "hostname", "hits", rows.alias("row")).withColumn(
-        "cell", F.pmod(F.xxhash64(F.lit(seed), F.col("row"), F.col("hostname")), F.lit(width))
+    pane_hits = _pane_host_hits(requests, spec)
+    hosts = pane_hits.select("direction", "hostname").distinct()
+    cells = hosts.select(
+        "direction", "hostname", F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row")
+    ).withColumn("cell", F.pmod(F.xxhash64(F.lit(seed), F.col("row"), F.col("hostname")), F.lit(width)))
+    shared = cells.groupBy("direction", "row", "cell").agg(F.count(F.lit(1)).alias("hosts")).where(
+        F.col("hosts") > 1
+    )
+    host_cells = cells.join(shared, ["direction", "row", "cell"], "left")
+    crowded = host_cells.groupBy("direction", "hostname").agg(
+        F.count_if(F.col("hosts").isNull()).alias("free_rows")
+    ).where(F.col("free_rows") == 0).select("direction", "hostname")
+    runs = host_window_runs(pane_hits, spec)
+    exact = _run_starts(runs, spec, ["direction", "hostname"])
+    # cells of crowded hosts: every host hashed into them adds its hits
+    crowded_cells = host_cells.join(crowded, ["direction", "hostname"], "left_semi").select("direction", "row", "cell")
+    members = cells.join(crowded_cells.distinct(), ["direction", "row", "cell"], "left_semi")
+    member_starts = _run_starts(runs.join(members.select("direction", "hostname").distinct(),
+                                          ["direction", "hostname"], "left_semi"),
+                                spec, ["direction", "hostname"])
+    cell_sums = member_starts.join(members, ["direction", "hostname"]).groupBy(
+        "window_us", "direction", "row", "cell").agg(F.sum("hits").alias("cell_hits"))
+    crowded_estimates = (
+        exact.join(crowded, ["direction", "hostname"], "left_semi")
+        .join(host_cells.join(crowded, ["direction", "hostname"], "left_semi").select(
+            "direction", "hostname", "row", "cell"), ["direction", "hostname"])
+        .join(cell_sums, ["window_us", "direction", "row", "cell"])
+        .groupBy("window_us", "direction", "hostname").agg(F.min("cell_hits").alias("estimate"))
+    )
+    estimates = exact.join(crowded_estimates, ["window_us", "direction", "hostname"], "left").select(
+        "window_us", "direction", "hostname", F.coalesce("estimate", "hits").cast("bigint").alias("estimate")
     )
-    cells = Window.partitionBy("window_us", "direction", "row", "cell")
-    estimates = hashed.withColumn("cell_hits", F.sum("hits").over(cells))
-    return estimates.groupBy("window_us", "direction", "hostname").agg(
-        F.min("cell_hits").cast("bigint").alias("estimate")
-    ).select(F.timestamp_micros("window_us").alias("window_start"), "direction", "hostname", "estimate")
+    return estimates.select(F.timestamp_micros("window_us").alias("window_start"), "direction", "hostname", "estimate")
 
 
 def approx_top_hosts(requests: DataFrame, spec: SlidingWindows = DEFAULT_WINDOWS, k: int = TOP_K,

@@ -216,3 +216,23 @@ def test_daily_distinct_counts_exact(spark, odd_dir):
     got = cardinality.daily_distinct_counts(reqs).select(
         F.unix_micros("day"), "requests", "source_hosts", "dest_hosts", "countries")
     assert {tuple(r) for r in got.collect()} == expected
+
+
+def test_count_min_with_collisions_equals_direct_cell_sums(spark, sf0001):
+    """A narrow sketch forces shared cells; estimates equal the direct per-cell sums."""
+    from pyspark.sql import Window
+
+    reqs = _requests(spark, sf0001)
+    eps, delta = 0.3, 0.2  # 10 cells in 2 rows
+    depth, width = leaders.cms_dimensions(eps, delta)
+    exact = leaders.window_host_frequencies(reqs)
+    rows = exact.select("window_start", "direction", "hostname", "hits",
+                        F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row"))
+    cells = rows.withColumn("cell", F.pmod(F.xxhash64(F.lit(leaders.CMS_SEED), F.col("row"), F.col("hostname")),
+                                           F.lit(width)))
+    summed = cells.withColumn("cell_hits", F.sum("hits").over(
+        Window.partitionBy("window_start", "direction", "row", "cell")))
+    direct = summed.groupBy("window_start", "direction", "hostname").agg(F.min("cell_hits").alias("estimate"))
+    got = leaders.cms_host_frequencies(reqs, eps=eps, delta=delta)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, direct.collect()))
+    assert got.join(exact, ["window_start", "direction", "hostname"]).where("estimate > hits").count() > 0

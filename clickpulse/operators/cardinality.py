@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.functions.timebuckets import DAY, HOUR, MINUTE, floor_time
-from clickpulse.operators.windows import DEFAULT_WINDOWS, SlidingWindows, window_bounds
+from clickpulse.operators.windows import DEFAULT_WINDOWS, SlidingWindows, merge_panes, window_bounds
 
 HLL_LG_K = 12
 
@@ -30,6 +30,10 @@ def hll_merge(col: str) -> Column:
     return F.hll_union_agg(F.col(col), True)
 
 
+def _union(sketch: Column) -> Column:
+    return F.hll_union_agg(sketch, True)
+
+
 def hll_count(sketch) -> Column:
     return F.hll_sketch_estimate(sketch).cast("bigint")
 
@@ -38,18 +42,15 @@ def window_distinct_stats(requests: DataFrame, spec: SlidingWindows = DEFAULT_WI
                           lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct destination hosts (govurls) and countries per sliding window.
 
-    One pair of sketches per pane, merged into each window that holds the pane.
+    One pair of sketches per pane; window sketches are merged from them by
+    block prefixes and suffixes, two unions per window instead of 75.
     """
     panes = requests.withColumn("pane", spec.pane("ts")).groupBy("pane").agg(
         hll_sketch("dest_host", lg_k).alias("hosts"),
         hll_sketch("country", lg_k).alias("countries"),
-        F.max("ts").alias("last_ts"),
-    )
-    windows = spec.expand(panes).groupBy("window_us").agg(
-        hll_merge("hosts").alias("hosts"),
-        hll_merge("countries").alias("countries"),
-        F.max("last_ts").alias("ts"),
+        F.max("ts").alias("ts"),
     )
+    windows = merge_panes(panes, spec, [], {"hosts": _union, "countries": _union, "ts": F.max})
     return windows.select(
         *window_bounds(spec), floor_time("ts", DAY).alias("day"), "ts",
         hll_count("hosts").alias("govurls"), hll_count("countries").alias("countries"),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.functions.timebuckets import DAY, floor_time
 from clickpulse.operators.traffic import explode_hosts
-from clickpulse.operators.windows import DEFAULT_WINDOWS, SlidingWindows, window_bounds
+from clickpulse.operators.windows import DEFAULT_WINDOWS, SlidingWindows, merge_panes, window_bounds
 from clickpulse.session import materialize
 
 TOP_K = 10
@@ -170,14 +170,14 @@ def window_totals(requests: DataFrame, spec: SlidingWindows) -> DataFrame:
     """(window_us, n, ts) for every window holding a request.
 
     Reads only the request times, so the plan prunes host decoding from this
-    branch; per-pane totals are expanded into windows, not requests.
+    branch; per-pane totals are merged into windows by block prefixes and
+    suffixes.
     """
     panes = requests.groupBy(spec.pane("ts").alias("pane")).agg(
-        F.count(F.lit(1)).alias("n"), F.max("ts").alias("last_ts")
-    )
-    return spec.expand(panes).groupBy("window_us").agg(
-        F.sum("n").cast("bigint").alias("n"), F.max("last_ts").alias("ts")
+        F.count(F.lit(1)).alias("n"), F.max("ts").alias("ts")
     )
+    merged = merge_panes(panes, spec, [], {"n": F.sum, "ts": F.max})
+    return merged.select("window_us", F.col("n").cast("bigint").alias("n"), "ts")
 
 
 def host_window_runs(pane_hits: DataFrame, spec: SlidingWindows) -> DataFrame:
@@ -348,49 +348,40 @@ def cms_host_frequencies(requests: DataFrame, spec: SlidingWindows = DEFAULT_WIN
 
 
 def approx_top_hosts(requests: DataFrame, spec: SlidingWindows = DEFAULT_WINDOWS, k: int = TOP_K,
-                     denominator: int = SHARE_DENOMINATOR, max_items: int = 10000) -> DataFrame:
+                     denominator: int = SHARE_DENOMINATOR, max_items: int = 5000) -> DataFrame:
     """Sliding top hosts from bounded-memory frequent-items sketches.
 
     Each (pane, direction) keeps an ``approx_top_k`` sketch tracking at most
-    ``max_items`` hosts; window sketches combine the 75 pane sketches. Counts are
-    estimates; window bounds, ts and day are exact.
+    ``max_items`` hosts (a hash map of 8,192 slots at the default, so counts are
+    within 3.5 / 8,192 of N). Window sketches are merged from pane sketches by
+    block prefixes and suffixes, two merges per window. Counts are estimates;
+    window bounds, ts and day are exact.
     """
+    def combine(col):
+        return F.call_function("approx_top_k_combine", col, F.lit(int(max_items)))
+
     hosts = explode_hosts(requests).withColumn("pane", spec.pane("ts"))
     panes = hosts.groupBy("pane", "direction").agg(
-        F.expr(f"approx_top_k_accumulate(hostname, {int(max_items)})").alias("sketch"),
-        F.count(F.lit(1)).alias("n"),
-        F.max("ts").alias("last_ts"),
-    )
-    windows = spec.expand(panes).groupBy("window_us", "direction").agg(
-        F.expr(f"approx_top_k_combine(sketch, {int(max_items)})").alias("sketch"),
-        F.sum("n").cast("bigint").alias("n"),
-        F.max("last_ts").alias("last_ts"),
+        F.call_function("approx_top_k_accumulate", F.col("hostname"), F.lit(int(max_items))).alias("sketch")
     )
+    sketches = merge_panes(panes, spec, ["direction"], {"sketch": combine})
+    totals = window_totals(requests, spec)
     # a qualifying host holds at least 1/denominator of N, so at most
     # `denominator` hosts can qualify and the estimate list needs no more
-    candidates = F.expr(f"approx_top_k_estimate(sketch, {int(denominator)})")
-    leaders = windows.select(
-        "window_us", "direction", "n", "last_ts",
-        F.filter(candidates, lambda e: e["count"] * denominator >= F.col("n")).alias("qualified"),
-    ).select(
-        "window_us", "direction", "last_ts",
-        F.transform("qualified", lambda e: F.struct(
-            (-e["count"]).alias("neg_hits"), e["item"].alias("hostname"), e["count"].cast("bigint").alias("hits")
-        )).alias("cands"),
+    candidates = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(int(denominator)))
+    scored = sketches.join(totals.select("window_us", "n"), "window_us").select(
+        "window_us", "direction",
+        F.transform(
+            F.filter(candidates, lambda e: e["count"] * denominator >= F.col("n")),
+            lambda e: F.struct((-e["count"]).cast("bigint").alias("neg_hits"), e["item"].alias("hostname"),
+                               e["count"].cast("bigint").alias("hits")),
+        ).alias("cands"),
     )
-    out = leaders.groupBy("window_us").agg(
-        F.max("last_ts").alias("ts"),
+    lists = scored.groupBy("window_us").agg(
         F.first(F.when(F.col("direction") == "in", F.col("cands")), ignorenulls=True).alias("cand_in"),
         F.first(F.when(F.col("direction") == "out", F.col("cands")), ignorenulls=True).alias("cand_out"),
     )
-    return out.select(
-        *window_bounds(spec),
-        floor_time("ts", DAY).alias("day"),
-        "ts",
-        # every window has requests, so both directions always have a sketch
-        _leader_map(F.col("cand_in"), k).alias("topkin"),
-        _leader_map(F.col("cand_out"), k).alias("topkout"),
-    )
+    return _leader_rows(totals.select("window_us", "ts"), lists, spec, k)
 
 
 def ranked_leaders(top_hosts: DataFrame, side: str = "topkout") -> DataFrame:

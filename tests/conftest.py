@@ -8,11 +8,12 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from clickpulse.session import build_session  # noqa: E402
 
 
 @pytest.fixture(scope="session")
 def spark():
+    from clickpulse.session import build_session
+
     session = build_session("local[4]", app_name="clickpulse-tests", shuffle_partitions=8)
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))

@@ -236,3 +236,28 @@ def test_count_min_with_collisions_equals_direct_cell_sums(spark, sf0001):
     got = leaders.cms_host_frequencies(reqs, eps=eps, delta=delta)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, direct.collect()))
     assert got.join(exact, ["window_start", "direction", "hostname"]).where("estimate > hits").count() > 0
+
+
+@pytest.mark.parametrize("length_s,slide_s", [(300, 4), (12, 8), (20, 20), (30, 6)])
+def test_block_merge_equals_window_sums(spark, length_s, slide_s):
+    """Prefix/suffix merges give every window's sum and max, with gaps and times before 1970."""
+    import random
+
+    from clickpulse.operators.windows import SlidingWindows, merge_panes
+
+    spec = SlidingWindows(length_s * 1_000_000, slide_s * 1_000_000)
+    rng = random.Random(7)
+    panes = sorted({rng.randrange(-400, 900) * spec.pane_us for _ in range(250)})
+    rows = [("a" if i % 3 else "b", p, rng.randrange(1, 50)) for i, p in enumerate(panes)]
+    df = spark.createDataFrame(rows, "key string, pane long, n long")
+    got = {(r.key, r.window_us): (r.n, r.top) for r in merge_panes(
+        df.withColumn("top", F.col("n")), spec, ["key"], {"n": F.sum, "top": F.max}).collect()}
+    expected = {}
+    for key, pane, n in rows:
+        start = pane - pane % spec.slide_us
+        while start > pane - spec.length_us:
+            if pane + spec.pane_us <= start + spec.length_us:
+                total, top = expected.get((key, start), (0, 0))
+                expected[(key, start)] = (total + n, max(top, n))
+            start -= spec.slide_us
+    assert got == expected

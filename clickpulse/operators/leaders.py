@@ -190,22 +190,39 @@ def host_window_runs(pane_hits: DataFrame, spec: SlidingWindows) -> DataFrame:
     (direction, hostname, run_from, run_to, hits) with hits > 0 for window
     starts in [run_from, run_to).
 
-    Events are partitioned by host; a busy host has one partition holding at
-    most two events per pane (its requests are already combined per pane), so
-    a host holding a third of all requests does not grow its partition.
+    The sweep runs per (host, block of one window length), so no partition
+    holds more than two events per pane of one block, however busy the host and
+    however long the time span. Each block opens with the host's hits in the
+    window just before it (its panes that straddle the block start), carried
+    in as a first event; runs end at the block end and the next block picks
+    them up.
     """
     g, length = spec.pane_us, spec.length_us
+
+    def block_of(col):
+        return F.floor(col / F.lit(length)).cast("bigint")
+
     events = pane_hits.select(
-        "direction", "hostname", "hits",
+        "direction", "hostname",
         F.explode(F.array(
             F.struct((F.col("pane") + F.lit(g - length)).alias("at"), F.col("hits").alias("delta")),
             F.struct((F.col("pane") + F.lit(g)).alias("at"), (-F.col("hits")).alias("delta")),
         )).alias("e"),
-    ).groupBy("direction", "hostname", F.col("e.at").alias("at")).agg(F.sum("e.delta").alias("delta"))
-    order = Window.partitionBy("direction", "hostname").orderBy("at")
-    running = events.select(
+    ).select("direction", "hostname", F.col("e.at").alias("at"), F.col("e.delta").alias("delta"))
+    # a pane is open at exactly one block start: the one in (enter, leave],
+    # where its +h event lies in the block before and its -h event in this one
+    opening = pane_hits.select(
+        "direction", "hostname",
+        (block_of(F.col("pane") + F.lit(g)) * F.lit(length)).alias("at"), F.col("hits").alias("delta"),
+    )
+    combined = events.unionByName(opening).groupBy("direction", "hostname", "at").agg(
+        F.sum("delta").alias("delta")
+    ).withColumn("block", block_of(F.col("at")))
+    order = Window.partitionBy("direction", "hostname", "block").orderBy("at")
+    block_end = (F.col("block") + 1) * F.lit(length)
+    running = combined.select(
         "direction", "hostname", F.col("at").alias("run_from"),
-        F.lead("at").over(order).alias("run_to"),
+        F.coalesce(F.lead("at").over(order), block_end).alias("run_to"),
         F.sum("delta").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("hits"),
     )
     return running.where(F.col("hits") > 0)
@@ -271,19 +288,25 @@ def sliding_top_hosts(requests: DataFrame, spec: SlidingWindows = DEFAULT_WINDOW
 
 
 def daily_top_hosts(requests: DataFrame, k: int = TOP_K, denominator: int = SHARE_DENOMINATOR) -> DataFrame:
-    """Ranked leading hosts per UTC day and direction, with the same share floor."""
+    """Ranked leading hosts per UTC day and direction, with the same share floor.
+
+    The day's request count comes from its own aggregate (one row per day),
+    joined to the host counts; only qualifying hosts (at most 100 per day and
+    side) reach the ranking, which Spark limits per task before its shuffle.
+    """
+    days = requests.withColumn("day", floor_time("ts", DAY))
+    totals = days.groupBy("day").agg(F.count(F.lit(1)).alias("n"))
     hits = (
         explode_hosts(requests)
         .withColumn("day", floor_time("ts", DAY))
         .groupBy("day", "direction", "hostname")
         .agg(F.count(F.lit(1)).alias("hits"))
     )
-    n = F.sum(F.when(F.col("direction") == "in", F.col("hits"))).over(Window.partitionBy("day"))
     rank = F.row_number().over(
         Window.partitionBy("day", "direction").orderBy(F.desc("hits"), F.asc("hostname"))
     )
     return (
-        hits.withColumn("n", n)
+        hits.join(totals, "day")
         .where(F.col("hits") * denominator >= F.col("n"))
         .withColumn("rank", rank)
         .where(F.col("rank") <= k)

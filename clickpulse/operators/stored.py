@@ -23,14 +23,13 @@ DELTA_IDENTITY = ["run_id", "batch_id", "minute", "hostname"]
 def compact_host_counts(deltas: DataFrame) -> DataFrame:
     """One row per (day, minute, hostname): totals over distinct deltas.
 
-    Deltas are hash-partitioned once by (minute, hostname); both the
-    de-duplication of replayed deltas and the sum then run in place, with no
-    second shuffle. Replays repeat only a small share of rows, so a map-side
-    pre-aggregation would not shrink the shuffle.
+    Replayed copies of a delta collapse in a first aggregate keyed by the
+    delta's identity; the sums then run as a second aggregate, combined
+    map-side, so a host and minute with very many deltas costs one partial row
+    per task.
     """
     distinct = (
-        deltas.repartition("minute", "hostname")
-        .groupBy(*DELTA_IDENTITY)
+        deltas.groupBy(*DELTA_IDENTITY)
         .agg(F.first("day").alias("day"), F.first("total").alias("total"), F.first("unique").alias("unique"))
     )
     return distinct.groupBy("day", "minute", "hostname").agg(
@@ -40,11 +39,9 @@ def compact_host_counts(deltas: DataFrame) -> DataFrame:
 
 def replayed_batches(deltas: DataFrame) -> DataFrame:
     """Batches whose deltas were written more than once: rows, distinct deltas, extra rows."""
-    per_delta = (
-        deltas.repartition("run_id", "batch_id")
-        .groupBy(*DELTA_IDENTITY)
-        .agg(F.count(F.lit(1)).alias("writes"))
-    )
+    # two aggregates, both combined map-side: a batch holding a large share of
+    # all deltas still spreads over many tasks
+    per_delta = deltas.groupBy(*DELTA_IDENTITY).agg(F.count(F.lit(1)).alias("writes"))
     return (
         per_delta.groupBy("run_id", "batch_id")
         .agg(F.sum("writes").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("deltas"))
@@ -150,8 +147,9 @@ def top_hosts_leaderboard(history: DataFrame) -> DataFrame:
 
 def host_top10_presence(leaderboard: DataFrame) -> DataFrame:
     """Per (day, direction, hostname): snapshots listing the host, best rank, most hits."""
+    # a leaderboard lists a host at most once per snapshot and side
     return leaderboard.groupBy("day", "direction", "hostname").agg(
-        F.count_distinct("ts").alias("snapshots"),
+        F.count(F.lit(1)).alias("snapshots"),
         F.min("rank").cast("int").alias("best_rank"),
         F.max("hits").cast("bigint").alias("max_hits"),
     )

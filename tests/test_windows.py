@@ -261,3 +261,27 @@ def test_block_merge_equals_window_sums(spark, length_s, slide_s):
                 expected[(key, start)] = (total + n, max(top, n))
             start -= spec.slide_us
     assert got == expected
+
+
+def test_hot_host_over_long_span_brute_force(spark):
+    """One host hit in every pane for two hours (with a gap), plus sparse hosts."""
+    rows = []
+    for second in range(0, 7200, 2):
+        if 3000 <= second < 3400:
+            continue  # a pause longer than a window
+        rows.append((second * 1_000_000 + 17, "hot.example", "dest.example", 1, "US"))
+        if second % 97 == 0:
+            rows.append((second * 1_000_000, f"rare{second}.example", "dest.example", 0, "DE"))
+    reqs = _made_up_requests(spark, rows)
+    windows = _brute_windows([(r[0], r[1], r[2], r[4]) for r in rows])
+    expected = Counter()
+    for start, members in windows.items():
+        for r in members:
+            expected[(start, "in", r[1])] += 1
+            expected[(start, "out", r[2])] += 1
+    got = leaders.window_host_frequencies(reqs).select(
+        F.unix_micros("window_start"), "direction", "hostname", "hits").collect()
+    assert {(r[0], r[1], r[2]): r[3] for r in got} == dict(expected)
+    top = {_us(r.window_start): (r.topkin, r.topkout) for r in leaders.sliding_top_hosts(reqs).collect()}
+    assert top.keys() == windows.keys()
+    assert all(top[s][1] == {"dest.example": len(m)} for s, m in windows.items())

@@ -58,7 +58,7 @@ def _request_from_doc(doc: Column, ts: Column | None) -> Column:
         & _typed(doc, "r", "STRING")
         & _typed(doc, "u", "STRING")
         & _typed(doc, "c", "STRING")
-        & event_ts.isNotNull()
+        & (event_ts.isNotNull() if ts is None else ts.isNotNull())
     )
     return F.when(
         F.coalesce(ok, F.lit(False)),
@@ -86,14 +86,29 @@ def with_request(lines: DataFrame, value_col: str = "value", ts_col: str | None
     return tagged if keep_doc else tagged.drop("_doc")
 
 
+INGEST_TIME = "_ingest_ts"
+
+
 def decode_lines(lines: DataFrame, keys=LINE_KEYS, value_col: str = "value",
-                 ts_col: str | None = None, extra=()) -> DataFrame:
+                 ts_col: str | None = None, extra=(), stamp: str = "event") -> DataFrame:
     """Requests decoded from raw click lines, one row per request line.
 
     Repeated lines stay repeated. ``keys`` (by default ``feed`` and ``seq``) and
     ``extra`` columns are carried along in front of the request fields.
+
+    ``stamp`` picks the request time: ``event`` (the click's ``t``, the
+    default), ``arrival`` (the ``arrived`` column, or ``ts_col``) or ``ingest``
+    (the time the query processes the line; in a stream, one instant per
+    micro-batch, so it cannot be reproduced by a rerun).
     """
     carried = list(keys) + list(extra)
+    if stamp == "arrival":
+        ts_col = ts_col or "arrived"
+    elif stamp == "ingest":
+        lines = lines.withColumn(INGEST_TIME, F.current_timestamp())
+        ts_col = INGEST_TIME
+    elif stamp != "event":
+        raise ValueError(f"unknown stamp {stamp!r}: use event, arrival or ingest")
     tagged = with_request(lines, value_col=value_col, ts_col=ts_col)
     # explode of a one-element array keeps the filter on the request above the
     # parse, so the line is parsed once rather than once per consumer

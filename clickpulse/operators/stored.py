@@ -28,9 +28,10 @@ def compact_host_counts(deltas: DataFrame) -> DataFrame:
     map-side, so a host and minute with very many deltas costs one partial row
     per task.
     """
+    # day follows from minute; grouping on it too lets day predicates reach the scan
     distinct = (
-        deltas.groupBy(*DELTA_IDENTITY)
-        .agg(F.first("day").alias("day"), F.first("total").alias("total"), F.first("unique").alias("unique"))
+        deltas.groupBy(*DELTA_IDENTITY, "day")
+        .agg(F.first("total").alias("total"), F.first("unique").alias("unique"))
     )
     return distinct.groupBy("day", "minute", "hostname").agg(
         F.sum("total").cast("bigint").alias("total"), F.sum("unique").cast("bigint").alias("unique")

@@ -147,3 +147,16 @@ def test_union_keeps_duplicates(spark, sf0001):
     b = line_plans.decode_requests(spark, sf0001).count()
     assert union.count() == a + b
     assert union.where("origin = 'redirects'").count() == a
+
+
+def test_request_stamps(spark):
+    rows = [("f", 0, HAND_LINES[0])]
+    lines = spark.createDataFrame(rows, "feed string, seq long, value string").withColumn(
+        "arrived", F.timestamp_micros(F.lit(5_000_000)))
+
+    def stamped(**kw):
+        return decode.decode_lines(lines, **kw).select(F.unix_micros("ts")).first()[0]
+
+    assert stamped() == 1704153590 * 1_000_000
+    assert stamped(stamp="arrival") == 5_000_000
+    assert stamped(stamp="ingest") > 1704153590 * 1_000_000

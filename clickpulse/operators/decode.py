@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.functions.hosts import normalize_host
-from clickpulse.functions.jsonlines import is_json_object, parse_single_json
+from clickpulse.functions.jsonlines import is_json_object, object_fields
 
 REQUEST_COLUMNS = ["ts", "source_host", "dest_host", "known_user", "country"]
 LINE_KEYS = ["feed", "seq"]
@@ -34,40 +34,38 @@ def keep_json_objects(lines: DataFrame, value_col: str = "value") -> DataFrame:
     return lines.where(is_json_object(value_col))
 
 
-def _field(doc: Column, key: str) -> Column:
-    return F.try_variant_get(doc, f"$.{key}", "variant")
+def _typed(field: Column, type_name: str) -> Column:
+    return F.schema_of_variant(field) == F.lit(type_name)
 
 
-def _typed(doc: Column, key: str, type_name: str) -> Column:
-    return F.schema_of_variant(_field(doc, key)) == F.lit(type_name)
+def _request_from_fields(fields: Column, value: Column, ts: Column | None) -> Column:
+    """A request struct from a parsed click line, or NULL when the line is no click request.
 
-
-def _request_from_doc(doc: Column, ts: Column | None) -> Column:
-    """A request struct from a parsed click object, or NULL when any field is unfit.
-
-    ``t`` and ``nk`` must be JSON integers (``nk`` within 32 bits) and ``r``, ``u``
-    and ``c`` JSON strings; a quoted number or an explicit null does not count.
+    The line must be exactly one JSON object; ``t`` and ``nk`` must be JSON
+    integers (``nk`` within 32 bits) and ``r``, ``u`` and ``c`` JSON strings. A
+    quoted number or an explicit null does not count.
     """
-    t = F.try_variant_get(doc, "$.t", "bigint")
-    nk = F.try_variant_get(doc, "$.nk", "bigint")
+    t = F.try_variant_get(fields["t"], "$", "bigint")
+    nk = F.try_variant_get(fields["nk"], "$", "bigint")
     event_ts = seconds_to_ts(t)
     ok = (
-        _typed(doc, "t", "BIGINT")
-        & _typed(doc, "nk", "BIGINT")
+        _typed(fields["t"], "BIGINT")
+        & _typed(fields["nk"], "BIGINT")
         & nk.between(_INT_MIN, _INT_MAX)
-        & _typed(doc, "r", "STRING")
-        & _typed(doc, "u", "STRING")
-        & _typed(doc, "c", "STRING")
+        & _typed(fields["r"], "STRING")
+        & _typed(fields["u"], "STRING")
+        & _typed(fields["c"], "STRING")
         & (event_ts.isNotNull() if ts is None else ts.isNotNull())
+        & is_json_object(value, fields)
     )
     return F.when(
         F.coalesce(ok, F.lit(False)),
         F.struct(
             (event_ts if ts is None else ts).alias("ts"),
-            normalize_host(F.try_variant_get(doc, "$.r", "string")).alias("source_host"),
-            normalize_host(F.try_variant_get(doc, "$.u", "string")).alias("dest_host"),
+            normalize_host(F.try_variant_get(fields["r"], "$", "string")).alias("source_host"),
+            normalize_host(F.try_variant_get(fields["u"], "$", "string")).alias("dest_host"),
             nk.cast("int").alias("known_user"),
-            F.try_variant_get(doc, "$.c", "string").alias("country"),
+            F.try_variant_get(fields["c"], "$", "string").alias("country"),
         ),
     )
 
@@ -76,13 +74,14 @@ def with_request(lines: DataFrame, value_col: str = "value", ts_col: str | None
                  out_col: str = "request", keep_doc: bool = False) -> DataFrame:
     """Add a request struct column: NULL for lines that are not click requests.
 
-    The line is parsed once into a VARIANT column, then every field reads that
-    column. ``ts_col`` stamps requests with another time column (arrival time)
-    instead of the click's ``t``.
+    The line's click members are parsed once into a column, then every check
+    reads that column. ``ts_col`` stamps requests with another time column
+    (arrival time) instead of the click's ``t``. ``keep_doc`` keeps the parsed
+    members as ``_doc``.
     """
-    parsed = lines.withColumn("_doc", parse_single_json(value_col))
+    parsed = lines.withColumn("_doc", object_fields(value_col))
     ts = F.col(ts_col) if ts_col else None
-    tagged = parsed.withColumn(out_col, _request_from_doc(F.col("_doc"), ts))
+    tagged = parsed.withColumn(out_col, _request_from_fields(F.col("_doc"), F.col(value_col), ts))
     return tagged if keep_doc else tagged.drop("_doc")
 
 
@@ -152,9 +151,8 @@ def union_sources(sources: dict[str, DataFrame]) -> DataFrame:
 def feed_decode_counts(lines: DataFrame) -> DataFrame:
     """Per feed: lines read, lines that are JSON objects, lines that decode to requests."""
     tagged = with_request(lines, keep_doc=True)
-    is_object = F.col("value").rlike(r"^[ \t\r\n]*\{") & F.col("_doc").isNotNull()
     return tagged.groupBy("feed").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.coalesce(is_object, F.lit(False))).alias("json_objects"),
+        F.count_if(is_json_object("value", F.col("_doc"))).alias("json_objects"),
         F.count_if(F.col("request").isNotNull()).alias("requests"),
     )

@@ -25,31 +25,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions.timebuckets import HOUR, SECOND, floor_micros
+from clickpulse.session import materialize
 
 DEFAULT_DELAY_SECONDS = 10
 
 
-def _exclusive_running_max(df: DataFrame, partition: list[str], order: str, value: str) -> F.Column:
+def _exclusive_running_max(partition: list[str], order: str, value: str) -> F.Column:
     frame = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return F.max(value).over(frame)
 
 
-def arrival_watermarks(requests: DataFrame, arrived_col: str = "arrived", ts_col: str = "ts") -> DataFrame:
-    """(arrived_us, watermark_us): the newest event time among requests arrived strictly earlier."""
-    instants = (
-        requests.select(F.unix_micros(arrived_col).alias("arrived_us"), F.unix_micros(ts_col).alias("ts_us"))
-        .groupBy("arrived_us")
-        .agg(F.max("ts_us").alias("newest"))
-        .withColumn("second", floor_micros("arrived_us", SECOND))
-        .withColumn("hour", floor_micros("arrived_us", HOUR))
+def arrival_watermarks(instants: DataFrame) -> DataFrame:
+    """(arrived_us, watermark_us) from (arrived_us, newest): the newest event time arrived strictly earlier."""
+    instants = instants.withColumn("second", floor_micros("arrived_us", SECOND)).withColumn(
+        "hour", floor_micros("arrived_us", HOUR)
     )
     seconds = instants.groupBy("hour", "second").agg(F.max("newest").alias("newest"))
-    seconds = seconds.withColumn("before_second", _exclusive_running_max(seconds, ["hour"], "second", "newest"))
+    seconds = seconds.withColumn("before_second", _exclusive_running_max(["hour"], "second", "newest"))
     hours = seconds.groupBy("hour").agg(F.max("newest").alias("newest"))
-    hours = hours.withColumn("before_hour", _exclusive_running_max(hours, [], "hour", "newest"))
-    instants = instants.withColumn(
-        "before_instant", _exclusive_running_max(instants, ["second"], "arrived_us", "newest")
-    )
+    hours = hours.withColumn("before_hour", _exclusive_running_max([], "hour", "newest"))
+    instants = instants.withColumn("before_instant", _exclusive_running_max(["second"], "arrived_us", "newest"))
     return (
         instants.join(seconds.select("second", "before_second"), "second")
         .join(hours.select("hour", "before_hour"), "hour")
@@ -59,12 +54,29 @@ def arrival_watermarks(requests: DataFrame, arrived_col: str = "arrived", ts_col
 
 def late_request_counts(requests: DataFrame, delay_seconds: int = DEFAULT_DELAY_SECONDS,
                         feed_col: str = "feed", arrived_col: str = "arrived") -> DataFrame:
-    """Per feed: requests, and requests whose event time is behind the watermark by more than the delay."""
-    marks = arrival_watermarks(requests, arrived_col=arrived_col)
-    tagged = requests.select(feed_col, F.unix_micros(arrived_col).alias("arrived_us"), F.unix_micros("ts").alias("ts_us"))
+    """Per feed: requests, and requests whose event time is behind the watermark by more than the delay.
+
+    Requests are first counted per (feed, arrival instant, event time), a
+    map-side combined aggregate written once to the shared checkpoint folder
+    and read by every later step, so the lines are decoded once rather than
+    once per step.
+    """
+    counted = materialize(
+        requests.select(
+            F.col(feed_col).alias("feed"),
+            F.unix_micros(arrived_col).alias("arrived_us"),
+            F.unix_micros("ts").alias("ts_us"),
+        )
+        .groupBy("feed", "arrived_us", "ts_us")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    instants = counted.groupBy("arrived_us").agg(F.max("ts_us").alias("newest"))
+    marks = arrival_watermarks(instants)
     late = F.col("ts_us") < F.col("watermark_us") - F.lit(delay_seconds * SECOND)
     return (
-        tagged.join(marks, "arrived_us", "left")
-        .groupBy(feed_col)
-        .agg(F.count(F.lit(1)).alias("requests"), F.count_if(F.coalesce(late, F.lit(False))).alias("late"))
+        counted.join(marks, "arrived_us", "left")
+        .groupBy("feed")
+        .agg(F.sum("n").cast("bigint").alias("requests"),
+             F.sum(F.when(F.coalesce(late, F.lit(False)), F.col("n")).otherwise(0)).cast("bigint").alias("late"))
+        .withColumnRenamed("feed", feed_col)
     )

@@ -32,21 +32,6 @@ CMS_DELTA = 0.01
 CMS_SEED = 369928005
 
 
-def window_host_hits(requests: DataFrame, spec: SlidingWindows) -> DataFrame:
-    """(window_us, direction, hostname, hits, last_ts) through per-pane partial counts."""
-    panes = (
-        explode_hosts(requests)
-        .withColumn("pane", spec.pane("ts"))
-        .groupBy("pane", "direction", "hostname")
-        .agg(F.count(F.lit(1)).alias("hits"), F.max("ts").alias("last_ts"))
-    )
-    return (
-        spec.expand(panes)
-        .groupBy("window_us", "direction", "hostname")
-        .agg(F.sum("hits").cast("bigint").alias("hits"), F.max("last_ts").alias("last_ts"))
-    )
-
-
 def _run_starts(runs: DataFrame, spec: SlidingWindows, keys: list[str]) -> DataFrame:
     """Explode runs (keys..., run_from, run_to, hits) into one row per window start they cover."""
     slide = spec.slide_us

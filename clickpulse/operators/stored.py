@@ -10,8 +10,6 @@ request time ``ts`` when traffic pauses, and the one with the greatest
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,11 +86,8 @@ def general_stats_history(snapshots: DataFrame) -> DataFrame:
 
 
 def _instant(as_of) -> Column:
-    if isinstance(as_of, Column):
-        return as_of
-    if isinstance(as_of, datetime):
-        return F.lit(as_of).cast("timestamp")
-    return F.lit(as_of).cast("timestamp")
+    """An instant given as a Column, a datetime or a timestamp string."""
+    return as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp")
 
 
 def _newest_of_day(history: DataFrame, as_of, strict: bool) -> DataFrame:

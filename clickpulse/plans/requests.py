@@ -113,3 +113,11 @@ SELECT t,
        to_timestamp(t - ((t % 86400) + 86400) % 86400) AS day
 FROM (SELECT DISTINCT t FROM redirects WHERE t IS NOT NULL)
 """
+
+COUNTRY_DAILY_REQUESTS_SQL = """
+SELECT to_timestamp(t - ((t % 86400) + 86400) % 86400) AS day, c AS country,
+       COUNT(*) AS requests, COUNT(*) FILTER (WHERE nk <> 1) AS first_visits
+FROM redirects
+WHERE t IS NOT NULL AND r IS NOT NULL AND u IS NOT NULL AND nk IS NOT NULL AND c IS NOT NULL
+GROUP BY 1, 2
+"""

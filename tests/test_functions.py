@@ -1,6 +1,5 @@
 """Host normalisation, time buckets and JSON line checks, row by row."""
 
-import datetime
 
 import pytest
 from pyspark.sql import functions as F

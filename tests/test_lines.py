@@ -4,7 +4,6 @@ import gzip
 import json
 import os
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from clickpulse.operators import decode, lateness

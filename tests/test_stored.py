@@ -42,6 +42,11 @@ def test_bucket_time_matches_reference_sql(spark, odd_dir):
     assert rows_of(request_plans.bucket_time(spark, odd_dir)) == duck_rows(odd_dir, request_plans.BUCKET_TIME_SQL)
 
 
+def test_country_requests_match_reference_sql(spark, odd_dir):
+    assert rows_of(request_plans.country_daily_requests(spark, odd_dir)) == duck_rows(
+        odd_dir, request_plans.COUNTRY_DAILY_REQUESTS_SQL)
+
+
 def _deltas(spark, rows):
     schema = "day timestamp, minute timestamp, hostname string, total long, unique long, run_id string, batch_id long"
     return spark.createDataFrame(rows, schema)

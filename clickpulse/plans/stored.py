@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.operators import export, series, stored
 from clickpulse.session import fresh_dir
+from clickpulse.sources.results import read_day_partitioned, write_day_partitioned
 from clickpulse.sources.tables import read_table
 
 DEFAULT_HOST_COUNT = 3
@@ -27,7 +28,15 @@ def compacted_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_host_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return compacted_counts(spark, data_dir)
+    """Compacted host counts, written as a day-partitioned table and read back."""
+    path = fresh_dir(spark, "compacted_host_counts")
+    write_compacted_counts(read_table(spark, data_dir, "host_count_deltas"), path)
+    return read_day_partitioned(spark, path, ["day", "minute", "hostname", "total", "unique"])
+
+
+def write_compacted_counts(deltas: DataFrame, path: str) -> None:
+    """Fold deltas and replace each compacted day's partition as a whole; other days stay."""
+    write_day_partitioned(stored.compact_host_counts(deltas), path)
 
 
 def replayed_batches(spark: SparkSession, data_dir: str) -> DataFrame:

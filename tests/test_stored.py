@@ -170,3 +170,37 @@ def test_hourly_totals_keep_sums(spark, sf001):
     a = compact.agg(F.sum("total"), F.sum("unique")).first()
     b = hourly.agg(F.sum("total"), F.sum("unique")).first()
     assert tuple(a) == tuple(b)
+
+
+def test_compaction_replaces_whole_days(spark, sf001, scratch):
+    from clickpulse.sources.results import read_day_partitioned
+
+    deltas = spark.read.parquet(f"{sf001}/host_count_deltas.parquet")
+    path = os.path.join(scratch, "compacted")
+    stored_plans.write_compacted_counts(deltas, path)
+    full = rows_of(read_day_partitioned(spark, path))
+    days = sorted({r.day for r in deltas.select("day").distinct().collect()})
+    # recompacting one day from its deltas alone replaces only that day
+    stored_plans.write_compacted_counts(deltas.where(F.col("day") == days[0]), path)
+    assert rows_of(read_day_partitioned(spark, path)) == full
+    # a day rewritten from fewer deltas loses the missing rows, the other days stay
+    partial = deltas.where((F.col("day") == days[0]) & (F.col("hostname") == "DIRECT"))
+    stored_plans.write_compacted_counts(partial, path)
+    after = read_day_partitioned(spark, path)
+    assert after.where(F.col("day") == days[0]).select("hostname").distinct().collect() == [("DIRECT",)]
+    assert rows_of(after.where(F.col("day") != days[0])) == rows_of(
+        stored.compact_host_counts(deltas.where(F.col("day") != days[0])))
+
+
+def test_backfill_rerun_replaces_days(spark, sf001, scratch):
+    from clickpulse.operators import decode as decoding
+    from clickpulse.operators import traffic
+    from clickpulse.sources.results import read_day_partitioned, write_day_partitioned
+
+    reqs = decoding.decode_lines(spark.read.parquet(f"{sf001}/click_lines.parquet"))
+    counts = traffic.host_minute_counts(reqs)
+    path = os.path.join(scratch, "backfill")
+    write_day_partitioned(counts, path)
+    once = rows_of(read_day_partitioned(spark, path))
+    write_day_partitioned(counts, path)
+    assert rows_of(read_day_partitioned(spark, path)) == once == rows_of(counts)

@@ -106,3 +106,134 @@ def publish_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     if report["failed"]:
         raise RuntimeError(f"{report['failed']} click messages were not published")
     return stream.read_published(spark, path)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+#
+# A line is a JSON object when it is valid JSON of type OBJECT; a member is
+# read from its last occurrence (keys and values reversed), as the decoder's
+# parser keeps the last of a repeated key.
+_MEMBER = "vs[list_position(ks, '{key}')]"
+
+_TAGGED_LINES_SQL = f"""
+WITH l AS (
+  SELECT feed, seq, arrived, value,
+         coalesce(CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' END, false) AS is_object,
+         coalesce(CASE WHEN json_valid(value) THEN json_type(value) <> 'NULL' END, false) AS is_value
+  FROM click_lines),
+m AS (
+  SELECT l.*,
+         CASE WHEN is_object THEN list_reverse(json_keys(value)) END AS ks,
+         CASE WHEN is_object THEN list_reverse(json_extract(value, '$.*')) END AS vs
+  FROM l),
+f AS (
+  SELECT feed, seq, arrived, value, is_object, is_value,
+         {_MEMBER.format(key='t')} AS jt, {_MEMBER.format(key='r')} AS jr, {_MEMBER.format(key='u')} AS ju,
+         {_MEMBER.format(key='nk')} AS jnk, {_MEMBER.format(key='c')} AS jc
+  FROM m)
+SELECT feed, seq, arrived, value, is_object, is_value,
+       coalesce(is_object
+                AND json_type(jt) IN ('UBIGINT', 'BIGINT')
+                AND TRY_CAST(jt AS BIGINT) BETWEEN -9223372036854 AND 9223372036854
+                AND json_type(jnk) IN ('UBIGINT', 'BIGINT')
+                AND TRY_CAST(jnk AS BIGINT) BETWEEN -2147483648 AND 2147483647
+                AND json_type(jr) = 'VARCHAR' AND json_type(ju) = 'VARCHAR' AND json_type(jc) = 'VARCHAR',
+                false) AS is_request,
+       TRY_CAST(jt AS BIGINT) AS t, jr ->> '$' AS r, ju ->> '$' AS u,
+       TRY_CAST(jnk AS BIGINT) AS nk, jc ->> '$' AS c
+FROM f
+"""
+
+KEEP_JSON_OBJECTS_SQL = f"SELECT feed, seq, value FROM ({_TAGGED_LINES_SQL}) WHERE is_object"
+
+QUARANTINED_LINES_SQL = f"SELECT feed, seq, value FROM ({_TAGGED_LINES_SQL}) WHERE NOT is_request"
+
+FEED_DECODE_COUNTS_SQL = f"""
+SELECT feed, COUNT(*) AS lines, COUNT(*) FILTER (WHERE is_object) AS json_objects,
+       COUNT(*) FILTER (WHERE is_request) AS requests
+FROM ({_TAGGED_LINES_SQL}) GROUP BY feed
+"""
+
+ARCHIVE_YEAR_COUNTS_SQL = f"""
+SELECT CAST(regexp_extract(feed, '^archive/([0-9]{{4}})', 1) AS INTEGER) AS year, COUNT(*) AS lines,
+       COUNT(*) FILTER (WHERE is_value) AS kept
+FROM ({_TAGGED_LINES_SQL}) WHERE starts_with(feed, 'archive/') GROUP BY 1
+"""
+
+# decoded request lines with event time t (seconds) and arrival time (microseconds)
+_LINE_REQUESTS_SQL = f"""
+SELECT feed, seq, t, epoch_us(arrived) AS arrived_us, {request_plans.host_sql('r')} AS source_host,
+       {request_plans.host_sql('u')} AS dest_host, CAST(nk AS INTEGER) AS known_user, c AS country
+FROM ({_TAGGED_LINES_SQL}) WHERE is_request
+"""
+
+DECODE_REQUESTS_SQL = f"""
+SELECT feed, seq, to_timestamp(t) AS ts, source_host, dest_host, known_user, country FROM ({_LINE_REQUESTS_SQL})
+"""
+
+UNION_CLICK_SOURCES_SQL = f"""
+SELECT 'redirects' AS origin, ts, source_host, dest_host, known_user, country FROM ({request_plans.DECODE_REDIRECTS_SQL})
+UNION ALL
+SELECT 'click_lines', ts, source_host, dest_host, known_user, country FROM ({DECODE_REQUESTS_SQL})
+"""
+
+
+def _minute_counts_sql(requests_sql: str, us_expr: str) -> str:
+    """Per-minute host counts of a request query whose time, in microseconds, is ``us_expr``."""
+    minute = f"({us_expr} - (({us_expr} % 60000000) + 60000000) % 60000000)"
+    return f"""
+SELECT make_timestamp(m - ((m % 86400000000) + 86400000000) % 86400000000) AS day, make_timestamp(m) AS minute,
+       hostname, COUNT(*) AS total, CAST(SUM(fv) AS BIGINT) AS "unique"
+FROM (SELECT {minute} AS m, source_host AS hostname, CASE WHEN known_user = 1 THEN 0 ELSE 1 END AS fv FROM ({requests_sql})
+      UNION ALL
+      SELECT {minute}, dest_host, CASE WHEN known_user = 1 THEN 0 ELSE 1 END FROM ({requests_sql}))
+GROUP BY m, hostname
+"""
+
+
+HOST_TRAFFIC_BY_ARRIVAL_SQL = _minute_counts_sql(_LINE_REQUESTS_SQL, "arrived_us")
+
+HOST_TRAFFIC_BACKFILL_SQL = _minute_counts_sql(
+    f"SELECT * FROM ({_LINE_REQUESTS_SQL}) WHERE starts_with(feed, 'archive/')", "(t * 1000000)")
+
+LATE_REQUEST_COUNTS_SQL = f"""
+WITH q AS (SELECT feed, arrived_us, t * 1000000 AS ts_us FROM ({_LINE_REQUESTS_SQL})),
+i AS (SELECT arrived_us, MAX(ts_us) AS newest FROM q GROUP BY arrived_us),
+w AS (SELECT arrived_us,
+             MAX(newest) OVER (ORDER BY arrived_us ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm
+      FROM i)
+SELECT feed, COUNT(*) AS requests, COUNT(*) FILTER (WHERE q.ts_us < w.wm - 10000000) AS late
+FROM q JOIN w ON q.arrived_us = w.arrived_us
+GROUP BY feed
+"""
+
+
+def _sliding_top_sql(requests_sql: str, us_expr: str) -> str:
+    """Sliding five-minute top hosts (slide 4 s) of a request query timed by ``us_expr`` microseconds."""
+    return f"""
+WITH q AS (SELECT {us_expr} AS us, source_host, dest_host FROM ({requests_sql})),
+w AS (SELECT us - ((us % 4000000) + 4000000) % 4000000 - 4000000 * i AS ws, us, source_host, dest_host
+      FROM q CROSS JOIN range(75) AS steps(i)),
+n AS (SELECT ws, COUNT(*) AS n, MAX(us) AS last_us FROM w GROUP BY ws),
+h AS (SELECT ws, 'in' AS direction, source_host AS hostname, COUNT(*) AS hits FROM w GROUP BY 1, 2, 3
+      UNION ALL SELECT ws, 'out', dest_host, COUNT(*) FROM w GROUP BY 1, 2, 3),
+r AS (SELECT h.*, row_number() OVER (PARTITION BY h.ws, h.direction ORDER BY h.hits DESC, h.hostname) AS rank
+      FROM h JOIN n ON h.ws = n.ws WHERE h.hits * 100 >= n.n),
+m AS (SELECT ws, direction, map_from_entries(list({{'key': hostname, 'value': hits}})) AS leaders
+      FROM r WHERE rank <= 10 GROUP BY ws, direction)
+SELECT make_timestamp(n.ws) AS window_start, make_timestamp(n.ws + 300000000) AS window_end,
+       make_timestamp(n.last_us - ((n.last_us % 86400000000) + 86400000000) % 86400000000) AS day,
+       make_timestamp(n.last_us) AS ts,
+       COALESCE(mi.leaders, MAP {{}}) AS topkin, COALESCE(mo.leaders, MAP {{}}) AS topkout
+FROM n
+LEFT JOIN m AS mi ON mi.ws = n.ws AND mi.direction = 'in'
+LEFT JOIN m AS mo ON mo.ws = n.ws AND mo.direction = 'out'
+"""
+
+
+SLIDING_TOP_HOSTS_BY_ARRIVAL_SQL = _sliding_top_sql(_LINE_REQUESTS_SQL, "arrived_us")
+
+TOP_HOSTS_BACKFILL_SQL = f"""
+SELECT day, ts, window_end, topkin, topkout
+FROM ({_sliding_top_sql(f"SELECT * FROM ({_LINE_REQUESTS_SQL}) WHERE starts_with(feed, 'archive/')", "(t * 1000000)")})
+"""

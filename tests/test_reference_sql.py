@@ -4,6 +4,7 @@ import duckdb
 import pytest
 
 from clickpulse.functions import normalize_host
+from clickpulse.plans import lines as line_plans
 from clickpulse.plans import requests as request_plans
 
 from tests.conftest import duck_rows, rows_of
@@ -43,3 +44,25 @@ def test_host_pattern_agrees_on_edge_cases(spark):
     spark_hosts = {r.url: r.host for r in spark.createDataFrame([(u,) for u in urls], "url string")
                    .select("url", normalize_host("url").alias("host")).collect()}
     assert got == spark_hosts
+
+
+LINE_CASES = [
+    ("keep_json_objects", line_plans.KEEP_JSON_OBJECTS_SQL),
+    ("quarantined_lines", line_plans.QUARANTINED_LINES_SQL),
+    ("feed_decode_counts", line_plans.FEED_DECODE_COUNTS_SQL),
+    ("archive_year_counts", line_plans.ARCHIVE_YEAR_COUNTS_SQL),
+    ("decode_requests", line_plans.DECODE_REQUESTS_SQL),
+    ("union_click_sources", line_plans.UNION_CLICK_SOURCES_SQL),
+    ("host_traffic_by_arrival", line_plans.HOST_TRAFFIC_BY_ARRIVAL_SQL),
+    ("host_traffic_backfill", line_plans.HOST_TRAFFIC_BACKFILL_SQL),
+    ("late_request_counts", line_plans.LATE_REQUEST_COUNTS_SQL),
+    ("sliding_top_hosts_by_arrival", line_plans.SLIDING_TOP_HOSTS_BY_ARRIVAL_SQL),
+    ("top_hosts_backfill", line_plans.TOP_HOSTS_BACKFILL_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", LINE_CASES, ids=[c[0] for c in LINE_CASES])
+@pytest.mark.parametrize("folder", ["sf0001", "odd_dir"])
+def test_line_queries_match_reference_sql(spark, request, folder, name, sql):
+    data_dir = request.getfixturevalue(folder)
+    assert rows_of(getattr(line_plans, name)(spark, data_dir)) == duck_rows(data_dir, sql)

@@ -237,3 +237,9 @@ TOP_HOSTS_BACKFILL_SQL = f"""
 SELECT day, ts, window_end, topkin, topkout
 FROM ({_sliding_top_sql(f"SELECT * FROM ({_LINE_REQUESTS_SQL}) WHERE starts_with(feed, 'archive/')", "(t * 1000000)")})
 """
+
+PUBLISH_CLICKS_SQL = f"SELECT value FROM ({_TAGGED_LINES_SQL}) WHERE is_object"
+
+# per-minute host counts of every decoded line by event time, what the
+# host-traffic stream stores once drained
+LINE_HOST_MINUTE_COUNTS_SQL = _minute_counts_sql(_LINE_REQUESTS_SQL, "(t * 1000000)")

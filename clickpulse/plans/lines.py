@@ -178,11 +178,16 @@ SELECT 'click_lines', ts, source_host, dest_host, known_user, country FROM ({DEC
 """
 
 
+def _ts_us(expr: str) -> str:
+    """A TIMESTAMP WITH TIME ZONE from epoch microseconds, exactly."""
+    return f"(to_timestamp(0) + to_microseconds({expr}))"
+
+
 def _minute_counts_sql(requests_sql: str, us_expr: str) -> str:
     """Per-minute host counts of a request query whose time, in microseconds, is ``us_expr``."""
     minute = f"({us_expr} - (({us_expr} % 60000000) + 60000000) % 60000000)"
     return f"""
-SELECT make_timestamp(m - ((m % 86400000000) + 86400000000) % 86400000000) AS day, make_timestamp(m) AS minute,
+SELECT {_ts_us("m - ((m % 86400000000) + 86400000000) % 86400000000")} AS day, {_ts_us("m")} AS minute,
        hostname, COUNT(*) AS total, CAST(SUM(fv) AS BIGINT) AS "unique"
 FROM (SELECT {minute} AS m, source_host AS hostname, CASE WHEN known_user = 1 THEN 0 ELSE 1 END AS fv FROM ({requests_sql})
       UNION ALL
@@ -221,9 +226,9 @@ r AS (SELECT h.*, row_number() OVER (PARTITION BY h.ws, h.direction ORDER BY h.h
       FROM h JOIN n ON h.ws = n.ws WHERE h.hits * 100 >= n.n),
 m AS (SELECT ws, direction, map_from_entries(list({{'key': hostname, 'value': hits}})) AS leaders
       FROM r WHERE rank <= 10 GROUP BY ws, direction)
-SELECT make_timestamp(n.ws) AS window_start, make_timestamp(n.ws + 300000000) AS window_end,
-       make_timestamp(n.last_us - ((n.last_us % 86400000000) + 86400000000) % 86400000000) AS day,
-       make_timestamp(n.last_us) AS ts,
+SELECT {_ts_us("n.ws")} AS window_start, {_ts_us("n.ws + 300000000")} AS window_end,
+       {_ts_us("n.last_us - ((n.last_us % 86400000000) + 86400000000) % 86400000000")} AS day,
+       {_ts_us("n.last_us")} AS ts,
        COALESCE(mi.leaders, MAP {{}}) AS topkin, COALESCE(mo.leaders, MAP {{}}) AS topkout
 FROM n
 LEFT JOIN m AS mi ON mi.ws = n.ws AND mi.direction = 'in'

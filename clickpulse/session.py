@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 # Raw click lines sometimes repeat a key; the JSON parser keeps the last one
@@ -64,13 +65,22 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df):
-    """Write a small intermediate result to the shared checkpoint folder and read it back.
-
-    Used where one plan consumes the same intermediate several times in ways
-    the optimizer cannot share (each consumer prunes it differently). The copy
-    on shared storage survives the loss of executors; the lineage is cut.
+    """Compute an intermediate result once for a plan that reads it several times.
+
+    Used where one plan consumes the same intermediate in ways the optimizer
+    cannot share (each consumer prunes it differently). With a shared
+    checkpoint folder the result is written there and read back: the copy
+    survives the loss of executors and the lineage is cut. Without one it is
+    persisted in memory and on local disk, and Spark recomputes lost blocks
+    from the lineage.
     """
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/rdd-checkpoints")
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        configured = sc.getConf().get("spark.checkpoint.dir", None)
+        if not configured:
+            persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
+            persisted.count()
+            return persisted
+        sc.setCheckpointDir(f"{configured.rstrip('/')}/rdd-checkpoints")
     return df.checkpoint(eager=True)

@@ -176,8 +176,8 @@ def host_window_runs(pane_hits: DataFrame, spec: SlidingWindows) -> DataFrame:
     starts in [run_from, run_to).
 
     The sweep runs per (host, block of one window length), so no partition
-    holds more than two events per pane of one block, however busy the host and
-    however long the time span. Each block opens with the host's hits in the
+    holds more than a few events per pane of one block, however busy the host
+    and however long the time span. Each block opens with the host's hits in the
     window just before it (its panes that straddle the block start), carried
     in as a first event; runs end at the block end and the next block picks
     them up.
@@ -187,22 +187,27 @@ def host_window_runs(pane_hits: DataFrame, spec: SlidingWindows) -> DataFrame:
     def block_of(col):
         return F.floor(col / F.lit(length)).cast("bigint")
 
+    # per pane: +h where it enters windows, -h where it leaves them, and +h at
+    # the one block start in (enter, leave], where it is already open; the
+    # block before sees only the +h, the block after the opening and the -h
+    enter = F.col("pane") + F.lit(g - length)
+    leave = F.col("pane") + F.lit(g)
     events = pane_hits.select(
         "direction", "hostname",
         F.explode(F.array(
-            F.struct((F.col("pane") + F.lit(g - length)).alias("at"), F.col("hits").alias("delta")),
-            F.struct((F.col("pane") + F.lit(g)).alias("at"), (-F.col("hits")).alias("delta")),
+            F.struct(enter.alias("at"), F.col("hits").alias("delta")),
+            F.struct(leave.alias("at"), (-F.col("hits")).alias("delta")),
+            F.struct((block_of(leave) * F.lit(length)).alias("at"), F.col("hits").alias("delta")),
         )).alias("e"),
     ).select("direction", "hostname", F.col("e.at").alias("at"), F.col("e.delta").alias("delta"))
-    # a pane is open at exactly one block start: the one in (enter, leave],
-    # where its +h event lies in the block before and its -h event in this one
-    opening = pane_hits.select(
-        "direction", "hostname",
-        (block_of(F.col("pane") + F.lit(g)) * F.lit(length)).alias("at"), F.col("hits").alias("delta"),
+    # events rarely share a position, so they are hash-partitioned once by
+    # (host, block) and both the combining and the sweep run in place
+    combined = (
+        events.withColumn("block", block_of(F.col("at")))
+        .repartition("direction", "hostname", "block")
+        .groupBy("direction", "hostname", "block", "at")
+        .agg(F.sum("delta").alias("delta"))
     )
-    combined = events.unionByName(opening).groupBy("direction", "hostname", "at").agg(
-        F.sum("delta").alias("delta")
-    ).withColumn("block", block_of(F.col("at")))
     order = Window.partitionBy("direction", "hostname", "block").orderBy("at")
     block_end = (F.col("block") + 1) * F.lit(length)
     running = combined.select(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from clickpulse.functions import floor_time, is_json_object, is_single_json_value, normalize_host
 from clickpulse.functions.timebuckets import DAY, HOUR, MINUTE, SECOND
 
+# URLs made up for the test, covering each host rule and malformed forms
 HOST_CASES = [
     ("direct", "DIRECT"),
     ("someHost.com///?", "INVALID"),
@@ -76,6 +77,7 @@ def test_time_buckets_floor_before_epoch(spark):
     assert _floor_row(spark, -1_500_000) == [-2000, -60000, -3600000, -86400000]
 
 
+# raw lines made up for the test, including deliberately broken JSON
 JSON_CASES = [
     ('{"t":1}', True, True),
     (' \t{"t":1}\r\n ', True, True),

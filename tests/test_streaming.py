@@ -115,3 +115,39 @@ def test_service_outputs_equal_batch(spark, sf0001, scratch):
     assert got.keys() == want.keys()
     assert all(abs(got[k][0] - want[k][0]) <= 0.05 * want[k][0] and abs(got[k][1] - want[k][1]) <= 0.05 * want[k][1]
                for k in want)
+
+
+def _made_up_lines(spark, rows):
+    """Click lines made up for the test: (seq, click second, referrer, destination)."""
+    values = [("stream/rawdata/0", seq, f'{{"t":{t},"r":"{r}","u":"{u}","nk":0,"c":"US"}}')
+              for seq, t, r, u in rows]
+    return spark.createDataFrame(values, "feed string, seq long, value string").withColumn(
+        "arrived", F.current_timestamp())
+
+
+def test_row_behind_closed_windows(spark, scratch):
+    """A row whose windows have all closed: host traffic counts it, the window jobs drop it."""
+    base = 1_700_000_000
+    feed = Feed(spark, scratch)
+    paths = jobs.ServicePaths(os.path.join(scratch, "service"))
+    # chained stateful steps drop input older than the previous batch's
+    # watermark, so the first windows are emitted a batch before the late row
+    batches = [
+        [(1, base, "direct", "http://a.example/")],
+        [(2, base + 1000, "direct", "http://b.example/")],  # moves the watermark far past the first windows
+        [(3, base + 1001, "direct", "http://b.example/")],  # the first windows are emitted here
+        [(4, base + 5, "http://late.example/", "http://late.example/")],  # behind every emitted window
+        [(5, base + 5000, "direct", "http://z.example/")],  # closes the windows of the second row
+    ]
+    for rows in batches:
+        feed.append(_made_up_lines(spark, rows))
+    jobs.run_service_until_drained(spark, feed.stream(), paths, files_per_trigger=1)
+    counts = stored.compact_host_counts(read_day_partitioned(spark, paths.host_counts))
+    assert counts.where("hostname = 'late.example'").first().total == 2
+    top = read_day_partitioned(spark, paths.topk).drop("batch")
+    hosts = {h for r in top.collect() for m in (r.topkin, r.topkout) for h in (m or {})}
+    assert "late.example" not in hosts and {"a.example", "b.example"} <= hosts
+    gen = read_day_partitioned(spark, paths.gen_stats)
+    late_windows = gen.where(F.col("ts") == F.timestamp_seconds(F.lit(base + 5)))
+    assert late_windows.count() == 0
+    assert gen.where(F.col("ts") == F.timestamp_seconds(F.lit(base))).count() > 0

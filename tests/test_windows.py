@@ -285,3 +285,27 @@ def test_hot_host_over_long_span_brute_force(spark):
     top = {_us(r.window_start): (r.topkin, r.topkout) for r in leaders.sliding_top_hosts(reqs).collect()}
     assert top.keys() == windows.keys()
     assert all(top[s][1] == {"dest.example": len(m)} for s, m in windows.items())
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_results_do_not_depend_on_partitioning(spark, sf0001, partitions):
+    from clickpulse.operators import traffic
+
+    reqs = _requests(spark, sf0001)
+    expected = (rows_of_(traffic.host_minute_counts(reqs)), rows_of_(leaders.sliding_top_hosts(reqs)),
+                rows_of_(cardinality.window_distinct_stats_exact(reqs)))
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        got = (rows_of_(traffic.host_minute_counts(reqs.repartition(partitions))),
+               rows_of_(leaders.sliding_top_hosts(reqs.repartition(partitions))),
+               rows_of_(cardinality.window_distinct_stats_exact(reqs.repartition(partitions))))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert got == expected
+
+
+def rows_of_(df):
+    from tests.conftest import rows_of
+
+    return rows_of(df)

@@ -51,6 +51,19 @@ STAGED_SCHEMA = T.StructType([
 ])
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed to shared storage).
+
+    The window jobs keep one state row per (window, side, host); RocksDB holds
+    large state off the JVM heap. Call before starting queries on new
+    checkpoints: a checkpoint keeps the provider it was created with.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
 def run_id_for(checkpoint: str) -> str:
     """A stable 16-hex-digit run id per checkpoint: restarts keep it, a new checkpoint gets a new one."""
     return hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:16]

@@ -3,6 +3,8 @@
 import os
 import time
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from clickpulse.operators import cardinality, decode, leaders, stored, traffic
@@ -79,10 +81,12 @@ def test_retried_batch_replaces_its_counts(spark, sf0001, scratch):
     assert rows_of(stored.compact_host_counts(read_day_partitioned(spark, table))) == once
 
 
-def _service(spark, sf0001, scratch):
+def _service(spark, sf0001, scratch, rocksdb=False):
     chunks, _ = _ordered_chunks(spark, sf0001)
     feed = Feed(spark, scratch)
     paths = jobs.ServicePaths(os.path.join(scratch, "service"))
+    if rocksdb:
+        jobs.use_rocksdb_state(spark)
     for i, chunk in enumerate(chunks):
         feed.append(chunk)
         if i in (1, len(chunks) - 1):  # stop after the second chunk, then resume from the checkpoints
@@ -93,8 +97,13 @@ def _service(spark, sf0001, scratch):
     return paths, decode.decode_lines(all_lines)
 
 
-def test_service_outputs_equal_batch(spark, sf0001, scratch):
-    paths, batch_requests = _service(spark, sf0001, scratch)
+@pytest.mark.parametrize("rocksdb", [False, True])
+def test_service_outputs_equal_batch(spark, sf0001, scratch, rocksdb):
+    previous = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    try:
+        paths, batch_requests = _service(spark, sf0001, scratch, rocksdb)
+    finally:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", previous)
     staged = spark.read.schema(jobs.STAGED_SCHEMA).parquet(paths.staging).where("kind = 'request'")
     assert rows_of(staged.select("feed", "seq", "ts", "source_host", "dest_host", "known_user", "country")) == \
         rows_of(batch_requests)

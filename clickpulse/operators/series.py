@@ -14,9 +14,10 @@ DEFAULT_LOOKBACK_MINUTES = 30
 def host_series(counts: DataFrame, hosts, as_of, minutes: int = DEFAULT_LOOKBACK_MINUTES) -> DataFrame:
     """Rows for the chosen hosts with ``as_of - minutes < minute <= as_of``.
 
-    ``hosts`` is a list of names compared exactly, or a DataFrame with a
-    ``hostname`` column. Every day between the bounds is read; the day bounds
-    are stated so a day-partitioned table prunes to them.
+    ``hosts`` is a list of names compared exactly, a DataFrame with a
+    ``hostname`` column, or None for every host. Every day between the bounds
+    is read; the day bounds are stated so a day-partitioned table prunes to
+    them.
     """
     instant = _instant(as_of)
     lower = instant - F.make_dt_interval(mins=F.lit(minutes))
@@ -25,7 +26,9 @@ def host_series(counts: DataFrame, hosts, as_of, minutes: int = DEFAULT_LOOKBACK
         & (F.col("day") >= floor_time(lower, DAY)) & (F.col("day") <= floor_time(instant, DAY))
     )
     rows = counts.where(in_range)
-    if isinstance(hosts, DataFrame):
+    if hosts is None:
+        pass
+    elif isinstance(hosts, DataFrame):
         rows = rows.join(hosts.select("hostname").distinct(), "hostname", "left_semi")
     else:
         rows = rows.where(F.col("hostname").isin(list(dict.fromkeys(hosts))))

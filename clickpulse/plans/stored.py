@@ -50,7 +50,7 @@ def hourly_host_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def busiest_hosts(counts: DataFrame, as_of, minutes: int = series.DEFAULT_LOOKBACK_MINUTES,
                   n: int = DEFAULT_HOST_COUNT) -> list[str]:
     """The n hosts with the most hits in the lookback before as_of (ties by name)."""
-    window = series.host_series(counts, counts.select("hostname"), as_of, minutes)
+    window = series.host_series(counts, None, as_of, minutes)
     top = (
         window.groupBy("hostname").agg(F.sum("total").alias("hits"))
         .orderBy(F.desc("hits"), F.asc("hostname")).limit(n)

@@ -26,11 +26,9 @@ def host_series(counts: DataFrame, hosts, as_of, minutes: int = DEFAULT_LOOKBACK
         & (F.col("day") >= floor_time(lower, DAY)) & (F.col("day") <= floor_time(instant, DAY))
     )
     rows = counts.where(in_range)
-    if hosts is None:
-        pass
-    elif isinstance(hosts, DataFrame):
+    if isinstance(hosts, DataFrame):
         rows = rows.join(hosts.select("hostname").distinct(), "hostname", "left_semi")
-    else:
+    elif hosts is not None:
         rows = rows.where(F.col("hostname").isin(list(dict.fromkeys(hosts))))
     return rows.select(F.col("minute").alias("ts"), "hostname", "total", "unique")
 

@@ -309,3 +309,25 @@ def rows_of_(df):
     from tests.conftest import rows_of
 
     return rows_of(df)
+
+
+def test_approx_top_hosts_with_more_hosts_than_tracked(spark):
+    """20,000 rare referrers and three heavy ones in one pane, beyond the sketch's 5,000 items."""
+    rare = spark.range(20_000).select(F.concat(F.lit("rare"), F.col("id").cast("string"), F.lit(".example")).alias("h"))
+    rare = rare.unionByName(rare.limit(3_000))  # some rare hosts twice
+    heavy = [("big.example", 2_000), ("mid.example", 1_000), ("small.example", 600)]
+    heavy_rows = spark.createDataFrame(
+        [(h,) for h, n in heavy for _ in range(n)], "h string")
+    hosts = rare.unionByName(heavy_rows)
+    reqs = hosts.select(F.timestamp_micros(F.lit(0)).alias("ts"), F.col("h").alias("source_host"),
+                        F.lit("d.example").alias("dest_host"), F.lit(1).alias("known_user"), F.lit("US").alias("country"))
+    n = reqs.count()
+    out = leaders.approx_top_hosts(reqs).collect()
+    assert len(out) == WINDOWS
+    for row in out:
+        got = row.topkin
+        for host, exact in heavy:
+            if exact >= 0.012 * n:
+                assert host in got and abs(got[host] - exact) <= 0.001 * n
+        assert not any(h.startswith("rare") for h in got)
+        assert row.topkout == {"d.example": n}

@@ -22,10 +22,16 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(master: str = "local[*]", app_name: str = "clickpulse",
+def build_session(master: str | None = "local[*]", app_name: str = "clickpulse",
                   shuffle_partitions: int = 8, driver_memory: str = "8g",
                   extra: dict | None = None) -> SparkSession:
-    """A session for local runs and tests: UTC, AQE on, no UI."""
+    """A session for local runs and tests: UTC, AQE on, no UI.
+
+    With ``master=None`` the master and resources come from spark-submit and
+    the cluster's defaults; only the library's own settings are applied.
+    """
+    if master is None:
+        return configure(SparkSession.builder.appName(app_name).getOrCreate())
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)

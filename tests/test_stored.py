@@ -204,3 +204,13 @@ def test_backfill_rerun_replaces_days(spark, sf001, scratch):
     once = rows_of(read_day_partitioned(spark, path))
     write_day_partitioned(counts, path)
     assert rows_of(read_day_partitioned(spark, path)) == once == rows_of(counts)
+
+
+def test_command_line_runs_a_query(spark, sf0001, scratch):
+    from clickpulse.__main__ import find_plan, main
+
+    out = os.path.join(scratch, "out")
+    main(["host_minute_counts", sf0001, out])
+    assert spark.read.parquet(out).count() == find_plan("host_minute_counts")(spark, sf0001).count()
+    with pytest.raises(SystemExit):
+        find_plan("no_such_query")

@@ -26,11 +26,12 @@ WINDOW = 35
 CHUNK = 2_000_000
 _PACKED = ("bucket int, probes binary, asked_keys binary, asked_docs binary, asked_starts binary, "
            "known_docs binary, known_starts binary")
+_FOUND = pa.schema([("bucket", pa.int32()), ("docs", pa.binary()), ("starts", pa.binary())])
 
 
 def _pack(values: np.ndarray) -> bytes:
     """Bytes of equal weight side by side, so that the shuffle's compression finds the runs."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
 
 def _unpack(column: pa.ChunkedArray, kind: type) -> np.ndarray:
@@ -79,8 +80,8 @@ def _send(docs: np.ndarray, starts: np.ndarray, keys: np.ndarray, asked: np.ndar
                "known_starts": _pack(starts[tell])}
 
 
-def _recurring(table: pa.Table, key_kind: type) -> pa.Table:
-    """The asked positions of one bucket whose key another window has too, by document."""
+def _recurring(table: pa.Table, key_kind: type, count: int) -> pa.Table:
+    """The asked positions of one bucket whose key another window has too, packed for the documents' buckets."""
     asked = _unpack(table["asked_keys"], key_kind)
     keys = np.concatenate([asked, _unpack(table["probes"], key_kind)])
     order = np.argsort(keys)
@@ -92,12 +93,22 @@ def _recurring(table: pa.Table, key_kind: type) -> pa.Table:
     again = again[:len(asked)]
     docs = np.concatenate([_unpack(table["asked_docs"], np.int64)[again], _unpack(table["known_docs"], np.int64)])
     starts = np.concatenate([_unpack(table["asked_starts"], np.int32)[again], _unpack(table["known_starts"], np.int32)])
+    order = np.lexsort((docs, docs % count))
+    docs, starts = docs[order], starts[order]
+    cuts = _cuts(docs % count, count)
+    return pa.Table.from_pylist(
+        [{"bucket": bucket, "docs": _pack(docs[low:high]), "starts": _pack(starts[low:high])}
+         for bucket, (low, high) in enumerate(zip(cuts[:-1], cuts[1:])) if low < high], _FOUND)
+
+
+def _by_document(table: pa.Table) -> pa.Table:
+    docs, starts = _unpack(table["docs"], np.int64), _unpack(table["starts"], np.int32)
     order = np.argsort(docs, kind="stable")
     docs, starts = docs[order], starts[order]
-    first = np.flatnonzero(np.append(True, docs[1:] != docs[:-1])) if len(docs) else np.zeros(0, int)
-    offsets = pa.array(np.append(first, len(docs)), pa.int32())
+    first = np.flatnonzero(np.append(True, docs[1:] != docs[:-1]))
     return pa.table({"key": pa.array(docs[first], pa.int64()),
-                     "starts": pa.ListArray.from_arrays(offsets, pa.array(starts, pa.int32()))})
+                     "starts": pa.ListArray.from_arrays(pa.array(np.append(first, len(docs)), pa.int32()),
+                                                        pa.array(starts, pa.int32()))})
 
 
 def recurring_starts(texts: DataFrame, windows: Callable[[dict], tuple], key_kind: type = np.uint64) -> DataFrame:
@@ -133,8 +144,8 @@ def recurring_starts(texts: DataFrame, windows: Callable[[dict], tuple], key_kin
             yield rows()
 
     return (texts.mapInArrow(send, _PACKED).groupBy("bucket")
-            .applyInArrow(lambda table: _recurring(table, key_kind), "key bigint, starts array<int>")
-            .groupBy("key").agg(F.flatten(F.collect_list("starts")).alias("starts")))
+            .applyInArrow(lambda table: _recurring(table, key_kind, count), "bucket int, docs binary, starts binary")
+            .groupBy("bucket").applyInArrow(_by_document, "key bigint, starts array<int>"))
 
 
 def recurring_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:

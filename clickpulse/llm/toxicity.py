@@ -142,23 +142,27 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(logit, -30, 30))))
 
 
-def fit_toxicity(labelled: DataFrame, sample_per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel | None:
-    """Learn from ``text`` and ``toxic`` (0 or 1), at most ``sample_per_class`` rows of each class.
-
-    The sample is the same in every run. Rows of a class count by how many it
-    stands for, so the scores follow the shares in all labelled rows. Null
-    labels are left out. None if a class has no rows.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel | None:
+    """Learn from the texts of labelled documents, at most ``sample_per_class`` of each class.
+
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; rows with another or no
+    label are left out). The sample is drawn from the labels, the same in every
+    run, so only its own texts are fetched. Rows of a class count by how many
+    it stands for, so the scores follow the shares in all labels. None if a
+    class has no texts.
     """
-    rows = labelled.select(F.col("text").cast("string").alias("text"), F.col("toxic").cast("int").alias("toxic"))
-    rows = rows.where("toxic IN (0, 1)")
-    totals = {row.toxic: row["count"] for row in rows.groupBy("toxic").count().collect()}
-    if len(totals) < 2:
+    marks = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(
+        "doc_id IS NOT NULL AND toxic IN (0, 1)").dropDuplicates(["doc_id"])
+    totals = {row.toxic: row["count"] for row in marks.groupBy("toxic").count().collect()}
+    drawn = [marks.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_per_class)
+             for kind in (1, 0)]
+    rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(
+        F.broadcast(drawn[0].union(drawn[1])), "doc_id").orderBy(F.xxhash64("doc_id"), "text").collect()
+    taken = Counter(row.toxic for row in rows)
+    if len(taken) < 2:
         return None
-    sample = [row for kind in (1, 0) for row in
-              rows.where(F.col("toxic") == kind).orderBy(F.xxhash64("text"), "text").limit(sample_per_class).collect()]
-    taken = Counter(row.toxic for row in sample)
-    return ToxicityModel([row.text for row in sample], [row.toxic for row in sample],
-                         [totals[row.toxic] / taken[row.toxic] for row in sample])
+    return ToxicityModel([row.text for row in rows], [row.toxic for row in rows],
+                         [totals[row.toxic] / taken[row.toxic] for row in rows])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None, keep: list[str] | None = None) -> DataFrame:
@@ -181,8 +185,7 @@ def held_out(id_column: str = "doc_id"):
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
-    marks = labels.select("doc_id", "toxic").where("doc_id IS NOT NULL").where(~held_out()).dropDuplicates(["doc_id"])
-    return fit_toxicity(docs.select("doc_id", "text").join(marks, "doc_id"))
+    return fit_toxicity(docs, labels.where(~held_out()))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

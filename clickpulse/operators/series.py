@@ -33,30 +33,38 @@ def host_series(counts: DataFrame, hosts, as_of, minutes: int = DEFAULT_LOOKBACK
     return rows.select(F.col("minute").alias("ts"), "hostname", "total", "unique")
 
 
+def _totals_by_minute(series: DataFrame, names: list[str]) -> DataFrame:
+    """Per minute, a map from each chosen host with rows there to its total."""
+    totals = series.where(F.col("hostname").isin(names)).groupBy("ts", "hostname").agg(
+        F.sum("total").cast("bigint").alias("total"))
+    return totals.groupBy("ts").agg(
+        F.map_from_entries(F.collect_list(F.struct("hostname", "total"))).alias("totals"))
+
+
 def host_series_matrix(series: DataFrame, hosts: list[str]) -> DataFrame:
     """Each chosen host's total at every minute on the shared axis, 0 where it has no row.
 
     The axis holds the minutes where some chosen host has a row; a host with no
-    rows gets no series. Pivoting on the (short, known) host list lays the
-    minutes out as rows without pairing every minute with every host.
+    rows gets no series. Names are compared as values, so case and any
+    character in them count.
     """
     names = list(dict.fromkeys(hosts))
     if not names:
         return series.select("ts", "hostname", F.col("total").cast("bigint").alias("total")).limit(0)
-    wide = series.groupBy("ts").pivot("hostname", names).agg(F.sum("total"))
-    long = wide.unpivot("ts", [F.col(f"`{n}`") for n in names], "hostname", "total")
+    long = _totals_by_minute(series, names).select(
+        "ts", F.explode(F.array(*[F.lit(name) for name in names])).alias("hostname"), "totals")
     present = series.select("hostname").distinct()
     return long.join(present, "hostname", "left_semi").select(
-        "ts", "hostname", F.coalesce(F.col("total"), F.lit(0)).cast("bigint").alias("total")
-    )
+        "ts", "hostname", F.coalesce(F.try_element_at("totals", F.col("hostname")), F.lit(0)).alias("total"))
 
 
 def host_series_matrix_wide(series: DataFrame, hosts: list[str]) -> DataFrame:
     """One row per minute on the axis, one zero-filled total column per chosen host with rows."""
     names = list(dict.fromkeys(hosts))
-    present = [r["hostname"] for r in series.select("hostname").distinct().collect()]
-    columns = [n for n in names if n in set(present)]
+    chosen = series.where(F.col("hostname").isin(names)).select("hostname").distinct()
+    present = {row["hostname"] for row in chosen.collect()}
+    columns = [name for name in names if name in present]
     if not columns:
         return series.select("ts").limit(0)
-    wide = series.groupBy("ts").pivot("hostname", columns).agg(F.sum("total"))
-    return wide.select("ts", *[F.coalesce(F.col(f"`{n}`"), F.lit(0)).cast("bigint").alias(n) for n in columns])
+    return _totals_by_minute(series, columns).select(
+        "ts", *[F.coalesce(F.try_element_at("totals", F.lit(name)), F.lit(0)).alias(name) for name in columns])

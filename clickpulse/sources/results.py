@@ -23,9 +23,12 @@ def utc_date(day) -> Column:
 
 
 def write_day_partitioned(df: DataFrame, path: str, day_col: str = "day", extra_partitions=()) -> None:
-    """Write rows below ``path``, replacing only the (date, extra) partitions present in ``df``."""
+    """Write rows below ``path``, replacing only the (date, extra) partitions present in ``df``.
+
+    Rows are grouped by day first, so a day gets few files; a large day is split.
+    """
     (
-        df.withColumn(PARTITION, utc_date(day_col))
+        df.withColumn(PARTITION, utc_date(day_col)).hint("rebalance", PARTITION)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION, *extra_partitions)

@@ -214,3 +214,16 @@ def test_command_line_runs_a_query(spark, sf0001, scratch):
     assert spark.read.parquet(out).count() == find_plan("host_minute_counts")(spark, sf0001).count()
     with pytest.raises(SystemExit):
         find_plan("no_such_query")
+
+
+def test_series_matrix_tells_host_names_apart(spark):
+    # made-up names that differ in case only, or hold characters with a meaning in SQL
+    names = ["A.example", "a.example", "", "b`.example"]
+    s = spark.createDataFrame([(1, name, at + 1) for at, name in enumerate(names)] + [(2, "", 7)],
+                              "ts int, hostname string, total long")
+    matrix = {(r.ts, r.hostname): r.total for r in series.host_series_matrix(s, names).collect()}
+    assert matrix == {(1, "A.example"): 1, (1, "a.example"): 2, (1, ""): 3, (1, "b`.example"): 4,
+                      (2, "A.example"): 0, (2, "a.example"): 0, (2, ""): 7, (2, "b`.example"): 0}
+    wide = series.host_series_matrix_wide(s, names)
+    assert wide.columns == ["ts", *names]
+    assert sorted(map(tuple, wide.collect())) == [(1, 1, 2, 3, 4), (2, 0, 0, 7, 0)]

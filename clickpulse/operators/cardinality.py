@@ -57,6 +57,30 @@ def window_distinct_stats(requests: DataFrame, spec: SlidingWindows = DEFAULT_WI
     )
 
 
+def compared_distinct_stats(requests: DataFrame, spec: SlidingWindows = DEFAULT_WINDOWS,
+                            lg_k: int = HLL_LG_K) -> DataFrame:
+    """Estimates per sliding window from merged pane sketches, beside those from the window's own values.
+
+    The direct ones (``direct_govurls``, ``direct_countries``) put every value
+    of a pane into all windows that hold the pane: a check, not a way to work.
+    """
+    merged = window_distinct_stats(requests, spec, lg_k).select("window_start", "govurls", "countries")
+    values = requests.select(spec.pane("ts").alias("pane"), "dest_host", "country").distinct()
+    direct = spec.expand(values).groupBy("window_us").agg(
+        hll_count(hll_sketch("dest_host", lg_k)).alias("direct_govurls"),
+        hll_count(hll_sketch("country", lg_k)).alias("direct_countries"),
+    )
+    return merged.join(direct.withColumn("window_start", F.timestamp_micros("window_us")), "window_start").select(
+        "window_start", "govurls", "countries", "direct_govurls", "direct_countries")
+
+
+def estimates_apart(compared: DataFrame, tolerance: float = 0.05) -> DataFrame:
+    """Windows whose merged and direct estimates differ by more than a share of the direct one."""
+    apart = [F.abs(F.col(name) - F.col(f"direct_{name}")) > tolerance * F.col(f"direct_{name}")
+             for name in ("govurls", "countries")]
+    return compared.where(apart[0] | apart[1])
+
+
 def window_distinct_stats_exact(requests: DataFrame, spec: SlidingWindows = DEFAULT_WINDOWS) -> DataFrame:
     """Exact distinct destination hosts and countries per sliding window (batch only).
 

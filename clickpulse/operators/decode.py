@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.functions.hosts import normalize_host
-from clickpulse.functions.jsonlines import is_json_object, object_fields
+from clickpulse.functions.jsonlines import CLICK_FIELDS, is_json_object, object_fields
 
 REQUEST_COLUMNS = ["ts", "source_host", "dest_host", "known_user", "country"]
 LINE_KEYS = ["feed", "seq"]
@@ -71,15 +71,15 @@ def _request_from_fields(fields: Column, value: Column, ts: Column | None) -> Co
 
 
 def with_request(lines: DataFrame, value_col: str = "value", ts_col: str | None = None,
-                 out_col: str = "request", keep_doc: bool = False) -> DataFrame:
+                 out_col: str = "request", keep_doc: bool = False, members=()) -> DataFrame:
     """Add a request struct column: NULL for lines that are not click requests.
 
     The line's click members are parsed once into a column, then every check
     reads that column. ``ts_col`` stamps requests with another time column
     (arrival time) instead of the click's ``t``. ``keep_doc`` keeps the parsed
-    members as ``_doc``.
+    members as ``_doc``, those named in ``members`` too.
     """
-    parsed = lines.withColumn("_doc", object_fields(value_col))
+    parsed = lines.withColumn("_doc", object_fields(value_col, (*CLICK_FIELDS, *members)))
     ts = F.col(ts_col) if ts_col else None
     tagged = parsed.withColumn(out_col, _request_from_fields(F.col("_doc"), F.col(value_col), ts))
     return tagged if keep_doc else tagged.drop("_doc")
@@ -123,17 +123,18 @@ def quarantined_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     return with_request(lines, value_col=value_col).where(F.col("request").isNull()).drop("request")
 
 
-def decode_redirects(records: DataFrame) -> DataFrame:
+def decode_redirects(records: DataFrame, extra=()) -> DataFrame:
     """Requests from typed click records (columns t, r, u, nk, c).
 
     A record is a request when all five are present; repeated records stay
-    repeated and other columns are ignored.
+    repeated. Other columns are ignored, but for those in ``extra``, which come first.
     """
     ts = seconds_to_ts("t")
     return records.where(
         F.col("t").isNotNull() & F.col("r").isNotNull() & F.col("u").isNotNull()
         & F.col("nk").isNotNull() & F.col("c").isNotNull() & ts.isNotNull()
     ).select(
+        *extra,
         ts.alias("ts"),
         normalize_host("r").alias("source_host"),
         normalize_host("u").alias("dest_host"),

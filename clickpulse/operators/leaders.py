@@ -165,22 +165,22 @@ def window_totals(requests: DataFrame, spec: SlidingWindows) -> DataFrame:
     return merged.select("window_us", F.col("n").cast("bigint").alias("n"), "ts")
 
 
-def host_window_runs(pane_hits: DataFrame, spec: SlidingWindows) -> DataFrame:
+def host_window_runs(pane_hits: DataFrame, spec: SlidingWindows, key: str = "hostname") -> DataFrame:
     """Sliding-window hits per host as runs of constant value, without a per-window expansion.
 
     A pane holding h hits of a host enters the windows starting at
     ``pane + pane_len - length`` and leaves them after ``pane``: +h and -h
     events. The running sum of a host's events, in start order, is its hits in
     every window start up to the host's next event. Rows are
-    (direction, hostname, run_from, run_to, hits) with hits > 0 for window
-    starts in [run_from, run_to).
+    (direction, hostname, block, run_from, run_to, hits) with hits > 0 for
+    window starts in [run_from, run_to).
 
     The sweep runs per (host, block of one window length), so no partition
     holds more than a few events per pane of one block, however busy the host
     and however long the time span. Each block opens with the host's hits in the
     window just before it (its panes that straddle the block start), carried
     in as a first event; runs end at the block end and the next block picks
-    them up.
+    them up. ``key`` names the counted column, if not hosts.
     """
     g, length = spec.pane_us, spec.length_us
 
@@ -193,25 +193,25 @@ def host_window_runs(pane_hits: DataFrame, spec: SlidingWindows) -> DataFrame:
     enter = F.col("pane") + F.lit(g - length)
     leave = F.col("pane") + F.lit(g)
     events = pane_hits.select(
-        "direction", "hostname",
+        "direction", key,
         F.explode(F.array(
             F.struct(enter.alias("at"), F.col("hits").alias("delta")),
             F.struct(leave.alias("at"), (-F.col("hits")).alias("delta")),
             F.struct((block_of(leave) * F.lit(length)).alias("at"), F.col("hits").alias("delta")),
         )).alias("e"),
-    ).select("direction", "hostname", F.col("e.at").alias("at"), F.col("e.delta").alias("delta"))
+    ).select("direction", key, F.col("e.at").alias("at"), F.col("e.delta").alias("delta"))
     # events rarely share a position, so they are hash-partitioned once by
     # (host, block) and both the combining and the sweep run in place
     combined = (
         events.withColumn("block", block_of(F.col("at")))
-        .repartition("direction", "hostname", "block")
-        .groupBy("direction", "hostname", "block", "at")
+        .repartition("direction", key, "block")
+        .groupBy("direction", key, "block", "at")
         .agg(F.sum("delta").alias("delta"))
     )
-    order = Window.partitionBy("direction", "hostname", "block").orderBy("at")
+    order = Window.partitionBy("direction", key, "block").orderBy("at")
     block_end = (F.col("block") + 1) * F.lit(length)
     running = combined.select(
-        "direction", "hostname", F.col("at").alias("run_from"),
+        "direction", key, "block", F.col("at").alias("run_from"),
         F.coalesce(F.lead("at").over(order), block_end).alias("run_to"),
         F.sum("delta").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("hits"),
     )
@@ -304,6 +304,16 @@ def daily_top_hosts(requests: DataFrame, k: int = TOP_K, denominator: int = SHAR
     )
 
 
+def _host_presence(pane_hits: DataFrame, spec: SlidingWindows) -> DataFrame:
+    """Unbroken spans of window starts, from ``since`` until ``until``, whose windows hold the host."""
+    runs = host_window_runs(pane_hits.withColumn("hits", F.lit(1)), spec)
+    order = Window.partitionBy("direction", "hostname", "block").orderBy("run_from")
+    opened = runs.withColumn("opens", F.coalesce(F.lag("run_to").over(order) < F.col("run_from"), F.lit(True)))
+    spans = opened.withColumn("span", F.sum(F.col("opens").cast("int")).over(order))
+    return spans.groupBy("direction", "hostname", "block", "span").agg(
+        F.min("run_from").alias("since"), F.max("run_to").alias("until"))
+
+
 def cms_dimensions(eps: float = CMS_EPS, delta: float = CMS_DELTA) -> tuple[int, int]:
     """(depth, width) of a count-min sketch: ceil(ln 1/delta) rows of ceil(e/eps) cells."""
     return math.ceil(math.log(1.0 / delta)), math.ceil(math.e / eps)
@@ -314,50 +324,31 @@ def cms_host_frequencies(requests: DataFrame, spec: SlidingWindows = DEFAULT_WIN
                          seed: int = CMS_SEED) -> DataFrame:
     """Count-min estimates of hits per (window_start, direction, hostname).
 
-    Each host is hashed into one cell of each of ``depth`` rows of ``width``
-    cells; a window's cell holds the hits of every host hashed to it, and a
-    host's estimate is the smallest of its cells, never below its exact hits.
-
-    A cell no other host shares holds exactly its host's hits, so a host with
-    such a cell in any row is estimated at its exact hits. Only hosts that share
-    a cell in every row need cell sums, computed from the runs of the hosts in
-    those cells. The result is the sketch's answer; cells are sums, so sketches
-    of panes and windows merge by addition.
+    A sketch has ``depth`` rows of ``width`` cells, and each host adds its hits
+    to one cell of every row. Cells are summed per pane and then over the panes
+    of each window, so they stay bounded however many hosts there are. A host's
+    estimate is the smallest of its cells: never below its exact hits. Hosts
+    are looked up in the windows that hold a request of theirs. Sums and hosts
+    meet as runs of windows; equal runs of several rows are one before they are
+    expanded into windows.
     """
     depth, width = cms_dimensions(eps, delta)
-    pane_hits = _pane_host_hits(requests, spec)
-    hosts = pane_hits.select("direction", "hostname").distinct()
-    cells = hosts.select(
-        "direction", "hostname", F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row")
-    ).withColumn("cell", F.pmod(F.xxhash64(F.lit(seed), F.col("row"), F.col("hostname")), F.lit(width)))
-    shared = cells.groupBy("direction", "row", "cell").agg(F.count(F.lit(1)).alias("hosts")).where(
-        F.col("hosts") > 1
-    )
-    host_cells = cells.join(shared, ["direction", "row", "cell"], "left")
-    crowded = host_cells.groupBy("direction", "hostname").agg(
-        F.count_if(F.col("hosts").isNull()).alias("free_rows")
-    ).where(F.col("free_rows") == 0).select("direction", "hostname")
-    runs = host_window_runs(pane_hits, spec)
-    exact = _run_starts(runs, spec, ["direction", "hostname"])
-    # cells of crowded hosts: every host hashed into them adds its hits
-    crowded_cells = host_cells.join(crowded, ["direction", "hostname"], "left_semi").select("direction", "row", "cell")
-    members = cells.join(crowded_cells.distinct(), ["direction", "row", "cell"], "left_semi")
-    member_starts = _run_starts(runs.join(members.select("direction", "hostname").distinct(),
-                                          ["direction", "hostname"], "left_semi"),
-                                spec, ["direction", "hostname"])
-    cell_sums = member_starts.join(members, ["direction", "hostname"]).groupBy(
-        "window_us", "direction", "row", "cell").agg(F.sum("hits").alias("cell_hits"))
-    crowded_estimates = (
-        exact.join(crowded, ["direction", "hostname"], "left_semi")
-        .join(host_cells.join(crowded, ["direction", "hostname"], "left_semi").select(
-            "direction", "hostname", "row", "cell"), ["direction", "hostname"])
-        .join(cell_sums, ["window_us", "direction", "row", "cell"])
-        .groupBy("window_us", "direction", "hostname").agg(F.min("cell_hits").alias("estimate"))
-    )
-    estimates = exact.join(crowded_estimates, ["window_us", "direction", "hostname"], "left").select(
-        "window_us", "direction", "hostname", F.coalesce("estimate", "hits").cast("bigint").alias("estimate")
+    panes = _pane_host_hits(requests, spec)
+    cells = F.array(*[F.pmod(F.xxhash64(F.lit(seed), F.lit(row), F.col("hostname")), F.lit(width)) * depth + row
+                      for row in range(depth)])
+    sketch = panes.select("pane", "direction", F.explode(cells).alias("cell"), "hits").groupBy(
+        "pane", "direction", "cell").agg(F.sum("hits").alias("hits"))
+    sums = host_window_runs(sketch, spec, "cell")
+    hosts = _host_presence(panes, spec).withColumn("cell", F.explode(cells))
+    found = hosts.join(sums, ["direction", "cell", "block"]).where("run_from < until AND run_to > since").select(
+        "direction", "hostname", "block", F.greatest("run_from", "since").alias("run_from"),
+        F.least("run_to", "until").alias("run_to"), "hits")
+    runs = found.repartition("direction", "hostname", "block").distinct()
+    return (
+        _run_starts(runs, spec, ["direction", "hostname", "block"])
+        .groupBy("direction", "hostname", "block", "window_us").agg(F.min("hits").cast("bigint").alias("estimate"))
+        .select(F.timestamp_micros("window_us").alias("window_start"), "direction", "hostname", "estimate")
     )
-    return estimates.select(F.timestamp_micros("window_us").alias("window_start"), "direction", "hostname", "estimate")
 
 
 def approx_top_hosts(requests: DataFrame, spec: SlidingWindows = DEFAULT_WINDOWS, k: int = TOP_K,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickpulse.operators import cardinality, decode, lateness, leaders, traffic
+from clickpulse.operators import cardinality, clicks, decode, lateness, leaders, traffic
 from clickpulse.plans import requests as request_plans
 from clickpulse.session import fresh_dir
 from clickpulse.sources import archive, stream
@@ -21,6 +21,14 @@ def decode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode.decode_lines(click_lines(spark, data_dir))
 
 
+def clean_click_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every click of all feeds once, written as a day-partitioned table; a rerun replaces its days."""
+    found = clicks.clean_clicks(click_lines(spark, data_dir))
+    path = fresh_dir(spark, "clean_clicks")
+    write_day_partitioned(found, path, "ts")
+    return read_day_partitioned(spark, path, clicks.CLICK_COLUMNS)
+
+
 def keep_json_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode.keep_json_objects(click_lines(spark, data_dir)).select("feed", "seq", "value")
 
@@ -171,6 +179,19 @@ DECODE_REQUESTS_SQL = f"""
 SELECT feed, seq, to_timestamp(t) AS ts, source_host, dest_host, known_user, country FROM ({_LINE_REQUESTS_SQL})
 """
 
+CLEAN_CLICKS_SQL = f"""
+WITH k AS (
+  SELECT feed, seq, arrived, value,
+         CASE WHEN json_type(value, '$._id') = 'VARCHAR' THEN nullif(value ->> '$._id', '') END AS click_id
+  FROM ({_TAGGED_LINES_SQL}) WHERE is_request),
+n AS (
+  SELECT feed, seq, click_id, COUNT(*) OVER same AS copies,
+         row_number() OVER (same ORDER BY arrived, feed, seq) AS turn
+  FROM k WINDOW same AS (PARTITION BY click_id, CASE WHEN click_id IS NULL THEN value END))
+SELECT n.click_id, q.*, n.copies FROM n JOIN ({DECODE_REQUESTS_SQL}) AS q ON q.feed = n.feed AND q.seq = n.seq
+WHERE n.turn = 1
+"""
+
 UNION_CLICK_SOURCES_SQL = f"""
 SELECT 'redirects' AS origin, ts, source_host, dest_host, known_user, country FROM ({request_plans.DECODE_REDIRECTS_SQL})
 UNION ALL

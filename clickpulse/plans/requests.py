@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.functions.hosts import normalize_host
-from clickpulse.operators import cardinality, decode, leaders, traffic
+from clickpulse.operators import cardinality, clicks, decode, leaders, traffic
+from clickpulse.session import materialize
 from clickpulse.sources.tables import read_table
 
+_LOG = logging.getLogger(__name__)
+
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests of the typed archive: records with t, r, u, nk and c all present."""
@@ -76,6 +81,20 @@ def window_distinct_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return cardinality.window_distinct_stats(requests(spark, data_dir))
 
 
+def compared_distinct_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged and direct distinct estimates per window; logs how many windows they disagree on."""
+    compared = materialize(cardinality.compared_distinct_stats(requests(spark, data_dir)))
+    apart = cardinality.estimates_apart(compared).count()
+    if apart:
+        _LOG.warning("merged and direct distinct estimates differ by over 5%% in %d windows", apart)
+    return compared
+
+
+def link_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every shortened link did."""
+    return clicks.link_report(decode.decode_redirects(read_table(spark, data_dir, "redirects"), extra=["g"]))
+
+
 def window_distinct_stats_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return cardinality.window_distinct_stats_exact(requests(spark, data_dir))
 
@@ -162,7 +181,7 @@ def _floor_sql(col: str, step: int) -> str:
 
 # requests with their click second t kept alongside
 _REQUESTS_T_SQL = f"""
-SELECT t, {host_sql('r')} AS source_host, {host_sql('u')} AS dest_host, nk AS known_user, c AS country
+SELECT g, t, {host_sql('r')} AS source_host, {host_sql('u')} AS dest_host, nk AS known_user, c AS country
 FROM redirects
 WHERE t IS NOT NULL AND r IS NOT NULL AND u IS NOT NULL AND nk IS NOT NULL AND c IS NOT NULL
 """
@@ -171,6 +190,20 @@ DECODE_REDIRECTS_SQL = f"""
 SELECT to_timestamp(t) AS ts, source_host, dest_host, known_user, country FROM ({_REQUESTS_T_SQL})
 """
 
+LINK_REPORT_SQL = f"""
+WITH q AS (SELECT *, t - ((t % 60) + 60) % 60 AS m FROM ({_REQUESTS_T_SQL}) WHERE g IS NOT NULL),
+s AS (SELECT g, source_host, row_number() OVER (PARTITION BY g ORDER BY COUNT(*) DESC, source_host) AS place
+      FROM q GROUP BY g, source_host),
+p AS (SELECT g, m, COUNT(*) AS n, row_number() OVER (PARTITION BY g ORDER BY COUNT(*) DESC, m) AS place
+      FROM q GROUP BY g, m)
+SELECT q.g, COUNT(*) AS clicks, COUNT(*) FILTER (WHERE known_user <> 1) AS first_visits,
+       COUNT(DISTINCT country) AS countries, COUNT(DISTINCT q.source_host) AS source_hosts,
+       any_value(s.source_host) AS top_source, to_timestamp(MIN(t)) AS first_click, to_timestamp(MAX(t)) AS last_click,
+       to_timestamp(any_value(p.m)) AS peak_minute, any_value(p.n) AS peak_clicks
+FROM q JOIN s ON s.g = q.g AND s.place = 1 JOIN p ON p.g = q.g AND p.place = 1
+GROUP BY q.g
+"""
+
 NORMALIZE_HOSTS_SQL = f"""
 SELECT url, {host_sql('url')} AS host
 FROM (SELECT r AS url FROM redirects WHERE r IS NOT NULL UNION SELECT u FROM redirects WHERE u IS NOT NULL)

@@ -12,6 +12,7 @@ from tests.test_functions import HOST_CASES
 
 CASES = [
     ("decode_redirects", request_plans.DECODE_REDIRECTS_SQL),
+    ("link_report", request_plans.LINK_REPORT_SQL),
     ("normalize_hosts", request_plans.NORMALIZE_HOSTS_SQL),
     ("explode_hosts", request_plans.EXPLODE_HOSTS_SQL),
     ("host_minute_counts", request_plans.HOST_MINUTE_COUNTS_SQL),
@@ -52,6 +53,7 @@ LINE_CASES = [
     ("feed_decode_counts", line_plans.FEED_DECODE_COUNTS_SQL),
     ("archive_year_counts", line_plans.ARCHIVE_YEAR_COUNTS_SQL),
     ("decode_requests", line_plans.DECODE_REQUESTS_SQL),
+    ("clean_click_table", line_plans.CLEAN_CLICKS_SQL),
     ("union_click_sources", line_plans.UNION_CLICK_SOURCES_SQL),
     ("host_traffic_by_arrival", line_plans.HOST_TRAFFIC_BY_ARRIVAL_SQL),
     ("host_traffic_backfill", line_plans.HOST_TRAFFIC_BACKFILL_SQL),

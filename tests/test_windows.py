@@ -195,6 +195,19 @@ def test_hll_within_five_percent_at_scale(spark):
     assert abs(row.countries - 250) <= 12
 
 
+def test_merged_and_direct_estimates_are_near_exact_counts(spark, sf001):
+    reqs = _requests(spark, sf001)
+    compared = cardinality.compared_distinct_stats(reqs)
+    exact = {r.window_start: r for r in cardinality.window_distinct_stats_exact(reqs).collect()}
+    rows = compared.collect()
+    assert {r.window_start for r in rows} == set(exact)
+    for row in rows:
+        for name in ("govurls", "countries"):
+            true = exact[row.window_start][name]
+            assert abs(row[name] - true) <= 0.05 * true and abs(row[f"direct_{name}"] - true) <= 0.05 * true
+    assert cardinality.estimates_apart(compared).isEmpty()
+
+
 def test_hourly_sketch_merge_matches_direct_bound(spark, sf001):
     reqs = _requests(spark, sf001)
     exact = reqs.withColumn("hour", F.timestamp_micros(F.unix_micros("ts") - F.pmod(F.unix_micros("ts"), F.lit(3_600_000_000)))) \

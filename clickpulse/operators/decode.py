@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.functions.hosts import normalize_host
@@ -118,6 +118,28 @@ def decode_lines(lines: DataFrame, keys=LINE_KEYS, value_col: str = "value",
     )
 
 
+def write_decoded(lines: DataFrame, path: str) -> None:
+    """Decode lines once, into requests (``kind=request``) and the lines set aside (``kind=rejected``)."""
+    rejected = F.col("request").isNull()
+    with_request(lines).select(
+        *LINE_KEYS, F.when(rejected, F.col("value")).alias("value"), "request",
+        F.when(rejected, "rejected").otherwise("request").alias("kind"),
+    ).write.partitionBy("kind").parquet(path)
+
+
+def read_decoded(spark: SparkSession, path: str) -> DataFrame:
+    """The requests that ``write_decoded`` stored."""
+    request = "ts timestamp, source_host string, dest_host string, known_user int, country string"
+    stored = spark.read.schema(f"feed string, seq bigint, request struct<{request}>, kind string").parquet(path)
+    return stored.where("kind = 'request'").select(*LINE_KEYS, "request.*")
+
+
+def read_rejected(spark: SparkSession, path: str) -> DataFrame:
+    """The lines that ``write_decoded`` set aside, for inspection and replay."""
+    stored = spark.read.schema("feed string, seq bigint, value string, kind string").parquet(path)
+    return stored.where("kind = 'rejected'").drop("kind")
+
+
 def quarantined_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """The lines that do not decode to a request, unchanged, for inspection and replay."""
     return with_request(lines, value_col=value_col).where(F.col("request").isNull()).drop("request")

@@ -2,23 +2,31 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clickpulse.functions.timebuckets import DAY, floor_time
 from clickpulse.operators import cardinality, clicks, decode, lateness, leaders, traffic
 from clickpulse.plans import requests as request_plans
-from clickpulse.session import fresh_dir
+from clickpulse.session import fresh_dir, materialize
 from clickpulse.sources import archive, stream
 from clickpulse.sources.results import read_day_partitioned, write_day_partitioned
 from clickpulse.sources.tables import read_table
 
+_LOG = logging.getLogger(__name__)
+
 
 def click_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "click_lines")
 
 
 def decode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests decoded from every raw line, keyed by (feed, seq)."""
-    return decode.decode_lines(click_lines(spark, data_dir))
+    """Requests decoded from every raw line, keyed by (feed, seq); other lines are stored beside them."""
+    path = fresh_dir(spark, "decoded_lines")
+    decode.write_decoded(click_lines(spark, data_dir), path)
+    return decode.read_decoded(spark, path)
 
 
 def clean_click_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +59,7 @@ def union_click_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests of the typed archive and of the raw lines in one set, duplicates kept."""
     return decode.union_sources({
         "redirects": request_plans.requests(spark, data_dir),
-        "click_lines": decode_requests(spark, data_dir),
+        "click_lines": decode.decode_lines(click_lines(spark, data_dir)),
     })
 
 
@@ -76,7 +84,33 @@ def archive_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_click_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return archive.compact_archive(click_lines(spark, data_dir))
+    return compact_lines(click_lines(spark, data_dir), fresh_dir(spark, "compacted_archive"))
+
+
+def compact_lines(lines: DataFrame, path: str) -> DataFrame:
+    """Write the archive lines that are JSON values as text, one folder per year; log and return what was kept."""
+    kept = materialize(archive.compact_archive(lines))
+    archive.write_compacted_archive(kept, path)
+    for row in kept.groupBy("year").agg(F.count("*").alias("n")).orderBy("year").collect():
+        _LOG.info("archive year %s: %d lines kept", row.year, row.n)
+    return kept
+
+
+def backfill_tables(lines: DataFrame, root: str) -> DataFrame:
+    """Write the three result tables of archived lines below ``root``, and report what each day now holds.
+
+    A rerun replaces the days it covers.
+    """
+    spark = lines.sparkSession
+    requests = materialize(decode.decode_lines(lines))
+    write_day_partitioned(traffic.host_minute_counts(requests), f"{root}/host_counts")
+    write_day_partitioned(leaders.sliding_top_hosts(requests), f"{root}/topk")
+    write_day_partitioned(cardinality.window_distinct_stats(requests), f"{root}/gen_stats")
+    days = requests.groupBy(floor_time("ts", DAY).alias("day")).agg(F.count("*").alias("requests"))
+    hosts = read_day_partitioned(spark, f"{root}/host_counts").groupBy("day").agg(
+        F.count("*").alias("host_minutes"), F.sum("total").alias("hits"))
+    snapshots = read_day_partitioned(spark, f"{root}/topk").groupBy("day").agg(F.count("*").alias("snapshots"))
+    return days.join(hosts, "day").join(snapshots, "day")
 
 
 def _archive_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +146,7 @@ def publish_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_dir(spark, "published_clicks")
     report = stream.publish_clicks(click_lines(spark, data_dir), path=path)
     if report["failed"]:
-        raise RuntimeError(f"{report['failed']} click messages were not published")
+        _LOG.warning("%d click messages were not published", report["failed"])
     return stream.read_published(spark, path)
 
 

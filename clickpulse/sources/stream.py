@@ -8,12 +8,18 @@ Parquet files, which is how replays and tests feed the jobs.
 
 from __future__ import annotations
 
+import logging
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickpulse.operators.decode import keep_json_objects
-from clickpulse.session import configure
+from clickpulse.session import configure, materialize
+
+_LOG = logging.getLogger(__name__)
 
 DEFAULT_TOPICS = "rawdata"
 
@@ -80,32 +86,48 @@ def read_click_stream(spark: SparkSession, topics: str = DEFAULT_TOPICS, *,
 
 
 def publish_clicks(lines: DataFrame, *, path: str | None = None, bootstrap_servers: str | None = None,
-                   topic: str = DEFAULT_TOPICS, bulk: bool = True) -> dict:
+                   topic: str = DEFAULT_TOPICS, bulk: bool = True, shares: int = 8) -> dict:
     """Publish the lines that are JSON objects as unkeyed messages; return a report.
 
+    Feeds are dealt into ``shares`` that are sent one after the other. Where a
+    share still fails after Spark's retries, its messages are reported as
+    failed (some may have been sent) and the next share follows.
+
     Kafka: bulk mode waits for the leader only and compresses with Snappy; live
-    mode waits for all replicas and retries ten times. A send that still fails
-    fails its task, which Spark retries; failures that persist are reported.
-    Folder: one JSON record ``{"value": ...}`` per message, so values with
-    embedded newlines survive byte for byte.
+    mode waits for all replicas and retries ten times. Folder: one JSON record
+    ``{"value": ...}`` per message, so values with embedded newlines survive
+    byte for byte.
     """
-    messages = keep_json_objects(lines).select("value")
-    expected = messages.count()
-    if bootstrap_servers:
-        acks, retries = ("1", "0") if bulk else ("all", "10")
-        (messages.select(F.col("value").cast("binary").alias("value")).write.format("kafka")
-         .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic)
-         .option("kafka.acks", acks).option("kafka.retries", retries)
-         .option("kafka.compression.type", "snappy" if bulk else "none")
-         .save())
-        return {"published": expected, "failed": 0}
-    if path is None:
+    if not (bootstrap_servers or path):
         raise ValueError("give bootstrap_servers or a path")
-    messages.write.mode("errorifexists").json(path)
-    published = read_published(lines.sparkSession, path).count()
-    return {"published": published, "failed": expected - published}
+    share = F.pmod(F.xxhash64("feed"), F.lit(shares)).cast("int")
+    messages = materialize(keep_json_objects(lines).select(share.alias("share"), "value"))
+    sizes = {row.share: row.n for row in messages.groupBy("share").agg(F.count("*").alias("n")).collect()}
+    report = {"published": 0, "failed": 0}
+    for at in range(shares):
+        part = messages.where(F.col("share") == at).select("value")
+        try:
+            if bootstrap_servers:
+                _send(part, bootstrap_servers, topic, bulk)
+            else:
+                part.write.mode("errorifexists").json(f"{path}/share={at}")
+        except (PySparkException, Py4JJavaError):
+            _LOG.exception("share %d of the click messages was not published", at)
+            report["failed"] += sizes.get(at, 0)
+        else:
+            report["published"] += sizes.get(at, 0)
+    return report
+
+
+def _send(messages: DataFrame, bootstrap_servers: str, topic: str, bulk: bool) -> None:
+    acks, retries = ("1", "0") if bulk else ("all", "10")
+    (messages.select(F.col("value").cast("binary").alias("value")).write.format("kafka")
+     .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic)
+     .option("kafka.acks", acks).option("kafka.retries", retries)
+     .option("kafka.compression.type", "snappy" if bulk else "none")
+     .save())
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """Messages of a published folder, value only."""
-    return spark.read.schema("value string").json(path)
+    return spark.read.schema("value string").json(path).select("value")

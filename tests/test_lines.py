@@ -77,6 +77,26 @@ def test_publish_round_trip(spark, odd_dir, scratch):
     assert published.exceptAll(kept).count() == 0 and kept.exceptAll(published).count() == 0
 
 
+def test_publishing_goes_on_after_a_failed_share(spark, odd_dir, scratch):
+    lines = spark.read.parquet(f"{odd_dir}/click_lines.parquet")
+    path = os.path.join(scratch, "published")
+    whole = stream.publish_clicks(lines, path=os.path.join(scratch, "whole"))["published"]
+    os.makedirs(os.path.join(path, "share=3"))  # in the way of this share
+    report = stream.publish_clicks(lines, path=path)
+    assert report["failed"] > 0 and report["published"] == stream.read_published(spark, path).count()
+    assert report["failed"] + report["published"] == whole
+
+
+def test_rejected_lines_are_stored_beside_requests(spark, odd_dir, scratch):
+    lines = spark.read.parquet(f"{odd_dir}/click_lines.parquet")
+    path = os.path.join(scratch, "decoded")
+    decode.write_decoded(lines, path)
+    expected = decode.quarantined_lines(lines).select("feed", "seq", "value")
+    rejected = decode.read_rejected(spark, path)
+    assert rejected.exceptAll(expected).isEmpty() and expected.exceptAll(rejected).isEmpty()
+    assert decode.read_decoded(spark, path).count() + rejected.count() == lines.count()
+
+
 def test_topic_subscription(spark):
     rows = [("stream/rawdata/0", 1, None, "a"), ("stream/rawdata2/0", 2, None, "b"),
             ("stream/RawData/1", 3, None, "c"), ("archive/2012/x.json.gz", 4, None, "d"),

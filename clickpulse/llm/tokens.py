@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 
@@ -19,12 +21,35 @@ def read_tokenizer(folder: str | None = None) -> str:
         return file.read()
 
 
+class _WordIds(dict):
+    """The ids of words, as bytes, found when a word is first asked for."""
+
+    def __init__(self, tokenizer, kind: str):
+        super().__init__()
+        self.tokenizer, self.model, self.kind = tokenizer, tokenizer.model, kind
+        # What the tokenizer makes of single letters before it looks for pieces.
+        self.letters = {code: "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(
+            tokenizer.normalizer.normalize_str(chr(code)))) for code in range(256) if chr(code).isalpha()}
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode("utf-8", "replace")
+        stem = text.rstrip(punctuation)
+        if not stem.isalpha() or max(stem) > "\xff":
+            ids = array(self.kind, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        elif len(stem) < len(text):
+            ids = self[stem.encode()] + self[text[len(stem):].encode()]
+        else:
+            ids = array(self.kind, [token.id for token in self.model.tokenize(stem.translate(self.letters))]).tobytes()
+        self[word] = ids
+        return ids
+
+
 class WordEncoder:
-    """Encodes texts word by word; right for tokenizers that drop white space and never join across it.
+    """Encodes texts word by word, as most words of a corpus occur often.
 
-    Most words of a corpus occur often, so a word's ids are kept and a text is
-    put together from them. When more than ``limit`` words are kept, those of
-    the latest texts stay.
+    Right for tokenizers that drop white space, never join across it, change
+    plain Latin letters one by one, keep runs of letters whole, and part them from the
+    punctuation that follows. When more than ``limit`` words are kept, all are forgotten.
     """
 
     def __init__(self, definition: str, limit: int = 700_000):
@@ -34,28 +59,14 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self.limit = limit
-        self.known: dict[bytes, bytes] = {}
-
-    def _learn(self, words: list[bytes]) -> None:
-        for start in range(0, len(words), 5000):
-            part = words[start:start + 5000]
-            found = self.tokenizer.encode([word.decode("utf-8", "replace") for word in part],
-                                          is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, self.kind).tobytes()
-            edges = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(part) + 1))
-            edges = (edges * np.dtype(self.kind).itemsize).tolist()
-            self.known.update((word, ids[edges[at]:edges[at + 1]]) for at, word in enumerate(part))
+        self.known = _WordIds(self.tokenizer, np.dtype(self.kind).char)
 
     def encode(self, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text, in turn; none for null and empty texts."""
-        for start in range(0, len(texts), 256):
-            split = [spaced_words(text) for text in texts[start:start + 256]]
-            distinct = set().union(*split)
-            self._learn([word for word in distinct if word not in self.known])
-            for words in split:
-                yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), self.kind)
+        for text in texts:
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, spaced_words(text))), self.kind)
             if len(self.known) > self.limit:
-                self.known = {word: self.known[word] for word in distinct}
+                self.known.clear()
 
 
 @lru_cache(maxsize=1)

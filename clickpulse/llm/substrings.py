@@ -68,13 +68,13 @@ def _send(docs: np.ndarray, starts: np.ndarray, keys: np.ndarray, asked: np.ndar
     heads = order[np.flatnonzero(new)]
     bare = np.concatenate([heads[~(asked[heads] & (groups == 1))], heads[groups > 1]])
     single = single[np.argsort(_buckets(keys[single], count), kind="stable")]
-    bare_keys = np.sort(keys[bare])
-    bare_keys = bare_keys[np.argsort(_buckets(bare_keys, count), kind="stable")]
-    singles, bares = (_cuts(_buckets(part, count), count) for part in (keys[single], bare_keys))
+    # Sorted by what is sent of them, neighbours differ little and compress well.
+    bare = bare[np.lexsort((keys[bare].astype(key_kind), _buckets(keys[bare], count)))]
+    singles, bares = (_cuts(_buckets(keys[part], count), count) for part in (single, bare))
     spread = np.linspace(0, len(known), count + 1).astype(int)
     for bucket in range(count):
         ask, tell = single[singles[bucket]:singles[bucket + 1]], known[spread[bucket]:spread[bucket + 1]]
-        yield {"bucket": bucket, "probes": _pack(bare_keys[bares[bucket]:bares[bucket + 1]].astype(key_kind)),
+        yield {"bucket": bucket, "probes": _pack(keys[bare[bares[bucket]:bares[bucket + 1]]].astype(key_kind)),
                "asked_keys": _pack(keys[ask].astype(key_kind)), "asked_docs": _pack(docs[ask]),
                "asked_starts": _pack(starts[ask]), "known_docs": _pack(docs[tell]),
                "known_starts": _pack(starts[tell])}

@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +34,13 @@ START = b" "  # begins a word's first piece
 END = b""  # the end of a text, counted as a word
 # Words whose counts every task holds; all others are looked up by a join.
 SHARED_WORDS = 100_000
-KEPT_WORDS = 400_000
+PART = 32  # bytes of a word that are scored together
 LANGUAGES = 8  # the most frequent ones; all others count as one more
 OVERALL = 0.05  # weight of a word's probability in all languages within that for one
 SCALE = 1e3
 TINY = 1e-300
+HEAD = np.uint64(45)
+_BASE = 0x9E3779B97F4A7C15
 
 
 def read_pieces(folder: str | None = None) -> list[bytes]:
@@ -57,58 +60,93 @@ def read_pieces(folder: str | None = None) -> list[bytes]:
 
 
 class Lattice:
-    """Probabilities of words from those of pieces."""
+    """Probabilities of words from those of pieces, for many words at a time.
+
+    Pieces are found by their hashes: that of any part of a word is the
+    difference of two rolling sums.
+    """
 
     def __init__(self, pieces: dict[bytes, float]):
-        # Beginnings of pieces are held with probability zero: where not even those match, no longer piece does.
-        self.pieces = {piece[:end]: 0.0 for piece in pieces for end in range(1, len(piece))}
+        self.longest = max(map(len, pieces))
+        self.powers = np.array([pow(_BASE, length, 1 << 64) for length in range(PART + 1)], np.uint64)
+        names = np.array([piece for piece in pieces if len(piece) <= PART], object)
+        lengths = np.array([len(name) for name in names])
+        sums = self._sums(names.tolist())
+        keys = sums[lengths, np.arange(len(names))]
+        order = np.argsort(keys)
+        self.names, self.keys = names[order], keys[order]
         # Each byte adds a factor that keeps the sums within range; log10() takes it out again.
-        self.pieces |= {piece: probability * SCALE ** len(piece) for piece, probability in pieces.items()}
-        self.known: dict[bytes, float] = {}
-
-    def _forward(self, word: bytes, used: list | None = None) -> list[float]:
-        """Per position, the summed probability of the ways that lead there. Notes the pieces on them in ``used``."""
-        get, size = self.pieces.get, len(word)
-        reached = [1.0] + [0.0] * size
-        for start in range(size):
-            here = reached[start]
-            for end in range(start + 1, size + 1):
-                probability = get(word[start:end])
-                if probability is None:
-                    break
-                if probability:
-                    reached[end] += here * probability
-                    if used is not None:
-                        used.append((start, end, word[start:end], probability))
-        return reached
-
-    def _parts(self, word: bytes) -> list[bytes]:
-        # Very long words are scored part by part, which keeps the sums within range too.
-        word = START + word
-        return [word[at:at + 32] for at in range(0, len(word), 32)]
-
-    def log10(self, word: bytes) -> float:
-        value = self.known.get(word)
-        if value is None:
-            if len(self.known) >= KEPT_WORDS:
-                self.known.clear()
-            value = self.known[word] = sum(
-                math.log10(max(self._forward(part)[-1], TINY)) - len(part) * math.log10(SCALE)
-                for part in self._parts(word))
-        return value
-
-    def expected(self, words) -> Counter:
-        """How often each piece is used in (word, count) pairs, over all segmentations."""
-        total: dict[bytes, float] = defaultdict(float)
-        for word, count in words:
-            for part in self._parts(word):
-                used: list = []
-                reached = self._forward(part, used)
-                after = [0.0] * len(part) + [count / max(reached[-1], TINY)]
-                for start, end, piece, probability in reversed(used):
-                    onward = probability * after[end]
-                    after[start] += onward
-                    total[piece] += reached[start] * onward
+        self.chances = np.array([pieces[name] * SCALE ** len(name) for name in self.names])
+        # By the first bits of a hash: where the pieces with these bits begin, or -1; they are few and adjoin.
+        heads, begins, sizes = np.unique(self.keys >> HEAD, return_index=True, return_counts=True)
+        self.begins = np.full(1 << (64 - int(HEAD)), -1, np.int32)
+        self.begins[heads] = begins
+        self.steps = int(sizes.max()) - 1
+
+    def _sums(self, parts: list[bytes]) -> np.ndarray:
+        """Per position and part, the rolling sum of the bytes before it."""
+        codes = np.array(parts, f"S{max(map(len, parts))}")
+        codes = codes.view(np.uint8).reshape(len(parts), -1).T.astype(np.uint64) + np.uint64(1)
+        sums = np.zeros((len(codes) + 1, len(parts)), np.uint64)
+        for at, code in enumerate(codes):
+            sums[at + 1] = (sums[at] + code) * self.powers[1]
+        return sums
+
+    def _forward(self, parts: list[bytes], lengths: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
+        """Per position and part, the summed probability of the ways that lead there; and the pieces on them.
+
+        The longest parts come first, so those that reach a position are the first ones.
+        """
+        sums = self._sums(parts)
+        reached, used = np.zeros(sums.shape), []
+        reached[0] = 1.0
+        for end in range(1, len(sums)):
+            live = int(np.searchsorted(-lengths, -end, side="right"))
+            for start in range(max(0, end - self.longest), end):
+                keys = sums[end, :live] - sums[start, :live] * self.powers[end - start]
+                place = self.begins[keys >> HEAD]
+                at = np.flatnonzero(place >= 0)
+                place, keys = place[at], keys[at]
+                for _ in range(self.steps):
+                    place = np.minimum(place + (self.keys[place] < keys), len(self.keys) - 1)
+                found = self.keys[place] == keys
+                at, place = at[found], place[found]
+                reached[end, at] += reached[start, at] * self.chances[place]
+                used.append((start, end, at, place))
+        return reached, used
+
+    def _paths(self, words: list[bytes]) -> Iterator[tuple]:
+        """For some parts at a time: the words they are of, their lengths, and the ways through them.
+
+        Very long words are scored part by part, which keeps the sums within range too.
+        """
+        split = [(at, (START + word)[low:low + PART]) for at, word in enumerate(words)
+                 for low in range(0, len(word) + 1, PART)]
+        split.sort(key=lambda pair: -len(pair[1]))
+        for low in range(0, len(split), 20_000):
+            owners, parts = zip(*split[low:low + 20_000])
+            lengths = np.array([len(part) for part in parts])
+            reached, used = self._forward(list(parts), lengths)
+            yield np.array(owners), lengths, reached, used
+
+    def log10(self, words: list[bytes]) -> np.ndarray:
+        total = np.zeros(len(words))
+        for owners, lengths, reached, _ in self._paths(words):
+            whole = reached[lengths, np.arange(len(lengths))]
+            np.add.at(total, owners, np.log10(np.maximum(whole, TINY)) - lengths * math.log10(SCALE))
+        return total
+
+    def expected(self, words: list[bytes], counts: np.ndarray) -> np.ndarray:
+        """How often each of ``names`` is used in words that occur so many times, over all segmentations."""
+        total = np.zeros(len(self.names))
+        for owners, lengths, reached, used in self._paths(words):
+            ends = lengths, np.arange(len(lengths))
+            after = np.zeros(reached.shape)
+            after[ends] = counts[owners] / np.maximum(reached[ends], TINY)
+            for start, end, at, place in reversed(used):
+                onward = self.chances[place] * after[end, at]
+                after[start, at] += onward
+                np.add.at(total, place, reached[start, at] * onward)
         return total
 
 
@@ -149,10 +187,12 @@ def fit_pieces(counts: DataFrame, pieces: list[bytes]) -> dict[bytes, float]:
     start = counts.sparkSession.sparkContext.broadcast(dict(zip(pieces, (ranks / ranks.sum()).tolist())))
 
     def expect(batches):
-        model, total = Lattice(start.value), Counter()
+        model = Lattice(start.value)
+        total = np.zeros(len(model.names))
         for batch in batches:
-            total.update(model.expected(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())))
-        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.binary()), pa.array(list(total.values()), pa.float64())],
+            total += model.expected(batch.column(0).to_pylist(), batch.column(1).to_numpy())
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(model.names[at].tolist(), pa.binary()), pa.array(total[at])],
                                          names=["piece", "used"])
 
     used = counts.where(F.length("word") > 0).select("word", "n").mapInArrow(expect, "piece binary, used double")
@@ -187,9 +227,9 @@ def score_documents(docs: DataFrame, counts: DataFrame, languages: int, pieces:
     priors = np.log10((np.array(ends[1:], float) + 0.1) / (ends[0] + 0.1 * languages))
     fitted = fit_pieces(counts, pieces)
     top = counts.orderBy(F.desc("n"), "word").limit(SHARED_WORDS).collect()
-    lattice = Lattice(fitted)
     seen = np.array([[row[name] for name in places] for row in top], float).reshape(-1, languages)
-    parts = np.array([0.0 if not row.word else 10 ** max(lattice.log10(bytes(row.word)), -300) for row in top])
+    parts = 10 ** np.maximum(Lattice(fitted).log10([bytes(row.word) for row in top]), -300)
+    parts[[not row.word for row in top]] = 0.0
     known = (1 - unseen) * ((1 - OVERALL) * seen / total + OVERALL * seen.sum(1, keepdims=True) / max(sizes.n, 1))
     logs = np.log10(known + unseen * parts[:, None])
     places_of = {bytes(row.word): at for at, row in enumerate(top)}
@@ -202,17 +242,21 @@ def score_documents(docs: DataFrame, counts: DataFrame, languages: int, pieces:
         fitted, places_of, logs, plain = shared.value
         lattice, row = Lattice(fitted), TaskContext.get().partitionId() << 40
         for batch in batches:
-            out = []
-            for text in batch.column(1).to_pylist():
-                words = [*_words(text), END]
-                at = [places_of.get(word, -1) for word in words]
-                rare = [word for word, place in zip(words, at) if place < 0 and word]
-                found = np.array([place for place in at if place >= 0], np.int64)
-                chances = [lattice.log10(word) for word in rare]
-                scores = logs[found].sum(0) + sum(chances) + len(rare) * math.log10(unseen)
-                keys = [xxhash.xxh64_intdigest(word) - (1 << 63) for word in rare]
-                out.append((row, len(words), len(found), float(plain[found].sum()), keys, chances, *scores.tolist()))
-                row += 1
+            out, texts = [], batch.column(1).to_pylist()
+            for low in range(0, len(texts), 256):
+                split = [[*_words(text), END] for text in texts[low:low + 256]]
+                places = [[places_of.get(word, -1) for word in words] for words in split]
+                rare = [[word for word, place in zip(words, at) if place < 0 and word]
+                        for words, at in zip(split, places)]
+                distinct = list(set().union(*rare))
+                chance_of = dict(zip(distinct, lattice.log10(distinct).tolist()))
+                for words, at, others in zip(split, places, rare):
+                    found = np.array([place for place in at if place >= 0], np.int64)
+                    chances = [chance_of[word] for word in others]
+                    scores = logs[found].sum(0) + sum(chances) + len(others) * math.log10(unseen)
+                    keys = [xxhash.xxh64_intdigest(word) - (1 << 63) for word in others]
+                    out.append((row, len(words), len(found), float(plain[found].sum()), keys, chances, *scores.tolist()))
+                    row += 1
             columns = list(zip(*out)) or [()] * (6 + languages)
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.float64()),
                      *[pa.float64()] * languages]

@@ -3,6 +3,7 @@
 import math
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -31,8 +32,12 @@ def test_without_labels_nothing_is_toxic(spark, odd_texts):
 def test_lattice_sums_over_all_segmentations():
     pieces = {b" ": 0.1, b" a": 0.2, b"a": 0.1, b"b": 0.2, b"ab": 0.1, b" ab": 0.05}
     ways = 0.05 + 0.2 * 0.2 + 0.1 * 0.1 + 0.1 * 0.1 * 0.2
-    assert math.isclose(10 ** language_model.Lattice(pieces).log10(b"ab"), ways)
-    used = language_model.Lattice(pieces).expected([(b"ab", 2)])
+    lattice = language_model.Lattice(pieces)
+    long = b"a" * 40  # scored as 31 letters after the start, and 9 more
+    chances = 10 ** lattice.log10([b"b", b"ab", long])
+    assert np.allclose(chances[:2], [0.1 * 0.2, ways], rtol=1e-9)
+    assert math.isclose(chances[2], (0.2 + 0.1 * 0.1) * 0.1 ** 30 * 0.1 ** 9, rel_tol=1e-9)
+    used = dict(zip(lattice.names, lattice.expected([b"b", b"ab"], np.array([0, 2]))))
     assert math.isclose(used[b" ab"], 2 * 0.05 / ways)
 
 

@@ -1,11 +1,12 @@
-"""Toxicity scores from two Kneser-Ney bigram models, one per class.
+"""Toxicity scores from two bigram models with Kneser-Ney counts, one per class.
 
 A text's score compares how likely the toxic and the ordinary model find it,
 per word. All counts are numbers of different contexts, not of occurrences, so
-a passage that many documents copy counts once. Words too rare to count share
-the counts of all words that begin alike, which covers inflected forms. Where
-the two classes' counts differ little, both models use the shared count, so
-that small differences of common words do not add up over a long text.
+a passage that many documents copy counts once. A word pair falls back on its
+second word, a word on all words that begin alike, which covers inflected
+forms, and these on no difference: the less the counts speak against the
+fallback, the more of it is used. Common words that the classes use about
+equally often count as equal, so that they do not add up over a long text.
 """
 
 from __future__ import annotations
@@ -22,13 +23,13 @@ from clickpulse.sources.tables import read_table
 
 # Labelled rows of each class that the models learn from, at most.
 SAMPLE_PER_CLASS = 2000
-DISCOUNT = 0.75
-# A word with fewer contexts in both classes together counts by its beginning.
-LEAST_CONTEXTS = 6
 STEM_BYTES = 5
-# The classes' counts differ if they do so by more standard deviations and a greater log ratio than these.
-BEYOND_CHANCE = 6
+# Before counting, the odds are exp(10) to one that a term is like its fallback.
+PRIOR_LOG_ODDS = 10
+# The classes use a term about equally often up to this log ratio.
 LEAST_RATIO = 1
+# Ratios too small to change a score are not stored.
+NO_RATIO = 0.01
 _FOLDS = 3
 
 
@@ -42,41 +43,43 @@ class Vocabulary(dict):
                         np.int64).reshape(-1, 2)
 
 
-
-def _log_ratio(toxic: np.ndarray, ordinary: np.ndarray, totals: tuple, shared: np.ndarray) -> np.ndarray:
-    """Log ratio of two discounted and smoothed estimates; zero where the counts differ little."""
-    logs = [np.log((np.maximum(counts - DISCOUNT, 0) + DISCOUNT * shared) / np.maximum(total, 1))
-            for counts, total in zip((toxic, ordinary), totals)]
-    share = np.maximum(totals[0], 1) / np.maximum(totals[0] + totals[1], 2)
-    expected = (toxic + ordinary) * share
-    apart = np.abs(toxic - expected) / np.sqrt(np.maximum(expected * (1 - share), 1e-9))
-    ratio = logs[0] - logs[1]
-    return np.where((apart > BEYOND_CHANCE) & (np.abs(ratio) > LEAST_RATIO), ratio, 0.0)
+def _log_ratio(toxic: np.ndarray, ordinary: np.ndarray, totals: tuple, fallback: np.ndarray | float = 0.0) -> np.ndarray:
+    """Log ratio of the toxic and the ordinary share; ``fallback`` as far as the counts don't speak against it."""
+    odds = (totals[0] + 1) / (totals[1] + 1)
+    share, count = odds / (1 + odds), np.maximum(toxic + ordinary, 1)
+    own = np.log((toxic + share) / (ordinary + 1 - share) / odds)
+    expected = 1 / (1 + np.exp(-fallback) / odds)
+    gain = (toxic * np.log(np.maximum(toxic, 1) / (count * expected))
+            + ordinary * np.log(np.maximum(ordinary, 1) / (count * (1 - expected))) - np.log(count) / 2)
+    differs = 1 / (1 + np.exp(np.clip(PRIOR_LOG_ODDS - gain, -30, 30)))
+    return differs * np.where(np.abs(own) > LEAST_RATIO, own, 0.0) + (1 - differs) * fallback
 
 
 class ClassModels:
     """Log ratio of the toxic and the ordinary model for words, word beginnings and word pairs.
 
-    ``words`` has every frequent word; ``stems`` and ``pairs`` have those whose ratio isn't zero.
+    ``words`` and ``pairs`` have those whose ratio isn't that of their fallback, ``stems`` those with a ratio.
     """
 
     def __init__(self, toxic: Sequence[np.ndarray], ordinary: Sequence[np.ndarray], vocabulary: Vocabulary):
         self.size = size = len(vocabulary) + 1
         pairs, singles = zip(*(self._contexts(texts) for texts in (toxic, ordinary)))
-        both = singles[0] + singles[1]
-        single = _log_ratio(*singles, tuple(single.sum() for single in singles), (both + 1) / (both.mean() + 1))
-        terms = [b"", *vocabulary]
-        frequent = {terms[at]: float(single[at]) for at in np.flatnonzero(both >= LEAST_CONTEXTS).tolist() if at}
-        self.words = {term: value for term, value in frequent.items() if term[:1] != b" "}
-        self.stems = {term[1:]: value for term, value in frequent.items() if term[:1] == b" " and value}
+        terms = [b" ", *vocabulary]
+        stem_of = np.array([0 if term[:1] == b" " else vocabulary[b" " + term[:STEM_BYTES]] for term in terms])
+        totals = tuple(single.sum() for single in singles)
+        stems = np.where(stem_of == 0, _log_ratio(*singles, totals), 0.0)
+        words = _log_ratio(*singles, totals, stems[stem_of])
+        self.stems = {terms[at][1:]: float(stems[at]) for at in np.flatnonzero(np.abs(stems) > NO_RATIO) if at}
+        apart = (stem_of > 0) & (np.abs(words - stems[stem_of]) > NO_RATIO)
+        self.words = {terms[at]: float(words[at]) for at in np.flatnonzero(apart)}
         keys = np.unique(np.concatenate([key for key, _ in pairs]))
         counts = np.zeros((2, len(keys)))
         for row, (own, n) in zip(counts, pairs):
             row[np.searchsorted(keys, own)] = n
         first, second = np.divmod(keys, size)
         totals = tuple(np.bincount(first, row, size)[first] for row in counts)
-        ratio = _log_ratio(*counts, totals, both[second] / max(both.sum(), 1))
-        telling = (ratio != 0) & (first > 0) & (counts.sum(0) >= LEAST_CONTEXTS)
+        ratio = _log_ratio(*counts, totals, words[second])
+        telling = (np.abs(ratio - words[second]) > NO_RATIO) & (first > 0) & (second > 0)
         self.pairs = {(terms[first[at]], terms[second[at]]): float(ratio[at]) for at in np.flatnonzero(telling)}
 
     def _contexts(self, texts: Sequence[np.ndarray]) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
@@ -94,10 +97,10 @@ class ClassModels:
         """Mean log ratio over a text's words; zero for none."""
         total, before = 0.0, b""
         for word in words:
-            value = self.words.get(word)
+            value = self.pairs.get((before, word))
             if value is None:
-                value = self.stems.get(word[:STEM_BYTES], 0.0)
-            total += value or self.pairs.get((before, word), 0.0)
+                value = self.words.get(word)
+            total += self.stems.get(word[:STEM_BYTES], 0.0) if value is None else value
             before = word
         return total / max(len(words), 1)
 
@@ -130,7 +133,7 @@ class ToxicityModel:
     @staticmethod
     def _scaled(ratio: float) -> float:
         """Spreads small ratios: one telling word in a long text and many in a short one are both signs."""
-        return float(np.arcsinh(50000 * ratio))
+        return float(np.arcsinh(1000 * ratio))
 
     @staticmethod
     def _fit(words: list[np.ndarray], y: np.ndarray, chosen: np.ndarray, vocabulary: Vocabulary) -> ClassModels:

@@ -21,6 +21,24 @@ def test_toxicity_is_recognised_in_held_out_texts(spark, data_root):
     assert hits / len(rows) > 0.97 and sum(caught) / len(caught) > 0.9
 
 
+def test_rare_and_inflected_words_count_by_their_evidence():
+    # made-up texts: a rare word and the forms of another occur in one class only, all others in both
+    rng = np.random.default_rng(4)
+    common = [f"{at}common" for at in range(400)]
+
+    def texts(special):
+        return [" ".join([*rng.choice(common, 20), word, *rng.choice(common, 20)]) for word in special]
+
+    forms = [f"grumb{ending}" for ending in "abcdefgh"]
+    vocabulary = toxicity.Vocabulary()
+    toxic, ordinary = ([vocabulary.learn(toxicity.letter_words(text)) for text in texts(special)]
+                       for special in (["snork"] * 20 + forms * 8, common[:84]))
+    models = toxicity.ClassModels(toxic, ordinary, vocabulary)
+    for word in ["snork", *forms, "grumbz"]:
+        assert models.ratio([b"5common", word.encode(), b"6common"]) > 0.3
+    assert abs(models.ratio([word.encode() for word in common])) < 0.01
+
+
 def test_without_labels_nothing_is_toxic(spark, odd_texts):
     docs = table(spark, odd_texts)
     labels = docs.select("doc_id", F.lit(0).alias("toxic"))

@@ -21,10 +21,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs)
-    dropped = groups.where("doc.doc_id <> component_id").select("doc.doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each near-duplicate group: that with the smallest id, null last.
+
+    Ids may be null, repeated or shared by different texts, so rows are told
+    apart by a number of their own. It is stored, as it would change if the
+    rows were read in other parts; the rows' hashes keep the choice the same then.
+    """
+    numbered = staged(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(*docs.columns).alias("hash"), "__row")
+    groups = simhash.near_duplicates(numbered.withColumn("__key", key), "__key")
+    dropped = groups.where("doc.__key.__row <> component_id.__row").select("doc.__key.__row")
+    return numbered.join(dropped, "__row", "left_anti").select(docs.columns)
 
 
 def cut_recurring_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

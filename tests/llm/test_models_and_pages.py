@@ -100,6 +100,17 @@ def test_every_participant_gets_a_side(spark):
     assert [side.text[s.start:s.end] for s in side.spans] == ["Hi<|end|>\n", "Bye<|end|>\n"]
 
 
+def test_one_row_of_each_near_duplicate_group_is_kept(spark):
+    # made-up rows: delivered twice, without ids, and different texts with one id
+    texts = [" ".join(f"{name}{at}" for at in range(50)) for name in "abcde"]
+    rows = [(1, texts[0]), (1, texts[0]), (None, texts[1]), (None, texts[1]), (2, texts[2]), (3, texts[2]),
+            (3, texts[3]), (None, texts[3]), (3, texts[4]), (None, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(row) for row in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, texts[0]), (None, texts[1]), (2, texts[2]), (3, texts[3]), (3, texts[4]),
+                                            (None, None)], key=str)
+
+
 def test_pipeline_decisions_take_effect(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")

@@ -50,8 +50,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize what is left and pack it into training sequences."""
-    return packing.pack(packing.token_pieces(docs, tokens.read_tokenizer()))
+    """Tokenize what is left and pack it into training sequences, whose token ids are in ``ids``."""
+    return packing.pack(packing.token_pieces(docs, tokens.read_tokenizer(), with_ids=True))
 
 
 STAGES = [

@@ -124,4 +124,5 @@ def test_pipeline_decisions_take_effect(spark, data_root):
         assert 0.5 * before < docs.count() <= before
         before = docs.count()
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
+    assert packed.where("ids IS NULL OR length(ids) <> 4 * length").isEmpty()
     assert packed.select("doc_id").distinct().count() == before

@@ -3,13 +3,15 @@
 The parser's events give the page's lines (blocks of text) with their ratio of
 text to tags. Smoothed over neighbouring lines, the ratio is high in the
 article and low around it; a threshold between the two clusters selects lines.
-The smallest element that holds most of the selected text is the content
-region: its short lines belong to it too, its menus, adverts and comments don't.
+The smallest element that holds nearly all of the selected text, and the rest
+of the article around a long section, is the content region: its short lines
+belong to it too, its menus, adverts and comments don't.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -31,6 +33,9 @@ _MARKS = set("""ad ads advert advertisement advertising alert banner breadcrumb
              signup social sponsor sponsored subscribe subscription toolbar widget""".split())
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
               "th": {"td", "th"}, "option": {"option"}}
+# Elements that are parts of an article, however much of its text they hold.
+_PARTS = {"section", "ul", "ol", "li", "dl", "dt", "dd", "table", "thead", "tbody", "tr", "blockquote", "pre", "figure", "details"}
+NEARLY_ALL = 0.95
 _SPACE = re.compile(r"\s+")
 
 
@@ -43,6 +48,7 @@ class _Lines(HTMLParser):
         self.lines: list[list] = []
         self.parts: list[str] = []
         self.tags = self.elements = 0
+        self.names = [""]  # by element number
 
     def end_line(self) -> None:
         text = _SPACE.sub(" ", "".join(self.parts)).strip()
@@ -78,6 +84,7 @@ class _Lines(HTMLParser):
                      for name, value in attrs)
         within = any(name in ("article", "main") for name, _, _ in self.open)
         self.elements += 1
+        self.names.append(tag)
         self.open.append((tag, self.elements, tag in _LEFT_OUT or marked or hidden or tag == "header" and not within))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
@@ -117,6 +124,28 @@ def dense_lines(ratios: np.ndarray) -> np.ndarray:
     return values >= min(threshold, values.max())
 
 
+def _region(lines: list[list], dense: np.ndarray, names: list[str]) -> int | None:
+    """The element that holds the article, given each line's dense text; None for the whole page."""
+    held: dict[int, float] = {}
+    counts: Counter = Counter()
+    for (_, _, path, _), size in zip(lines, dense.tolist()):
+        counts.update(path)
+        for element in path if size else ():
+            held[element] = held.get(element, 0.0) + size
+    total = dense.sum()
+    articles = [element for element, size in held.items() if names[element] in ("article", "main") and size > total / 2]
+    if articles:
+        return max(element for element in articles if held[element] >= NEARLY_ALL * held[min(articles)])
+    inmost = max((element for element, size in held.items() if size >= NEARLY_ALL * total), default=None)
+    if inmost is None:
+        return None
+    path = next(path for _, _, path, _ in lines if inmost in path)
+    path = path[:path.index(inmost) + 1]
+    while path and (counts[path[-1]] == 1 or names[path[-1]] in _PARTS):  # a paragraph or a section, not a region
+        path.pop()
+    return path[-1] if path else None
+
+
 def main_text(html: str | None) -> str:
     """The article's lines, joined by line breaks; empty for null, for empty pages, and where there is no text."""
     if not html:
@@ -130,15 +159,7 @@ def main_text(html: str | None) -> str:
         return ""
     sizes = np.array([len(text) for text, *_ in lines], float)
     dense = dense_lines(sizes / np.array([max(tags, 1) for _, tags, *_ in lines]))
-    held: dict[int, float] = {}
-    for (_, _, path, _), size in zip((line for line, chosen in zip(lines, dense) if chosen), sizes[dense]):
-        for element in path:
-            held[element] = held.get(element, 0.0) + size
-    most = [element for element, size in held.items() if size > 0.5 * sizes[dense].sum()]
-    region = max(most, default=None)  # elements are numbered as they open, so this is the innermost
-    while region is not None and sum(region in path for _, _, path, _ in lines) == 1:  # a paragraph, not a region
-        around = next(path for _, _, path, _ in lines if region in path)
-        region = around[around.index(region) - 1] if around.index(region) else None
+    region = _region(lines, sizes * dense, page.names)
     return "\n".join(text for text, _, path, _ in lines if region is None or region in path)
 
 

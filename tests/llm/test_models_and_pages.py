@@ -86,6 +86,18 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert found == {1: "", 2: "", 3: "", 4: "plain text", 5: "\n".join(["a"] * 5000)}
 
 
+def test_a_long_section_does_not_displace_the_rest_of_the_article():
+    # made-up pages
+    long = "".join(f"<p>Paragraph {at} of the longest section, with many words in it.</p>" for at in range(40))
+    for around in ("article", "div"):
+        for part in ("section", "ul", "blockquote"):
+            page = (f"<body><div><a href=/>Home</a></div><{around}><h1>Title</h1><p>An introduction of a few words.</p>"
+                    f"<{part}>{long}</{part}><section><h2>More</h2><p>Another section, which is short.</p></section></{around}>")
+            lines = extraction.main_text(page).split("\n")
+            assert lines[:2] == ["Title", "An introduction of a few words."] and len(lines) == 44
+            assert lines[-1] == "Another section, which is short."
+
+
 def test_every_participant_gets_a_side(spark):
     # made-up turns
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", None), (1, 3, "ann", "Bye"), (1, 3, "ann", "Bye"),

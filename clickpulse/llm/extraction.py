@@ -49,6 +49,7 @@ class _Lines(HTMLParser):
         self.parts: list[str] = []
         self.tags = self.elements = 0
         self.names = [""]  # by element number
+        self.marked: dict[int, bool] = {}  # by element number: whether a whole name is a mark
 
     def end_line(self) -> None:
         text = _SPACE.sub(" ", "".join(self.parts)).strip()
@@ -79,13 +80,15 @@ class _Lines(HTMLParser):
             elif names and names[-1] in _CLOSED_BY.get(tag, ()):
                 self._close(len(names) - 1)
         values = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role", "aria-label"))
-        marked = bool(_MARKS & set(re.split(r"[^a-z]+", values.lower()))) and tag not in ("html", "body", "article", "main")
+        marked = bool(_MARKS & set(re.split(r"[^a-z]+", values.lower())))
         hidden = any(name == "hidden" or name == "style" and "display:none" in (value or "").replace(" ", "")
                      for name, value in attrs)
         within = any(name in ("article", "main") for name, _, _ in self.open)
         self.elements += 1
-        self.names.append(tag)
-        self.open.append((tag, self.elements, tag in _LEFT_OUT or marked or hidden or tag == "header" and not within))
+        self.names.append("" if marked and tag == "article" else tag)  # comments can be articles too
+        if marked and tag not in ("html", "body", "article", "main"):
+            self.marked[self.elements] = bool(_MARKS & set(values.lower().split()))
+        self.open.append((tag, self.elements, tag in _LEFT_OUT or hidden or tag == "header" and not within))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -124,6 +127,32 @@ def dense_lines(ratios: np.ndarray) -> np.ndarray:
     return values >= min(threshold, values.max())
 
 
+def _unmarked(lines: list[list], page: _Lines) -> list[list]:
+    """Lines outside marked elements. A mark doesn't count on an element around the article, such as "has-sidebar".
+
+    That is one around the largest article element; without any, one with most
+    of the text and the main heading. If nothing else is left, no mark counts.
+    """
+    if not page.marked:
+        return lines
+    held: Counter = Counter()
+    headed: set[int] = set()
+    for text, _, path, _ in lines:
+        for element in path:
+            held[element] += len(text)
+        if any(page.names[element] == "h1" for element in path):
+            headed.update(path)
+    article = max((element for element in held if page.names[element] in ("article", "main")), key=held.get, default=None)
+    if article is not None:
+        around = set(next(path[:path.index(article)] for _, _, path, _ in lines if article in path))
+    else:
+        most = sum(len(text) for text, *_ in lines) / 2
+        around = {element for element, whole in page.marked.items()
+                  if held[element] > most and (element in headed or not headed and not whole)}
+    left_out = page.marked.keys() - around
+    return [line for line in lines if left_out.isdisjoint(line[2])] or lines
+
+
 def _region(lines: list[list], dense: np.ndarray, names: list[str]) -> int | None:
     """The element that holds the article, given each line's dense text; None for the whole page."""
     held: dict[int, float] = {}
@@ -154,7 +183,7 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page.end_line()
-    lines = [line for line in page.lines if not line[3]]
+    lines = _unmarked([line for line in page.lines if not line[3]], page)
     if not lines:
         return ""
     sizes = np.array([len(text) for text, *_ in lines], float)

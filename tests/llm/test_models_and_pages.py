@@ -98,6 +98,17 @@ def test_a_long_section_does_not_displace_the_rest_of_the_article():
             assert lines[-1] == "Another section, which is short."
 
 
+def test_marks_on_a_wrapper_do_not_remove_the_article():
+    # made-up pages
+    text = "<p>A paragraph of the article, with some words.</p><p>Another paragraph of the article.</p>"
+    comments = "<div id=comments><article class=comment><p>" + "A long comment by a reader. " * 20 + "</p></article></div>"
+    expected = "A paragraph of the article, with some words.\nAnother paragraph of the article."
+    for name in ("content has-sidebar", "post comments-open"):
+        assert extraction.main_text(f"<body><div class='{name}'>{text}</div></body>") == expected
+        assert extraction.main_text(f"<div class='{name}'><article>{text}</article>{comments}</div>") == expected
+    assert extraction.main_text(f"<div class=post>{text}</div>{comments}") == expected
+
+
 def test_every_participant_gets_a_side(spark):
     # made-up turns
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", None), (1, 3, "ann", "Bye"), (1, 3, "ann", "Bye"),

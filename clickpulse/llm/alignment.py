@@ -30,7 +30,7 @@ from clickpulse.llm.documents import annotate, staged
 from clickpulse.sources.tables import read_table
 
 VOCABULARIES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
-CHUNK = 4_000_000  # characters that a task aligns together
+CHUNK = 1_000_000  # characters that a task aligns together
 # Neither side has tokens that reach across a single space between other characters.
 _GAP = re.compile(r"(?<=\S) (?=\S)")
 
@@ -90,7 +90,7 @@ class Side:
         return np.repeat(np.arange(len(self.sizes)), self.sizes)
 
 
-def _tokenized(texts: Iterable[str | None], parts: _Parts, limit: int = 700_000) -> tuple[Side, Side]:
+def _tokenized(texts: Iterable[str | None], parts: _Parts, limit: int = 250_000) -> tuple[Side, Side]:
     sides: tuple[list, list] = ([], [])
     for text in texts:
         found = [parts[part] for part in _GAP.split(text)] if text else []

@@ -15,9 +15,11 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -43,31 +45,52 @@ def read_tokenizers(folder: str | None = None) -> tuple[str, bytes]:
 
 
 class _Parts(dict):
-    """Ids and byte lengths, on both sides, of a space and the text up to the next cut; None if its bytes aren't kept."""
+    """The ids, on both sides, of a space and the text up to the next cut."""
 
-    def __init__(self, definition: str, model: bytes, longest: int = 100):
+    def __init__(self, definition: str, model: bytes, limit: int = 500_000):
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
         super().__init__()
-        self.left, self.right, self.longest = Tokenizer.from_str(definition), SentencePieceProcessor(model_proto=model), longest
+        self.left, self.right, self.limit = Tokenizer.from_str(definition), SentencePieceProcessor(model_proto=model), limit
         self.left.encode_special_tokens = True
+        self.words, self.tails = self.left.model, {}
+        # What becomes of Latin letters before words are cut into tokens.
+        self.letters = {code: self.left.pre_tokenizer.pre_tokenize_str(chr(code))[0][0]
+                        for code in range(0x250) if chr(code).isalpha()}
         pieces = self.right
         self.bytes = [bytes([int(pieces.id_to_piece(at)[3:5], 16)]) if pieces.is_byte(at)
                       else pieces.id_to_piece(at).replace("▁", " ").encode() for at in range(pieces.vocab_size())]
-        size = max(len(self.bytes), self.left.get_vocab_size())
+        # A byte-level token has one character per byte.
+        self.lengths = [np.array([len(self.left.id_to_token(at)) for at in range(self.left.get_vocab_size())]),
+                        np.array(list(map(len, self.bytes)))]
+        size = max(map(len, self.lengths))
         self.names = [f"{at}{end}".encode() for end in ",|;" for at in range(size)]
 
-    def __missing__(self, part: str):
-        left, right = self.left.encode(" " + part, add_special_tokens=False), self.right.encode(part)
-        pieces = [self.bytes[at] for at in right]
-        # A byte-level token has one character per byte.
-        sides = [np.array([ids, lengths], np.int32).T.tobytes() for ids, lengths in
-                 ((left.ids, list(map(len, left.tokens))), (right, list(map(len, pieces))))]
-        found = tuple(sides) if b"".join(pieces) == (" " + part).encode() else None
-        if len(part) <= self.longest:
-            self[part] = found
-        return found
+    def learn(self, parts: set[str]) -> None:
+        """Encode those parts that are new, all together."""
+        if len(self) > self.limit:
+            self.clear()
+        new = list(parts - self.keys())
+        for part, right in zip(new, self.right.encode(new, num_threads=1)):
+            self[part] = array("i", self._left_ids(part)).tobytes(), array("i", right).tobytes()
+
+    def _left_ids(self, part: str) -> list[int]:
+        # The text rules keep a space and the letters after it whole, and part them from marks that follow.
+        stem = part.rstrip(punctuation)
+        if not stem.isalpha() or max(stem) > "\u024f":
+            return self.left.encode(" " + part, add_special_tokens=False).ids
+        ids = [token.id for token in self.words.tokenize("Ġ" + stem.translate(self.letters))]
+        if len(stem) == len(part):
+            return ids
+        tail = part[len(stem):]
+        if tail not in self.tails:
+            self.tails[tail] = self.left.encode(tail, add_special_tokens=False).ids
+        return ids + self.tails[tail]
+
+    def keeps(self, text: str, right: bytes) -> bool:
+        """Whether the piece tokenizer's ids spell the text, byte for byte."""
+        return b"".join(map(self.bytes.__getitem__, array("i", right))) == b" " + text.encode()
 
 
 @lru_cache(maxsize=1)
@@ -90,41 +113,42 @@ class Side:
         return np.repeat(np.arange(len(self.sizes)), self.sizes)
 
 
-def _tokenized(texts: Iterable[str | None], parts: _Parts, limit: int = 250_000) -> tuple[Side, Side]:
-    sides: tuple[list, list] = ([], [])
-    for text in texts:
-        found = [parts[part] for part in _GAP.split(text)] if text else []
-        for at, side in enumerate(sides):
-            side.append(b"" if None in found else b"".join([part[at] for part in found]))
-        if len(parts) > limit:
-            parts.clear()
+def _tokenized(texts: Sequence[str | None], parts: _Parts) -> tuple[Side, Side]:
+    cut = [_GAP.split(text) if text else [] for text in texts]
+    parts.learn(set().union(*cut))
+    found = [[b"".join(side) for side in zip(*map(parts.__getitem__, text))] for text in cut]
+    found = [ids if ids and parts.keeps(text, ids[1]) else (b"", b"") for text, ids in zip(texts, found)]
     made = []
-    for side in sides:
-        tokens = np.frombuffer(b"".join(side), np.int32).reshape(-1, 2)
-        ends = np.cumsum(tokens[:, 1], dtype=np.int64)
-        docs = np.repeat(np.arange(len(side)), [len(tokens) // 8 for tokens in side])
-        made.append(Side(tokens[:, 0], docs, ends, ends - tokens[:, 1]))
+    for held, lengths in zip(zip(*found), parts.lengths):
+        ids = np.frombuffer(b"".join(held), np.int32)
+        sizes = lengths[ids]
+        ends = np.cumsum(sizes)
+        made.append(Side(ids, np.repeat(np.arange(len(held)), [len(text) // 4 for text in held]), ends, ends - sizes))
     return made[0], made[1]
 
 
-def _overlaps(left: Side, right: Side) -> pd.DataFrame:
-    """All pairs of tokens that share a byte, as places in their sides, with the bytes where they end."""
-    one, other = (pd.DataFrame({"start": side.starts, "doc": side.docs, name: np.arange(len(side.ids)),
-                                f"{name}_end": side.ends, f"{name}_start": side.starts})
-                  for side, name in ((left, "left"), (right, "right")))
-    covering = pd.merge_asof(one, other, on="start", by="doc")
-    covered = pd.merge_asof(other, one, on="start", by="doc")
-    # Tokens that start together are in both.
-    return pd.concat([covering, covered[covered["left_start"] < covered["right_start"]]])
+def _covering(side: Side, other: Side) -> np.ndarray:
+    """For each token's start, the place of the other side's token that covers it."""
+    starts = pd.DataFrame({"start": side.starts, "doc": side.docs})
+    tokens = pd.DataFrame({"start": other.starts, "doc": other.docs, "place": np.arange(len(other.ids))})
+    return pd.merge_asof(starts, tokens, on="start", by="doc")["place"].to_numpy()
+
+
+def _overlaps(left: Side, right: Side) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of tokens that share a byte, as places in their sides."""
+    over_left, over_right = _covering(left, right), _covering(right, left)
+    # Tokens that start together are found from both sides.
+    later = np.flatnonzero(left.starts[over_right] < right.starts)
+    return np.append(np.arange(len(left.ids)), over_right[later]), np.append(over_left, later)
 
 
-def align(texts: Iterable[str | None], parts: _Parts) -> tuple[Side, Side, np.ndarray]:
+def align(texts: Sequence[str | None], parts: _Parts) -> tuple[Side, Side, np.ndarray]:
     """Both sides' tokens with the sizes of their groups, and each group's document."""
     left, right = _tokenized(texts, parts)
     pairs = _overlaps(left, right)
-    closing = pairs[pairs["left_end"] == pairs["right_end"]]
-    for side, name in ((left, "left"), (right, "right")):
-        side.sizes = np.diff(np.sort(closing[name].to_numpy()), prepend=-1)
+    closing = left.ends[pairs[0]] == right.ends[pairs[1]]
+    for side, places in zip((left, right), pairs):
+        side.sizes = np.diff(np.sort(places[closing]), prepend=-1)
     return left, right, left.docs[np.cumsum(left.sizes) - 1]
 
 
@@ -167,7 +191,7 @@ def _linked(left: Side, right: Side, group_docs: np.ndarray) -> tuple[np.ndarray
 
 
 def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
     return keys[first], np.add.reduceat(values[order], first) if len(first) else values

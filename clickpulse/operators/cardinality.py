@@ -9,13 +9,15 @@ is a real country code here.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.functions.timebuckets import DAY, HOUR, MINUTE, floor_time
 from clickpulse.operators.windows import DEFAULT_WINDOWS, SlidingWindows, merge_panes, window_bounds
+from clickpulse.sources.folded import FoldedTable
 
 HLL_LG_K = 12
+STORED_LG_K = 14  # stored summaries are merged over days, where estimates must stay close
 
 
 def _key(col: str) -> Column:
@@ -142,3 +144,26 @@ def hourly_distinct_stats(requests: DataFrame, lg_k: int = HLL_LG_K) -> DataFram
         hll_count(hll_merge("hosts")).alias("govurls"),
         hll_count(hll_merge("countries")).alias("countries"),
     )
+
+
+# The counts that each summary gives.
+_SUMMARIES = {"source_host": "source_hosts", "dest_host": "dest_hosts", "country": "countries"}
+
+
+def distinct_summaries_table(spark: SparkSession, root: str) -> FoldedTable:
+    """A stored table of one row per minute, with a mergeable summary of its distinct hosts and countries."""
+    return FoldedTable(spark, root, ["day", "minute"], dict.fromkeys(_SUMMARIES, hll_merge))
+
+
+def minute_summaries(requests: DataFrame) -> DataFrame:
+    """Summaries of each minute's distinct hosts and countries. Adding the same requests again changes nothing."""
+    return requests.groupBy(floor_time("ts", DAY).alias("day"), floor_time("ts", MINUTE).alias("minute")).agg(
+        *[hll_sketch(name, STORED_LG_K).alias(name) for name in _SUMMARIES])
+
+
+def period_distinct_stats(summaries: DataFrame) -> DataFrame:
+    """Estimated distinct hosts and countries per hour and per UTC day, from stored minutes alone."""
+    starts = F.array(*[F.struct(F.lit(grain).alias("grain"), floor_time("minute", step).alias("start"))
+                       for grain, step in (("hour", HOUR), ("day", DAY))])
+    return summaries.select(F.inline(starts), *_SUMMARIES).groupBy("grain", "start").agg(
+        *[hll_count(hll_merge(name)).alias(count) for name, count in _SUMMARIES.items()])

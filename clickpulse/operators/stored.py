@@ -10,10 +10,11 @@ request time ``ts`` when traffic pauses, and the one with the greatest
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.functions.timebuckets import DAY, HOUR, floor_time
+from clickpulse.sources.folded import FoldedTable
 
 DELTA_IDENTITY = ["run_id", "batch_id", "minute", "hostname"]
 
@@ -36,6 +37,12 @@ def compact_host_counts(deltas: DataFrame) -> DataFrame:
     )
 
 
+def host_totals_table(spark: SparkSession, root: str) -> FoldedTable:
+    """A stored table of one total per host and minute, fed by the increments of the host-count job."""
+    return FoldedTable(spark, root, ["day", "minute", "hostname"], {"total": F.sum, "unique": F.sum},
+                       batch=["run_id", "batch_id"])
+
+
 def replayed_batches(deltas: DataFrame) -> DataFrame:
     """Batches whose deltas were written more than once: rows, distinct deltas, extra rows."""
     # two aggregates, both combined map-side: a batch holding a large share of

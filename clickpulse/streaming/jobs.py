@@ -32,6 +32,7 @@ from clickpulse.operators.decode import REQUEST_COLUMNS, with_request
 from clickpulse.operators.leaders import leaders_from_window_hits
 from clickpulse.operators.traffic import explode_hosts, host_minute_counts
 from clickpulse.operators.windows import DEFAULT_WINDOWS, SlidingWindows
+from clickpulse.sources.folded import FoldedTable
 from clickpulse.sources.results import PARTITION, utc_date, write_day_partitioned
 
 DEFAULT_TRIGGER = "2 seconds"
@@ -130,6 +131,25 @@ def start_staged_host_traffic(requests: DataFrame, table_path: str, checkpoint:
     return _start(requests.writeStream.foreachBatch(write_batch), checkpoint, trigger, available_now)
 
 
+def start_host_totals_job(requests: DataFrame, table: FoldedTable, checkpoint: str, fold_every: int = 100,
+                          trigger: str | None = None, available_now: bool = False) -> StreamingQuery:
+    """Per-minute host counts of a request stream, kept as one stored row per host and minute.
+
+    Each micro-batch adds its counts to ``table`` (see ``operators.stored.host_totals_table``),
+    and every ``fold_every`` batches they are folded into its rows. A repeated batch adds nothing.
+    """
+    run_id = run_id_for(checkpoint)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        counts = host_minute_counts(batch).withColumns(
+            {"run_id": F.lit(run_id), "batch_id": F.lit(batch_id).cast("bigint")})
+        table.add(counts, f"{run_id}-{batch_id}")
+        if batch_id % fold_every == fold_every - 1:
+            table.fold()
+
+    return _start(requests.writeStream.foreachBatch(write_batch), checkpoint, trigger, available_now)
+
+
 # ---------------------------------------------------------------- sliding windows
 
 def _pane_window(spec: SlidingWindows):

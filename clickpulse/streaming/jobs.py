@@ -6,8 +6,8 @@
   the sums of the deltas (see ``operators.stored.compact_host_counts``).
 * top hosts and general stats: event-time sliding windows with a watermark.
   Requests are counted (or sketched) per four-second pane, panes are merged
-  into five-minute windows by a second stateful aggregation, and a window is
-  written once, when the watermark passes its end. Rows later than the
+  into five-minute windows, and a window is written once, when the watermark
+  passes its end. Rows later than the
   watermark may miss windows that have already closed.
 * the service stages decoded requests once (and sets aside non-request lines)
   in an exactly-once Parquet table; the three jobs stream from that staging, so
@@ -18,7 +18,6 @@ Every query has its own checkpoint on shared storage and resumes from it.
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,12 +29,12 @@ from clickpulse.functions.timebuckets import DAY, SECOND, floor_time
 from clickpulse.operators.cardinality import hll_count, hll_merge, hll_sketch
 from clickpulse.operators.decode import REQUEST_COLUMNS, with_request
 from clickpulse.operators.leaders import leaders_from_window_hits
-from clickpulse.operators.traffic import explode_hosts, host_minute_counts
+from clickpulse.operators.traffic import host_minute_counts
 from clickpulse.operators.windows import DEFAULT_WINDOWS, SlidingWindows
 from clickpulse.sources.folded import FoldedTable
 from clickpulse.sources.results import PARTITION, utc_date, write_day_partitioned
+from clickpulse.streaming.panes import run_id_for, start_query, start_window_job
 
-DEFAULT_TRIGGER = "2 seconds"
 DEFAULT_WATERMARK = "10 seconds"
 
 STAGED_SCHEMA = T.StructType([
@@ -65,24 +64,10 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
-def run_id_for(checkpoint: str) -> str:
-    """A stable 16-hex-digit run id per checkpoint: restarts keep it, a new checkpoint gets a new one."""
-    return hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:16]
-
-
 def _duration(micros: int) -> str:
     return f"{micros // SECOND} seconds" if micros % SECOND == 0 else f"{micros} microseconds"
 
 
-def _start(writer, checkpoint: str, trigger: str | None, available_now: bool) -> StreamingQuery:
-    writer = writer.option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=trigger or DEFAULT_TRIGGER)
-    return writer.start()
-
-
 # ---------------------------------------------------------------- host traffic
 
 def write_host_count_deltas(requests: DataFrame, table_path: str, run_id: str, batch_id: int) -> None:
@@ -117,7 +102,7 @@ def start_host_traffic_job(lines: DataFrame, table_path: str, checkpoint: str,
         finally:
             tagged.unpersist()
 
-    return _start(lines.writeStream.foreachBatch(write_batch), checkpoint, trigger, available_now)
+    return start_query(lines.writeStream.foreachBatch(write_batch), checkpoint, trigger, available_now)
 
 
 def start_staged_host_traffic(requests: DataFrame, table_path: str, checkpoint: str,
@@ -128,7 +113,7 @@ def start_staged_host_traffic(requests: DataFrame, table_path: str, checkpoint:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         write_host_count_deltas(batch, table_path, run_id, batch_id)
 
-    return _start(requests.writeStream.foreachBatch(write_batch), checkpoint, trigger, available_now)
+    return start_query(requests.writeStream.foreachBatch(write_batch), checkpoint, trigger, available_now)
 
 
 def start_host_totals_job(requests: DataFrame, table: FoldedTable, checkpoint: str, fold_every: int = 100,
@@ -147,7 +132,7 @@ def start_host_totals_job(requests: DataFrame, table: FoldedTable, checkpoint: s
         if batch_id % fold_every == fold_every - 1:
             table.fold()
 
-    return _start(requests.writeStream.foreachBatch(write_batch), checkpoint, trigger, available_now)
+    return start_query(requests.writeStream.foreachBatch(write_batch), checkpoint, trigger, available_now)
 
 
 # ---------------------------------------------------------------- sliding windows
@@ -160,40 +145,27 @@ def _sliding_window(spec: SlidingWindows, pane_col: str = "pane"):
     return F.window(F.window_time(pane_col), _duration(spec.length_us), _duration(spec.slide_us))
 
 
-def window_host_hits_stream(requests: DataFrame, spec: SlidingWindows = DEFAULT_WINDOWS,
-                            watermark: str = DEFAULT_WATERMARK) -> DataFrame:
-    """Streaming (window_us, direction, hostname, hits, last_ts), emitted once per closed window."""
-    hosts = explode_hosts(requests.withWatermark("ts", watermark))
-    panes = hosts.groupBy(_pane_window(spec).alias("pane"), "direction", "hostname").agg(
-        F.count(F.lit(1)).alias("hits"), F.max("ts").alias("last_ts")
-    )
-    windows = panes.groupBy(_sliding_window(spec).alias("window"), "direction", "hostname").agg(
-        F.sum("hits").cast("bigint").alias("hits"), F.max("last_ts").alias("last_ts")
-    )
-    return windows.select(
-        F.unix_micros(F.col("window.start")).alias("window_us"), "direction", "hostname", "hits", "last_ts"
-    )
-
-
 def start_top_hosts_job(requests: DataFrame, table_path: str, checkpoint: str,
                         spec: SlidingWindows = DEFAULT_WINDOWS, watermark: str = DEFAULT_WATERMARK,
                         trigger: str | None = None, available_now: bool = False) -> StreamingQuery:
     """Append one top-hosts snapshot per closed window to a day-partitioned table.
 
-    Each micro-batch carries every host row of the windows it closes, so the
-    leader maps are computed over complete windows; a retried batch replaces
-    its own partition.
+    Windows are summed from stored panes, which lie beside the table. A retried
+    batch replaces its own partition.
     """
-    run_id = run_id_for(checkpoint)
-    hits = window_host_hits_stream(requests, spec, watermark)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        top = leaders_from_window_hits(batch, spec).select("day", "ts", "window_end", "topkin", "topkout")
-        write_day_partitioned(top.withColumn("batch", F.lit(f"{run_id}-{batch_id}")), table_path,
-                              extra_partitions=("batch",))
+    def write(hits: DataFrame, batch: str) -> None:
+        hosts = hits.where(F.col("direction") != "clock")
+        top = leaders_from_window_hits(hosts, spec).select("day", "ts", "window_end", "topkin", "topkout")
+        write_day_partitioned(top.withColumn("batch", F.lit(batch)), table_path, extra_partitions=("batch",))
 
-    return _start(hits.writeStream.outputMode("append").foreachBatch(write_batch), checkpoint, trigger,
-                  available_now)
+    # Every request also tells how far the watermark will have come, so windows close in a pause of the event time.
+    passed = F.col("ts") - F.expr(f"interval {watermark}") - F.expr(f"interval {_duration(spec.slide_us)}")
+    events = [(F.col("ts"), "in", F.col("source_host")), (F.col("ts"), "out", F.col("dest_host")),
+              (passed, "clock", F.lit(None).cast("string"))]
+    hosts = requests.select(F.inline(F.array(*[
+        F.struct(ts.alias("ts"), F.lit(side).alias("direction"), host.alias("hostname")) for ts, side, host in events])))
+    return start_window_job(hosts, f"{table_path.rstrip('/')}_panes", checkpoint, write, spec, watermark, trigger,
+                            available_now)
 
 
 def general_stats_stream(requests: DataFrame, spec: SlidingWindows = DEFAULT_WINDOWS,
@@ -221,7 +193,7 @@ def start_general_stats_job(requests: DataFrame, table_path: str, checkpoint: st
     writer = stats.writeStream.outputMode("append").format("parquet").partitionBy(PARTITION).option(
         "path", table_path
     )
-    return _start(writer, checkpoint, trigger, available_now)
+    return start_query(writer, checkpoint, trigger, available_now)
 
 
 # ---------------------------------------------------------------- the service
@@ -269,7 +241,7 @@ def start_staging(lines: DataFrame, paths: ServicePaths, trigger: str | None = N
     """Decode the click-line stream once into the exactly-once staging table."""
     writer = (decoded_stream(lines).writeStream.outputMode("append").format("parquet")
               .partitionBy("kind").option("path", paths.staging))
-    return _start(writer, paths.checkpoint("staging"), trigger, available_now)
+    return start_query(writer, paths.checkpoint("staging"), trigger, available_now)
 
 
 def staged_requests(spark: SparkSession, paths: ServicePaths, files_per_trigger: int | None = None) -> DataFrame:

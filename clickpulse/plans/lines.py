@@ -150,6 +150,12 @@ def publish_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream.read_published(spark, path)
 
 
+def replay_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the archived lines into a message folder, twice, and report what became of every message."""
+    lines = archive.archive_lines(click_lines(spark, data_dir))
+    return stream.replay_lines(lines, path=fresh_dir(spark, "replayed_clicks"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 #
 # A line is a JSON object when it is valid JSON of type OBJECT; a member is
@@ -196,6 +202,14 @@ SELECT feed, COUNT(*) AS lines, COUNT(*) FILTER (WHERE is_object) AS json_object
 FROM ({_TAGGED_LINES_SQL}) GROUP BY feed
 """
 
+REPLAY_ARCHIVE_SQL = f"""
+WITH kept AS (
+  SELECT feed, seq, strlen(value) <= 4096 AS sent, COUNT(*) OVER () AS n, ROW_NUMBER() OVER (ORDER BY feed, seq) - 1 AS place
+  FROM ({KEEP_JSON_OBJECTS_SQL}) WHERE starts_with(feed, 'archive/'))
+SELECT CAST(pass AS INTEGER) AS pass, feed, seq, ((pass - 1) * n + place) // 1000 AS due_second, sent
+FROM kept, range(1, 3) passes(pass)
+"""
+
 ARCHIVE_YEAR_COUNTS_SQL = f"""
 SELECT CAST(regexp_extract(feed, '^archive/([0-9]{{4}})', 1) AS INTEGER) AS year, COUNT(*) AS lines,
        COUNT(*) FILTER (WHERE is_value) AS kept
@@ -298,6 +312,11 @@ SELECT day, ts, window_end, topkin, topkout
 FROM ({_sliding_top_sql(f"SELECT * FROM ({_LINE_REQUESTS_SQL}) WHERE starts_with(feed, 'archive/')", "(t * 1000000)")})
 """
 
+# every window of all decoded lines by event time, what the top-hosts stream stores if no line is late
+LINE_TOP_HOSTS_SQL = f"""
+SELECT day, ts, window_end, topkin, topkout FROM ({_sliding_top_sql(_LINE_REQUESTS_SQL, "(t * 1000000)")})
+"""
+
 PUBLISH_CLICKS_SQL = f"SELECT value FROM ({_TAGGED_LINES_SQL}) WHERE is_object"
 
 # per-minute host counts of every decoded line by event time, what the

@@ -9,6 +9,7 @@ Parquet files, which is how replays and tests feed the jobs.
 from __future__ import annotations
 
 import logging
+import time
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickpulse.operators.decode import keep_json_objects
+from clickpulse.operators.ordering import numbered
 from clickpulse.session import configure, materialize
 
 _LOG = logging.getLogger(__name__)
@@ -86,10 +88,13 @@ def read_click_stream(spark: SparkSession, topics: str = DEFAULT_TOPICS, *,
 
 
 def publish_clicks(lines: DataFrame, *, path: str | None = None, bootstrap_servers: str | None = None,
-                   topic: str = DEFAULT_TOPICS, bulk: bool = True, shares: int = 8) -> dict:
+                   topic: str = DEFAULT_TOPICS, bulk: bool = True, shares: int = 8,
+                   max_bytes: int | None = None) -> dict:
     """Publish the lines that are JSON objects as unkeyed messages; return a report.
 
-    Feeds are dealt into ``shares`` that are sent one after the other. Where a
+    Messages over ``max_bytes``, the topic's limit, fail alone: they aren't
+    sent, and ``refused`` in the report, a DataFrame, lists their feed, number
+    and size. Feeds are dealt into ``shares`` that are sent one after the other. Where a
     share still fails after Spark's retries, its messages are reported as
     failed (some may have been sent) and the next share follows.
 
@@ -101,9 +106,14 @@ def publish_clicks(lines: DataFrame, *, path: str | None = None, bootstrap_serve
     if not (bootstrap_servers or path):
         raise ValueError("give bootstrap_servers or a path")
     share = F.pmod(F.xxhash64("feed"), F.lit(shares)).cast("int")
-    messages = materialize(keep_json_objects(lines).select(share.alias("share"), "value"))
+    size = F.octet_length("value").alias("n_bytes")
+    kept = materialize(keep_json_objects(lines).select(share.alias("share"), "feed", "seq", "value", size))
+    messages, report = kept, {"published": 0, "failed": 0}
+    if max_bytes is not None:
+        report["refused"] = kept.where(F.col("n_bytes") > max_bytes).select("feed", "seq", "n_bytes")
+        report["failed"] = report["refused"].count()
+        messages = kept.where(F.col("n_bytes") <= max_bytes)
     sizes = {row.share: row.n for row in messages.groupBy("share").agg(F.count("*").alias("n")).collect()}
-    report = {"published": 0, "failed": 0}
     for at in range(shares):
         part = messages.where(F.col("share") == at).select("value")
         try:
@@ -119,6 +129,39 @@ def publish_clicks(lines: DataFrame, *, path: str | None = None, bootstrap_serve
     return report
 
 
+def replay_lines(lines: DataFrame, *, path: str | None = None, bootstrap_servers: str | None = None,
+                 topic: str = DEFAULT_TOPICS, passes: int = 2, rate: int = 1000, max_bytes: int = 4096,
+                 wait: bool = False) -> DataFrame:
+    """Send the lines that are JSON objects ``passes`` times, in the order of feed and number; report every message.
+
+    The report has ``pass`` (from 1), ``feed``, ``seq``, ``due_second`` (when the
+    message is due at ``rate`` messages a second, failed ones included) and
+    ``sent``: false for messages over ``max_bytes``, which the topic refuses.
+    With ``wait`` each second's messages are held back until they are due;
+    else all go as fast as they can, to put the topic under load.
+    """
+    if not (bootstrap_servers or path):
+        raise ValueError("give bootstrap_servers or a path")
+    kept = numbered(keep_json_objects(lines).select("feed", "seq", "value"), ["feed", "seq"])
+    messages = kept.withColumn("sent", F.octet_length("value") <= max_bytes)
+    total = messages.count()
+    start = time.monotonic()
+    for at in range(passes):
+        due = F.floor((F.col("number") + at * total) / rate)
+        ready = messages.where("sent")
+        seconds = range(at * total // rate, ((at + 1) * total - 1) // rate + 1) if wait else [None]
+        for second in seconds:
+            time.sleep(max(0.0, start + (second or 0) - time.monotonic()) if wait else 0)
+            part = ready if second is None else ready.where(due == second)
+            if bootstrap_servers:
+                _send(part.select("value"), bootstrap_servers, topic, bulk=True)
+            else:
+                part.select("value").write.mode("errorifexists").json(f"{path}/pass={at + 1}/from={second or 0}")
+    due = F.floor((F.col("number") + (F.col("pass") - 1) * total) / rate)
+    return messages.withColumn("pass", F.explode(F.sequence(F.lit(1), F.lit(passes)))).select(
+        "pass", "feed", "seq", due.alias("due_second"), "sent")
+
+
 def _send(messages: DataFrame, bootstrap_servers: str, topic: str, bulk: bool) -> None:
     acks, retries = ("1", "0") if bulk else ("all", "10")
     (messages.select(F.col("value").cast("binary").alias("value")).write.format("kafka")

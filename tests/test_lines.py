@@ -87,6 +87,28 @@ def test_publishing_goes_on_after_a_failed_share(spark, odd_dir, scratch):
     assert report["failed"] + report["published"] == whole
 
 
+def test_oversized_messages_fail_alone(spark, odd_dir, scratch):
+    lines = spark.read.parquet(f"{odd_dir}/click_lines.parquet")
+    kept = decode.keep_json_objects(lines).select("feed", "seq", "value", F.octet_length("value").alias("n"))
+    report = stream.publish_clicks(lines, path=f"{scratch}/published", max_bytes=1000)
+    refused = kept.where("n > 1000")
+    assert report["failed"] == refused.count() > 0 and report["published"] == kept.where("n <= 1000").count()
+    assert report["refused"].exceptAll(refused.select("feed", "seq", "n")).isEmpty()
+
+
+def test_replay_sends_every_pass_alike_and_in_time(spark, scratch):
+    # Made-up lines: feeds out of order, a repeated line, one that is too long and one that is no JSON object.
+    rows = [("b", 1, '{"n":1}'), ("a", 2, '{"n":2}'), ("a", 10, '{"n":2}'), ("a", 3, '{"n":"é"}'), ("c", 1, "[1]"),
+            ("c", 2, '{"n":"' + "é" * 20 + '"}')]
+    lines = spark.createDataFrame(rows, "feed string, seq bigint, value string").repartition(3)
+    report = stream.replay_lines(lines, path=f"{scratch}/topic", passes=3, rate=4, max_bytes=30, wait=True)
+    order = [("a", 2, True), ("a", 3, True), ("a", 10, True), ("b", 1, True), ("c", 2, False)]
+    expected = [(at // 5 + 1, *order[at % 5][:2], at // 4, order[at % 5][2]) for at in range(15)]
+    assert sorted(map(tuple, report.collect())) == sorted(expected)
+    sent = spark.read.schema("value string").option("recursiveFileLookup", "true").json(f"{scratch}/topic")
+    assert sorted(row.value for row in sent.collect()) == sorted([value for _, _, value in rows[:4]] * 3)
+
+
 def test_rejected_lines_are_stored_beside_requests(spark, odd_dir, scratch):
     lines = spark.read.parquet(f"{odd_dir}/click_lines.parquet")
     path = os.path.join(scratch, "decoded")

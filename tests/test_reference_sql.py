@@ -51,6 +51,7 @@ LINE_CASES = [
     ("keep_json_objects", line_plans.KEEP_JSON_OBJECTS_SQL),
     ("quarantined_lines", line_plans.QUARANTINED_LINES_SQL),
     ("feed_decode_counts", line_plans.FEED_DECODE_COUNTS_SQL),
+    ("replay_archive_job", line_plans.REPLAY_ARCHIVE_SQL),
     ("archive_year_counts", line_plans.ARCHIVE_YEAR_COUNTS_SQL),
     ("decode_requests", line_plans.DECODE_REQUESTS_SQL),
     ("clean_click_table", line_plans.CLEAN_CLICKS_SQL),

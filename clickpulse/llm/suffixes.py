@@ -150,10 +150,16 @@ def _spans(keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.stack([keys[first], starts[first], starts[last]], 1) if len(first) else np.zeros((0, 3), np.int64)
 
 
-def _sorted_shard(rows: list[dict], window: int, count: int) -> Iterator[dict]:
-    """Find the windows that recur in one shard, and address one of each kind to its merge bucket."""
-    data = np.frombuffer(b"".join([row["bytes"] for row in rows]), np.uint8)
-    sizes = np.array([len(row["bytes"]) for row in rows])
+def _sorted_shard(fragments: dict[bytes, list], window: int, count: int) -> Iterator[dict]:
+    """Find the windows that recur in one shard, and address one of each kind to its merge bucket.
+
+    ``fragments`` maps bytes to the keys and starts of all fragments that hold
+    them. Copies are thus sorted once, and all of their windows recur.
+    """
+    data = np.frombuffer(b"".join(fragments), np.uint8)
+    sizes = np.array(list(map(len, fragments)))
+    firsts = np.array([places[0] for places in fragments.values()])
+    copied = np.repeat([len(places) > 1 for places in fragments.values()], sizes)
     order = suffix_array(data, window)
     kinds = np.cumsum(common_prefixes(data, order, window) < window) - 1
     begins = np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -161,12 +167,12 @@ def _sorted_shard(rows: list[dict], window: int, count: int) -> Iterator[dict]:
     whole = np.arange(len(data)) <= begins + np.repeat(sizes, sizes) - window
     held = whole[order]
     order, kinds = order[held], kinds[held]
-    keys = np.repeat([row["key"] for row in rows], sizes)
-    starts = np.repeat([row["start"] for row in rows], sizes) + np.arange(len(data)) - begins
+    keys, starts = np.repeat(firsts[:, 0], sizes), np.repeat(firsts[:, 1], sizes) + np.arange(len(data)) - begins
     new = np.append(True, kinds[1:] != kinds[:-1])
-    alone = new & np.append(new[1:], True)
+    alone = new & np.append(new[1:], True) & ~copied[order]
     recurring = order[~alone]
-    spans = _spans(keys[recurring], starts[recurring])
+    copies = [(key, start, start + len(held) - window) for held, places in fragments.items() for key, start in places[1:]]
+    spans = np.concatenate([_spans(keys[recurring], starts[recurring]), np.array(copies, np.int64).reshape(-1, 3)])
     hashes = rolling_hashes(_BYTE_HASHES[data], window)
     told, asked = hashes[order[new & ~alone]], np.sort(order[alone])
     buckets = [(part >> np.uint64(48)) % np.uint64(count) for part in (told, hashes[asked])]
@@ -217,14 +223,16 @@ def recurring_spans(texts: DataFrame, window: int = WINDOW) -> DataFrame:
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([(part.split()[0], pa.int32() if part.startswith("bucket") else pa.binary())
                             for part in _MESSAGE.split(", ")])
-        held, size = [], 0
+        held, size = {}, 0
         for batch in batches:
             for row in batch.to_pylist():
-                if size + len(row["bytes"]) > SHARD:
-                    yield pa.RecordBatch.from_pylist(list(_sorted_shard(held, window, count)), schema)
-                    held, size = [], 0
-                held.append(row)
-                size += len(row["bytes"])
+                if row["bytes"] not in held:
+                    if size + len(row["bytes"]) > SHARD:
+                        yield pa.RecordBatch.from_pylist(list(_sorted_shard(held, window, count)), schema)
+                        held, size = {}, 0
+                    held[row["bytes"]] = []
+                    size += len(row["bytes"])
+                held[row["bytes"]].append((row["key"], row["start"]))
         if held:
             yield pa.RecordBatch.from_pylist(list(_sorted_shard(held, window, count)), schema)
 

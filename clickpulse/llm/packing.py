@@ -23,6 +23,8 @@ from clickpulse.sources.tables import read_table
 
 CAPACITY = 4096
 END_ID = 1
+# Shares of a sequence that configurations may leave empty, tried in turn while a plan is above its lower bound.
+ROOMS = (0, 1 / 512, 1 / 128, 1 / 32, 1)
 
 
 def best_fill(lengths: np.ndarray, weights: np.ndarray, capacity: int) -> np.ndarray:
@@ -54,14 +56,14 @@ def _configuration(first: int, lengths: np.ndarray, weights: np.ndarray, value:
     return taken
 
 
-def _configured(lengths: np.ndarray, demand: np.ndarray, capacity: int, rounds: int = 4,
+def _configured(lengths: np.ndarray, demand: np.ndarray, capacity: int, least: float, rounds: int = 4,
                 rate: float = 0.01) -> tuple[list[tuple[tuple[int, ...], int]], np.ndarray]:
-    """Uses of full configurations, and the pieces that these leave.
+    """Uses of configurations that hold ``least`` tokens or more, and the pieces that these leave.
 
     The linear program asks for the fewest configurations that cover the
     demand. Each round offers a share of the demand, prices configurations with
-    the knapsack, and uses them a whole number of times while they fill a
-    sequence. Lengths that a round left over gain weight, so later rounds
+    the knapsack, and uses them a whole number of times while they hold
+    enough. Lengths that a round left over gain weight, so later rounds
     prefer configurations that hold them.
     """
     weights, left, chosen = lengths / capacity, np.zeros(len(lengths), np.int64), []
@@ -72,7 +74,7 @@ def _configured(lengths: np.ndarray, demand: np.ndarray, capacity: int, rounds:
         for first in range(len(lengths) - 1, -1, -1):
             while left[first]:
                 taken = _configuration(first, lengths, weights, value, left)
-                if lengths[taken].sum() < capacity:
+                if lengths[taken].sum() < least:
                     break
                 copies = Counter(taken)
                 times = min(int(left[at]) // count for at, count in copies.items())
@@ -107,13 +109,23 @@ def _best_fit(lengths: np.ndarray, left: np.ndarray, capacity: int) -> list[tupl
 def plan_sequences(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tuple[tuple[int, ...], int]]:
     """Configurations (lengths of the pieces in one sequence) and how many sequences have each.
 
-    Pieces that no full configuration takes are placed by best fit.
+    Pieces that no configuration takes are placed by best fit. No plan can do
+    with fewer sequences than its tokens fill. While a plan needs over a
+    thousandth more, configurations may leave more room, and the plan with the
+    fewest sequences counts.
     """
     lengths = np.array(sorted(histogram), np.int64)
     demand = np.array([histogram[length] for length in lengths.tolist()], np.int64)
-    chosen, left = _configured(lengths, demand, capacity)
-    chosen += _best_fit(lengths, left, capacity)
-    return [(tuple(lengths[list(taken)].tolist()), times) for taken, times in chosen]
+    bound, best, fewest = -(-int(lengths @ demand) // capacity), [], None
+    for room in ROOMS:
+        chosen, left = _configured(lengths, demand, capacity, capacity * (1 - room))
+        chosen += _best_fit(lengths, left, capacity)
+        needed = sum(times for _, times in chosen)
+        if fewest is None or needed < fewest:
+            best, fewest = chosen, needed
+        if fewest <= bound + bound // 1000:
+            break
+    return [(tuple(lengths[list(taken)].tolist()), times) for taken, times in best]
 
 
 def _places(plan: list[tuple[tuple[int, ...], int]]) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import re
 import zlib
+import random
 from collections import Counter
 
 import numpy as np
@@ -177,3 +178,38 @@ def test_rolling_hashes_tell_windows_apart():
         keys = documents.rolling_hashes(documents.word_hashes(words), size)
         assert len(keys) == len(words) - size + 1 and len(set(keys.tolist())) == 2
     assert len(documents.rolling_hashes(documents.word_hashes(words[:3]), 4)) == 0
+
+
+def _fewest(pieces, capacity):
+    """The exact minimum of sequences, by trying all places."""
+    best = len(pieces)
+
+    def place(at, rooms):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if at == len(pieces):
+            best = len(rooms)
+            return
+        for room in {room for room in rooms if room >= pieces[at]}:
+            rest = list(rooms)
+            rest.remove(room)
+            place(at + 1, [*rest, room - pieces[at]])
+        place(at + 1, [*rooms, capacity - pieces[at]])
+
+    place(0, [])
+    return best
+
+
+def test_plans_need_hardly_more_than_the_fewest_sequences():
+    def needed(histogram, capacity):
+        return sum(times for _, times in packing.plan_sequences(histogram, capacity))
+
+    # None of these lengths add up to a full sequence.
+    assert needed({2064: 120, 1062: 120, 1042: 120, 982: 240}, 4096) == 180
+    random.seed(4)
+    over = []
+    for _ in range(100):
+        pieces = sorted(random.choices([3, 5, 7, 11, 13, 17, 20, 23], k=random.randrange(1, 11)), reverse=True)
+        over.append(needed(dict(Counter(pieces)), 40) - _fewest(pieces, 40))
+    assert min(over) == 0 and max(over) <= 1 and sum(over) <= 3

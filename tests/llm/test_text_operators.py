@@ -1,8 +1,8 @@
 """Operators on documents against brute-force versions, over odd rows."""
 
+import random
 import re
 import zlib
-import random
 from collections import Counter
 
 import numpy as np

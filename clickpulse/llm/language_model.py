@@ -1,28 +1,23 @@
 """Document probabilities from a subword lattice.
 
 The pieces come from an existing vocabulary. A word's probability is the sum
-over all ways to put it together from pieces, whose own probabilities start
-from their order in the vocabulary and are fitted to the counts of all training
-words: every segmentation counts by its probability. A word seen in training is
-a piece of its own too.
-
-Texts of different languages use different words. So whole words have a
-probability per language, and a text's probability is the sum over the languages
-that it could be in. The language of the text itself is never looked at.
+over all ways to put it together from pieces, found by a forward recursion over
+its bytes; a text's is the product over its words and its end. The pieces' own
+probabilities start from their order in the vocabulary and are fitted to the
+counts of all training words, where every segmentation counts by its probability.
 """
 
 from __future__ import annotations
 
-import math
 import os
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,14 +27,11 @@ from clickpulse.sources.tables import read_table
 VOCABULARY = "piece_bpe_32k.model"
 START = b" "  # begins a word's first piece
 END = b""  # the end of a text, counted as a word
-# Words whose counts every task holds; all others are looked up by a join.
+# Every task holds the counts of at most so many words, the most frequent ones; all others are looked up by a join.
 SHARED_WORDS = 100_000
-PART = 32  # bytes of a word that are scored together
-LANGUAGES = 8  # the most frequent ones; all others count as one more
-OVERALL = 0.05  # weight of a word's probability in all languages within that for one
-SCALE = 1e3
-TINY = 1e-300
 HEAD = np.uint64(45)
+# Bytes of words, padding included, that the recursion handles at a time; a longer word is handled by itself.
+CELLS = 200_000
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -60,134 +52,150 @@ def read_pieces(folder: str | None = None) -> list[bytes]:
 
 
 class Lattice:
-    """Probabilities of words from those of pieces, for many words at a time.
+    """Log10 probabilities of words from those of pieces, for many words at a time.
 
     Pieces are found by their hashes: that of any part of a word is the
     difference of two rolling sums.
     """
 
     def __init__(self, pieces: dict[bytes, float]):
-        self.longest = max(map(len, pieces))
-        self.powers = np.array([pow(_BASE, length, 1 << 64) for length in range(PART + 1)], np.uint64)
-        names = np.array([piece for piece in pieces if len(piece) <= PART], object)
-        lengths = np.array([len(name) for name in names])
-        sums = self._sums(names.tolist())
-        keys = sums[lengths, np.arange(len(names))]
+        names = np.array(list(pieces), object)
+        sizes = np.array([len(name) for name in names])
+        self.sizes = np.unique(sizes).tolist()
+        self.powers = {size: np.uint64(pow(_BASE, size, 1 << 64)) for size in {1, *self.sizes}}
+        keys = self._sums(names.tolist())[sizes, np.arange(len(names))]
         order = np.argsort(keys)
         self.names, self.keys = names[order], keys[order]
-        # Each byte adds a factor that keeps the sums within range; log10() takes it out again.
-        self.chances = np.array([pieces[name] * SCALE ** len(name) for name in self.names])
+        # The last entry stands for "no such piece".
+        self.logs = np.append(np.log([pieces[name] for name in self.names]), -np.inf)
         # By the first bits of a hash: where the pieces with these bits begin, or -1; they are few and adjoin.
-        heads, begins, sizes = np.unique(self.keys >> HEAD, return_index=True, return_counts=True)
+        heads, begins, counts = np.unique(self.keys >> HEAD, return_index=True, return_counts=True)
         self.begins = np.full(1 << (64 - int(HEAD)), -1, np.int32)
         self.begins[heads] = begins
-        self.steps = int(sizes.max()) - 1
+        self.steps = int(counts.max()) - 1
 
-    def _sums(self, parts: list[bytes]) -> np.ndarray:
-        """Per position and part, the rolling sum of the bytes before it."""
-        codes = np.array(parts, f"S{max(map(len, parts))}")
-        codes = codes.view(np.uint8).reshape(len(parts), -1).T.astype(np.uint64) + np.uint64(1)
-        sums = np.zeros((len(codes) + 1, len(parts)), np.uint64)
+    def _sums(self, words: list[bytes]) -> np.ndarray:
+        """Per position and word, the rolling sum of the bytes before it."""
+        codes = np.array(words, f"S{max(map(len, words))}")
+        codes = codes.view(np.uint8).reshape(len(words), -1).T.astype(np.uint64) + np.uint64(1)
+        sums = np.zeros((len(codes) + 1, len(words)), np.uint64)
         for at, code in enumerate(codes):
             sums[at + 1] = (sums[at] + code) * self.powers[1]
         return sums
 
-    def _forward(self, parts: list[bytes], lengths: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
-        """Per position and part, the summed probability of the ways that lead there; and the pieces on them.
-
-        The longest parts come first, so those that reach a position are the first ones.
-        """
-        sums = self._sums(parts)
-        reached, used = np.zeros(sums.shape), []
-        reached[0] = 1.0
-        for end in range(1, len(sums)):
-            live = int(np.searchsorted(-lengths, -end, side="right"))
-            for start in range(max(0, end - self.longest), end):
-                keys = sums[end, :live] - sums[start, :live] * self.powers[end - start]
-                place = self.begins[keys >> HEAD]
-                at = np.flatnonzero(place >= 0)
-                place, keys = place[at], keys[at]
-                for _ in range(self.steps):
-                    place = np.minimum(place + (self.keys[place] < keys), len(self.keys) - 1)
-                found = self.keys[place] == keys
-                at, place = at[found], place[found]
-                reached[end, at] += reached[start, at] * self.chances[place]
-                used.append((start, end, at, place))
-        return reached, used
-
-    def _paths(self, words: list[bytes]) -> Iterator[tuple]:
-        """For some parts at a time: the words they are of, their lengths, and the ways through them.
-
-        Very long words are scored part by part, which keeps the sums within range too.
-        """
-        split = [(at, (START + word)[low:low + PART]) for at, word in enumerate(words)
-                 for low in range(0, len(word) + 1, PART)]
-        split.sort(key=lambda pair: -len(pair[1]))
-        for low in range(0, len(split), 20_000):
-            owners, parts = zip(*split[low:low + 20_000])
-            lengths = np.array([len(part) for part in parts])
-            reached, used = self._forward(list(parts), lengths)
-            yield np.array(owners), lengths, reached, used
+    def _pieces(self, words: list[bytes]) -> tuple[list[int], np.ndarray]:
+        """Lengths of pieces, and which piece of each length ends at each position of each word."""
+        sums = self._sums(words)
+        sizes = [size for size in self.sizes if size < len(sums)]
+        ending = np.full((len(sums), len(sizes), len(words)), len(self.keys), np.int32)
+        for row, size in enumerate(sizes):
+            keys = (sums[size:] - sums[:-size] * self.powers[size]).ravel()
+            place = self.begins[keys >> HEAD]
+            at = np.flatnonzero(place >= 0)
+            place, keys = place[at], keys[at]
+            for _ in range(self.steps):
+                place = np.minimum(place + (self.keys[place] < keys), len(self.keys) - 1)
+            found = self.keys[place] == keys
+            end, word = np.divmod(at[found], len(words))
+            ending[end + size, row, word] = place[found]
+        return sizes, ending
+
+    @staticmethod
+    def _log_sum(values: np.ndarray) -> np.ndarray:
+        most = values.max(0)
+        most = np.where(np.isfinite(most), most, 0.0)
+        with np.errstate(divide="ignore"):
+            return most + np.log(np.exp(values - most).sum(0))
+
+    def _forward(self, sizes: list[int], logs: np.ndarray) -> np.ndarray:
+        """Per position and word, the log of the summed probabilities of all ways that lead there."""
+        reached = np.full((len(logs), logs.shape[2]), -np.inf)
+        reached[0] = 0.0
+        reach = np.array(sizes)
+        for end in range(1, len(logs)):
+            usable = int(np.searchsorted(reach, end, side="right"))
+            reached[end] = self._log_sum(reached[end - reach[:usable]] + logs[end, :usable])
+        return reached
+
+    def _chunks(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
+        """Words of similar lengths, the start of a word included: their places, lengths and bytes."""
+        lengths = np.array([len(word) + 1 for word in words], np.int64)
+        order, low = np.argsort(-lengths, kind="stable"), 0
+        while low < len(order):
+            at = order[low:low + max(1, CELLS // int(lengths[order[low]]))]
+            yield at, lengths[at], [START + words[place] for place in at.tolist()]
+            low += len(at)
 
     def log10(self, words: list[bytes]) -> np.ndarray:
         total = np.zeros(len(words))
-        for owners, lengths, reached, _ in self._paths(words):
-            whole = reached[lengths, np.arange(len(lengths))]
-            np.add.at(total, owners, np.log10(np.maximum(whole, TINY)) - lengths * math.log10(SCALE))
-        return total
+        for at, lengths, chunk in self._chunks(words):
+            sizes, ending = self._pieces(chunk)
+            total[at] = self._forward(sizes, self.logs[ending])[lengths, np.arange(len(at))]
+        return total / np.log(10)
 
     def expected(self, words: list[bytes], counts: np.ndarray) -> np.ndarray:
         """How often each of ``names`` is used in words that occur so many times, over all segmentations."""
-        total = np.zeros(len(self.names))
-        for owners, lengths, reached, used in self._paths(words):
-            ends = lengths, np.arange(len(lengths))
-            after = np.zeros(reached.shape)
-            after[ends] = counts[owners] / np.maximum(reached[ends], TINY)
-            for start, end, at, place in reversed(used):
-                onward = self.chances[place] * after[end, at]
-                after[start, at] += onward
-                np.add.at(total, place, reached[start, at] * onward)
-        return total
+        total = np.zeros(len(self.names) + 1)
+        for at, lengths, chunk in self._chunks(words):
+            sizes, ending = self._pieces(chunk)
+            logs, columns = self.logs[ending], np.arange(len(at))
+            reached = self._forward(sizes, logs)
+            # The same recursion from the end: what is left of a word after each position.
+            onward = np.full(reached.shape, -np.inf)
+            onward[lengths, columns] = 0.0
+            for start in range(len(onward) - 2, -1, -1):
+                ways = [onward[start + size] + logs[start + size, row]
+                        for row, size in enumerate(sizes) if start + size < len(onward)]
+                onward[start] = np.where(lengths > start, self._log_sum(np.array(ways)), onward[start])
+            whole = reached[lengths, columns]
+            for row, size in enumerate(sizes):
+                share = np.exp(reached[:-size] + logs[size:, row] + onward[size:] - whole) * counts[at]
+                total += np.bincount(ending[size:, row].ravel(), share.ravel(), len(total))
+        return total[:-1]
 
 
 def _words(text: str | None) -> list[bytes]:
     return [word.lower() for word in spaced_words(text)]
 
 
-def word_counts(docs: DataFrame) -> tuple[DataFrame, int]:
-    """``word``, ``n`` and its counts by language ``n0``, ``n1`` and so on; and the number of languages.
-
-    The end of each text counts as the empty word.
-    """
-    ranked = [row.lang for row in docs.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()]
-    places = {lang: at for at, lang in enumerate(ranked)}
+def word_counts(docs: DataFrame) -> DataFrame:
+    """``word`` and its count ``n``. The end of each text counts as the empty word."""
 
     def count(batches):
         for batch in batches:
-            found: dict[int, Counter] = defaultdict(Counter)
-            for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                counter = found[places.get(lang, len(places))]
-                counter.update(_words(text))
-                counter[END] += 1
-            for place, counter in found.items():
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(list(counter), pa.binary()), pa.array([place] * len(counter), pa.int32()),
-                     pa.array(list(counter.values()), pa.int64())], names=["word", "place", "n"])
-
-    rows = docs.select(F.col("text").cast("string").alias("text"), "lang").mapInArrow(
-        count, "word binary, place int, n bigint")
-    by_language = [F.sum(F.when(F.col("place") == at, F.col("n")).otherwise(0)).alias(f"n{at}")
-                   for at in range(len(places) + 1)]
-    return rows.groupBy("word").agg(F.sum("n").alias("n"), *by_language), len(places) + 1
-
-
-def fit_pieces(counts: DataFrame, pieces: list[bytes]) -> dict[bytes, float]:
-    """Probabilities of the pieces, from all training words. A piece that no word needs keeps a small count."""
-    ranks = 1.0 / np.arange(10, 10 + len(pieces))
-    start = counts.sparkSession.sparkContext.broadcast(dict(zip(pieces, (ranks / ranks.sum()).tolist())))
+            found: Counter = Counter()
+            for text in batch.column(0).to_pylist():
+                found.update(_words(text))
+                found[END] += 1
+            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())],
+                                             names=["word", "n"])
+
+    rows = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(count, "word binary, n bigint")
+    return rows.groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def fit_pieces(counts: DataFrame, pieces: list[bytes], rounds: int = 3) -> dict[bytes, float]:
+    """Probabilities of the pieces and of a text's end, from all training words; they sum to one.
+
+    Each round of expectation maximisation counts how often the last one's
+    probabilities use every piece. A piece that no word needs keeps a small count.
+    """
+    words = counts.where(F.length("word") > 0).select("word", "n")
+    ends = float((counts.where(F.length("word") == 0).select("n").first() or [0])[0])
+    found = {piece: 1 / rank for rank, piece in enumerate(pieces, 10)}
+    for _ in range(rounds):
+        total = sum(found.values())
+        found = _expected_uses(words, {piece: found[piece] / total for piece in pieces})
+    found[END] = ends + 0.1
+    total = sum(found.values())
+    return {piece: use / total for piece, use in found.items()}
+
+
+def _expected_uses(words: DataFrame, chances: dict[bytes, float]) -> dict[bytes, float]:
+    shared = words.sparkSession.sparkContext.broadcast(chances)
 
     def expect(batches):
-        model = Lattice(start.value)
+        model = Lattice(shared.value)
         total = np.zeros(len(model.names))
         for batch in batches:
             total += model.expected(batch.column(0).to_pylist(), batch.column(1).to_numpy())
@@ -195,99 +203,73 @@ def fit_pieces(counts: DataFrame, pieces: list[bytes]) -> dict[bytes, float]:
         yield pa.RecordBatch.from_arrays([pa.array(model.names[at].tolist(), pa.binary()), pa.array(total[at])],
                                          names=["piece", "used"])
 
-    used = counts.where(F.length("word") > 0).select("word", "n").mapInArrow(expect, "piece binary, used double")
-    found = {bytes(row.piece): row.used for row in used.groupBy("piece").agg(F.sum("used").alias("used")).collect()}
-    total = sum(found.values()) + 0.1 * len(pieces)
-    return {piece: (found.get(piece, 0.0) + 0.1) / total for piece in pieces}
+    used = words.mapInArrow(expect, "piece binary, used double").groupBy("piece").agg(F.sum("used").alias("used"))
+    found = {bytes(row.piece): row.used for row in used.collect()}
+    return {piece: found.get(piece, 0.0) + 0.1 for piece in chances}
 
 
-def _sums(values: list) -> Column:
-    """log10 of the sum of powers of ten, without leaving the range of doubles."""
-    most = F.greatest(*values) if len(values) > 1 else values[0]
-    return most + F.log10(sum((F.pow(F.lit(10.0), value - most) for value in values), F.lit(0.0)))
+def frequent_words(counts: DataFrame, most: int) -> DataFrame:
+    """The most frequent words, at most so many: all from a certain count on, which a short histogram gives."""
+    steps = counts.groupBy(F.floor(8 * F.log2("n")).alias("step")).agg(F.min("n").alias("least"), F.count("*").alias("words"))
+    total, least = 0, None
+    for row in sorted(steps.collect(), reverse=True):
+        total += row.words
+        if total > most:
+            break
+        least = row.least
+    return counts.where(F.lit(False) if least is None else F.col("n") >= least)
 
 
-def score_documents(docs: DataFrame, counts: DataFrame, languages: int, pieces: list[bytes],
-                    id_column: str = "doc_id") -> DataFrame:
+def score_documents(docs: DataFrame, counts: DataFrame, pieces: dict[bytes, float], id_column: str = "doc_id") -> DataFrame:
     """``doc`` (its id), ``n_tokens``, ``n_known``, ``base_sum`` and ``score`` for every text.
 
-    ``score`` is the log10 probability. ``base_sum`` adds up log10(count + 1)
-    over the words, and ``n_known`` counts those seen in training; both include
-    the text's end. A null text is an empty one. Words that all tasks hold are
-    scored at once; the others are first scored as unseen, and then corrected
-    where a join finds their counts.
+    ``score`` is the log10 probability, over all segmentations of every word.
+    ``base_sum`` adds up log10(count + 1) over the words, and ``n_known`` counts
+    those seen in training; both include the text's end. A null text is an
+    empty one, which has only its end.
     """
-    spark = docs.sparkSession
-    places = [f"n{at}" for at in range(languages)]
-    sizes = counts.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ["n", *places]],
-                       F.count(F.when(F.col("n") == 1, 1)).alias("once")).first()
-    ends = counts.where(F.length("word") == 0).select("n", *places).first() or [1] * (languages + 1)
-    unseen = (sizes.once + 1) / (sizes.n + 2)  # as many words as occurred once are still to come
-    total = np.array([max(sizes[name], 1) for name in places], float)
-    priors = np.log10((np.array(ends[1:], float) + 0.1) / (ends[0] + 0.1 * languages))
-    fitted = fit_pieces(counts, pieces)
-    top = counts.orderBy(F.desc("n"), "word").limit(SHARED_WORDS).collect()
-    seen = np.array([[row[name] for name in places] for row in top], float).reshape(-1, languages)
-    parts = 10 ** np.maximum(Lattice(fitted).log10([bytes(row.word) for row in top]), -300)
-    parts[[not row.word for row in top]] = 0.0
-    known = (1 - unseen) * ((1 - OVERALL) * seen / total + OVERALL * seen.sum(1, keepdims=True) / max(sizes.n, 1))
-    logs = np.log10(known + unseen * parts[:, None])
-    places_of = {bytes(row.word): at for at, row in enumerate(top)}
+    top = frequent_words(counts, SHARED_WORDS).collect()
+    words = [bytes(row.word) for row in top]
+    end = float(np.log10(pieces[END]))
+    lattice_pieces = {piece: chance for piece, chance in pieces.items() if piece}
+    chances = Lattice(lattice_pieces).log10(words) if words else np.zeros(0)
+    chances[[not word for word in words]] = end
     plain = np.log10(np.array([row.n for row in top], float) + 1)
-    shared = spark.sparkContext.broadcast((fitted, places_of, logs, plain))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (lattice_pieces, {word: at for at, word in enumerate(words)}, chances, plain))
     rows = docs.select(F.struct(F.col(id_column)).alias("doc"), F.col("text").cast("string").alias("text"))
-    sums = [f"sum{at}" for at in range(languages)]
 
     def score(batches):
-        fitted, places_of, logs, plain = shared.value
-        lattice, row = Lattice(fitted), TaskContext.get().partitionId() << 40
+        lattice_pieces, places_of, chances, plain = shared.value
+        lattice, row = Lattice(lattice_pieces), TaskContext.get().partitionId() << 40
         for batch in batches:
             out, texts = [], batch.column(1).to_pylist()
             for low in range(0, len(texts), 256):
                 split = [[*_words(text), END] for text in texts[low:low + 256]]
-                places = [[places_of.get(word, -1) for word in words] for words in split]
-                rare = [[word for word, place in zip(words, at) if place < 0 and word]
-                        for words, at in zip(split, places)]
-                distinct = list(set().union(*rare))
-                chance_of = dict(zip(distinct, lattice.log10(distinct).tolist()))
-                for words, at, others in zip(split, places, rare):
-                    found = np.array([place for place in at if place >= 0], np.int64)
-                    chances = [chance_of[word] for word in others]
-                    scores = logs[found].sum(0) + sum(chances) + len(others) * math.log10(unseen)
-                    keys = [xxhash.xxh64_intdigest(word) - (1 << 63) for word in others]
-                    out.append((row, len(words), len(found), float(plain[found].sum()), keys, chances, *scores.tolist()))
+                rare = [[word for word in words if word not in places_of] for words in split]
+                distinct = [word for word in set().union(*rare) if word]
+                chance_of = dict(zip(distinct, lattice.log10(distinct).tolist())) | {END: end}
+                for words, others in zip(split, rare):
+                    found = np.array([places_of[word] for word in words if word in places_of], np.int64)
+                    keys = np.array([xxhash.xxh64_intdigest(word, 42) for word in others], np.uint64).view(np.int64)
+                    out.append((row, len(words), len(found), float(plain[found].sum()), keys,
+                                float(chances[found].sum()) + sum(chance_of[word] for word in others)))
                     row += 1
-            columns = list(zip(*out)) or [()] * (6 + languages)
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.float64()),
-                     *[pa.float64()] * languages]
+            columns = list(zip(*out)) or [()] * 6
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int64()), pa.float64()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(column, kind) for column, kind in zip(columns, kinds))],
-                names=["doc", "row", "n_tokens", "n_known", "base_sum", "rare", "chances", *sums])
+                names=["doc", "row", "n_tokens", "n_known", "base_sum", "rare", "score"])
 
     schema = StructType([rows.schema["doc"], *StructType.fromDDL(
-        "row bigint, n_tokens bigint, n_known bigint, base_sum double, rare array<bigint>, chances array<double>, "
-        + ", ".join(f"{name} double" for name in sums)).fields])
+        "row bigint, n_tokens bigint, n_known bigint, base_sum double, rare array<bigint>, score double").fields])
     scored = staged(rows.mapInArrow(score, schema), "scored")
-
-    def hashed(batches):
-        for batch in batches:
-            keys = [xxhash.xxh64_intdigest(word) - (1 << 63) for word in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), *batch.columns[1:]],
-                                             names=["key", *batch.schema.names[1:]])
-
-    by_key = counts.where(F.length("word") > 0).select("word", "n", *places).mapInArrow(
-        hashed, "key bigint, n bigint, " + ", ".join(f"{name} bigint" for name in places))
-    gains = [F.sum(F.log10(1 + (1 - unseen) / unseen * F.pow(F.lit(10.0), -F.greatest("chance", F.lit(-250.0))) * (
-        (1 - OVERALL) * F.col(name) / float(size) + OVERALL * F.col("n") / float(max(sizes.n, 1))))).alias(f"gain{at}")
-        for at, (name, size) in enumerate(zip(places, total))]
-    pairs = scored.select("row", F.explode(F.arrays_zip("rare", "chances")).alias("pair"))
-    looked_up = (pairs.select("row", F.col("pair.rare").alias("key"), F.col("pair.chances").alias("chance"))
-                 .join(by_key, "key").groupBy("row")
-                 .agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_sum"), *gains))
-    by_language = [F.col(name) + F.coalesce(f"gain{at}", F.lit(0.0)) + float(priors[at]) for at, name in enumerate(sums)]
+    looked_up = (scored.select("row", F.explode("rare").alias("key"))
+                 .join(counts.select(F.xxhash64("word").alias("key"), "n"), "key").groupBy("row")
+                 .agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_sum")))
     return scored.join(looked_up, "row", "left").select(
         "doc", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        (F.col("base_sum") + F.coalesce("more_sum", F.lit(0.0))).alias("base_sum"), _sums(by_language).alias("score"))
+        (F.col("base_sum") + F.coalesce("more_sum", F.lit(0.0))).alias("base_sum"), "score")
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,10 +279,9 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     def held_out(column):
         return F.coalesce(F.crc32(F.col(column).cast("string")) % 7 == 2, F.lit(False))
 
-    counts, languages = word_counts(docs.where(~held_out("doc_id")))
-    counts = staged(counts, "word-counts")
+    counts = staged(word_counts(docs.where(~held_out("doc_id"))), "word-counts")
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    scored = score_documents(docs, counts, languages, read_pieces())
+    scored = score_documents(docs, counts, fit_pieces(counts, read_pieces()))
     # Add-one smoothing over the training words and one unknown word.
     return scored.select("doc.doc_id", held_out("doc.doc_id").alias("held_out"), "n_tokens", "n_known",
                          F.lit(total).cast("long").alias("train_tokens"),

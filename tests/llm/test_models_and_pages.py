@@ -2,6 +2,7 @@
 
 import math
 import os
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -47,16 +48,64 @@ def test_without_labels_nothing_is_toxic(spark, odd_texts):
     assert len(scored) == len(odd_texts) and {r.score for r in scored} == {0.0} and scored[0].doc.score == "own"
 
 
+def _segmentations(word, pieces):
+    """Every way to put a word together, by trying all of them."""
+    if not word:
+        yield []
+    for size in range(1, len(word) + 1):
+        if word[:size] in pieces:
+            yield from ([word[:size], *rest] for rest in _segmentations(word[size:], pieces))
+
+
 def test_lattice_sums_over_all_segmentations():
-    pieces = {b" ": 0.1, b" a": 0.2, b"a": 0.1, b"b": 0.2, b"ab": 0.1, b" ab": 0.05}
-    ways = 0.05 + 0.2 * 0.2 + 0.1 * 0.1 + 0.1 * 0.1 * 0.2
+    pieces = {b" ": 0.1, b" a": 0.2, b"a": 0.1, b"b": 0.2, b"ab": 0.1, b" ab": 0.05, b"bba": 0.04, "é".encode(): 0.03,
+              "aé".encode(): 0.02, b"c": 0.06}
     lattice = language_model.Lattice(pieces)
-    long = b"a" * 40  # scored as 31 letters after the start, and 9 more
-    chances = 10 ** lattice.log10([b"b", b"ab", long])
-    assert np.allclose(chances[:2], [0.1 * 0.2, ways], rtol=1e-9)
-    assert math.isclose(chances[2], (0.2 + 0.1 * 0.1) * 0.1 ** 30 * 0.1 ** 9, rel_tol=1e-9)
-    used = dict(zip(lattice.names, lattice.expected([b"b", b"ab"], np.array([0, 2]))))
-    assert math.isclose(used[b" ab"], 2 * 0.05 / ways)
+    words = [b"b", b"ab", b"abba", "abéaéb".encode(), b"c" * 30 + b"abbaab", b"cab" * 4 + b"c" * 40]
+    counts = np.array([0, 2, 3, 1, 5, 1])
+    total, used = [], dict.fromkeys(pieces, 0.0)
+    for word, count in zip(words, counts):
+        ways = [(way, math.prod(pieces[piece] for piece in way)) for way in _segmentations(b" " + word, pieces)]
+        total.append(sum(chance for _, chance in ways))
+        for way, chance in ways:
+            for piece in way:
+                used[piece] += count * chance / total[-1]
+    assert np.allclose(lattice.log10(words), np.log10(total), rtol=1e-12)
+    found = dict(zip(lattice.names, lattice.expected(words, counts)))
+    assert all(math.isclose(found[piece], used[piece], abs_tol=1e-9) for piece in pieces)
+    # Far below what a double can hold, and across any inner boundary.
+    assert math.isclose(lattice.log10([b"c" * 5000])[0], -1 + 5000 * math.log10(0.06), rel_tol=1e-12)
+
+
+def test_likelihoods_equal_plain_counts_and_sums(spark, odd_texts):
+    docs = table(spark, odd_texts)
+    train = docs.where("doc_id % 3 > 0")
+    counts = language_model.word_counts(train)
+    chances = language_model.fit_pieces(counts, language_model.read_pieces())
+    assert math.isclose(sum(chances.values()), 1)
+    lattice = language_model.Lattice({piece: chance for piece, chance in chances.items() if piece})
+    seen = Counter()
+    for at, text in enumerate(odd_texts):
+        if at % 3:
+            seen.update([*language_model._words(text), b""])
+    assert {bytes(row.word): row.n for row in counts.collect()} == seen
+    found = {row.doc.doc_id: row for row in language_model.score_documents(docs, counts, chances).collect()}
+    for at, text in enumerate(odd_texts):
+        words = language_model._words(text)
+        row, tokens = found.pop(at), [*words, b""]
+        assert (row.n_tokens, row.n_known) == (len(tokens), sum(word in seen for word in tokens))
+        assert math.isclose(row.base_sum, sum(math.log10(seen[word] + 1) for word in tokens), rel_tol=1e-9)
+        assert math.isclose(row.score, lattice.log10(words).sum() + math.log10(chances[b""]), rel_tol=1e-9)
+    assert not found
+
+
+def test_likelihoods_without_documents_or_training_rows(spark, odd_texts):
+    docs, none = table(spark, odd_texts), table(spark, [])
+    counts = language_model.word_counts(none)
+    chances = language_model.fit_pieces(counts, language_model.read_pieces())
+    assert language_model.score_documents(none, counts, chances).count() == 0
+    rows = language_model.score_documents(docs, counts, chances).collect()
+    assert len(rows) == len(odd_texts) and all(row.n_known == 0 == row.base_sum and row.score < 0 for row in rows)
 
 
 def test_likelihoods_do_not_depend_on_which_words_are_shared(spark, data_root, monkeypatch):

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.functions.timebuckets import DAY, HOUR, MINUTE, floor_time
+from clickpulse.functions.timebuckets import DAY, HOUR, MINUTE, floor_micros, floor_time
 from clickpulse.operators.windows import DEFAULT_WINDOWS, SlidingWindows, merge_panes, window_bounds
 from clickpulse.sources.folded import FoldedTable
 
@@ -20,11 +20,11 @@ HLL_LG_K = 12
 STORED_LG_K = 14  # stored summaries are merged over days, where estimates must stay close
 
 
-def _key(col: str) -> Column:
-    return F.concat(F.lit("#"), F.col(col))
+def _key(col: str | Column) -> Column:
+    return F.concat(F.lit("#"), F.col(col) if isinstance(col, str) else col)
 
 
-def hll_sketch(col: str, lg_k: int = HLL_LG_K) -> Column:
+def hll_sketch(col: str | Column, lg_k: int = HLL_LG_K) -> Column:
     return F.hll_sketch_agg(_key(col), lg_k)
 
 
@@ -65,13 +65,27 @@ def compared_distinct_stats(requests: DataFrame, spec: SlidingWindows = DEFAULT_
 
     The direct ones (``direct_govurls``, ``direct_countries``) put every value
     of a pane into all windows that hold the pane: a check, not a way to work.
+    Windows are taken in blocks as long as one of them, so a pane's values go
+    to two blocks only, and each block fills the sketches of all its windows in
+    one pass. No sketch is shuffled.
     """
     merged = window_distinct_stats(requests, spec, lg_k).select("window_start", "govurls", "countries")
-    values = requests.select(spec.pane("ts").alias("pane"), "dest_host", "country").distinct()
-    direct = spec.expand(values).groupBy("window_us").agg(
-        hll_count(hll_sketch("dest_host", lg_k)).alias("direct_govurls"),
-        hll_count(hll_sketch("country", lg_k)).alias("direct_countries"),
-    )
+    count = -(-spec.length_us // spec.slide_us)
+    block_us = count * spec.slide_us
+    own = floor_micros(F.col("pane"), block_us)
+    values = requests.select(spec.pane("ts").alias("pane"), "dest_host", "country").distinct().select(
+        "pane", "dest_host", "country", F.explode(F.array(own - block_us, own)).alias("block")).repartition("block")
+
+    def held(name: str, start: int) -> Column:
+        after = F.col("pane") - F.col("block") - start
+        return F.when((after >= 0) & (after < spec.length_us), F.col(name)).alias(name)
+
+    windows = values.groupBy("block").agg(F.array(*[F.struct(
+        (F.col("block") + start).alias("window_us"),
+        hll_count(hll_sketch(held("dest_host", start), lg_k)).alias("direct_govurls"),
+        hll_count(hll_sketch(held("country", start), lg_k)).alias("direct_countries"),
+    ) for start in range(0, block_us, spec.slide_us)]).alias("windows"))
+    direct = windows.select(F.inline("windows"))
     return merged.join(direct.withColumn("window_start", F.timestamp_micros("window_us")), "window_start").select(
         "window_start", "govurls", "countries", "direct_govurls", "direct_countries")
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickpulse.operators import cardinality, leaders
+from clickpulse.operators.windows import SlidingWindows
 from clickpulse.plans import requests as request_plans
 
 SLIDE = 4_000_000
@@ -208,6 +209,19 @@ def test_merged_and_direct_estimates_are_near_exact_counts(spark, sf001):
     assert cardinality.estimates_apart(compared).isEmpty()
 
 
+def test_direct_estimates_shuffle_values_rather_than_sketches(spark):
+    """Made-up requests; the slide doesn't divide the window."""
+    spec = SlidingWindows(10_000_000, 4_000_000)
+    reqs = spark.range(40).select(F.timestamp_seconds(F.col("id") - 15).alias("ts"), F.col("id").cast("string").alias("dest_host"),
+                                  F.lit("").alias("country"))
+    compared = cardinality.compared_distinct_stats(reqs, spec)
+    held = {start: sum(start <= at - 15 < start + 10 for at in range(40)) for start in range(-24, 28, 4)}
+    found = {int(row[0].timestamp()): row[1:] for row in compared.collect()}
+    assert found == {start: (n, 1, n, 1) for start, n in held.items() if n}
+    plan = str(compared._jdf.queryExecution().executedPlan()).split("Initial Plan")[-1]
+    assert plan.count("hashpartitioning(window_us") == 1  # of the merged panes
+
+
 def test_hourly_sketch_merge_matches_direct_bound(spark, sf001):
     reqs = _requests(spark, sf001)
     exact = reqs.withColumn("hour", F.timestamp_micros(F.unix_micros("ts") - F.pmod(F.unix_micros("ts"), F.lit(3_600_000_000)))) \

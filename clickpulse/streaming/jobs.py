@@ -89,11 +89,14 @@ def write_quarantine(lines: DataFrame, path: str, run_id: str, batch_id: int) ->
 def start_host_traffic_job(lines: DataFrame, table_path: str, checkpoint: str,
                            quarantine_path: str | None = None, trigger: str | None = None,
                            available_now: bool = False) -> StreamingQuery:
-    """Decode a click-line stream and write per-batch host count deltas."""
+    """Decode a click-line stream and write per-batch host count deltas.
+
+    The decoding is part of the stream's plan, which is built once; building it anew takes longer than a small batch.
+    """
     run_id = run_id_for(checkpoint)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        tagged = with_request(batch).persist()
+        tagged = batch.persist()
         try:
             requests = tagged.where(F.col("request").isNotNull()).select("request.*")
             write_host_count_deltas(requests, table_path, run_id, batch_id)
@@ -102,7 +105,7 @@ def start_host_traffic_job(lines: DataFrame, table_path: str, checkpoint: str,
         finally:
             tagged.unpersist()
 
-    return start_query(lines.writeStream.foreachBatch(write_batch), checkpoint, trigger, available_now)
+    return start_query(with_request(lines).writeStream.foreachBatch(write_batch), checkpoint, trigger, available_now)
 
 
 def start_staged_host_traffic(requests: DataFrame, table_path: str, checkpoint: str,

@@ -160,3 +160,21 @@ def test_row_behind_closed_windows(spark, scratch):
     late_windows = gen.where(F.col("ts") == F.timestamp_seconds(F.lit(base + 5)))
     assert late_windows.count() == 0
     assert gen.where(F.col("ts") == F.timestamp_seconds(F.lit(base))).count() > 0
+
+
+def _two_batches(spark, scratch):
+    """Two files of made-up lines, each with a request and a line that is none."""
+    feed = Feed(spark, scratch)
+    for seq in (1, 2):
+        feed.append(spark.createDataFrame(
+            [("f", seq, '{"t":1341432000,"r":"direct","u":"http://a.example/","nk":1,"c":"US"}'), ("f", -seq, "no click")],
+            "feed string, seq long, value string").withColumn("arrived", F.current_timestamp()))
+    return feed
+
+
+def test_host_traffic_plans_the_decoding_once(spark, scratch, monkeypatch):
+    feed, calls = _two_batches(spark, scratch), []
+    monkeypatch.setattr(jobs, "with_request", lambda lines: calls.append(1) or decode.with_request(lines))
+    table = os.path.join(scratch, "counts")
+    jobs.start_host_traffic_job(feed.stream(), table, os.path.join(scratch, "ckpt"), available_now=True).awaitTermination()
+    assert len(calls) == 1 and spark.read.parquet(table).agg(F.sum("total")).first()[0] == 4

@@ -240,9 +240,13 @@ class ServicePaths:
 
 
 def start_staging(lines: DataFrame, paths: ServicePaths, trigger: str | None = None,
-                  available_now: bool = False) -> StreamingQuery:
-    """Decode the click-line stream once into the exactly-once staging table."""
-    writer = (decoded_stream(lines).writeStream.outputMode("append").format("parquet")
+                  available_now: bool = False, files: int | None = None) -> StreamingQuery:
+    """Decode the click-line stream once into the exactly-once staging table.
+
+    A micro-batch becomes ``files`` files of each kind, or else as many as there are tasks that decode it.
+    """
+    decoded = decoded_stream(lines)
+    writer = ((decoded.repartition(files) if files else decoded).writeStream.outputMode("append").format("parquet")
               .partitionBy("kind").option("path", paths.staging))
     return start_query(writer, paths.checkpoint("staging"), trigger, available_now)
 

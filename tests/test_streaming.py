@@ -178,3 +178,11 @@ def test_host_traffic_plans_the_decoding_once(spark, scratch, monkeypatch):
     table = os.path.join(scratch, "counts")
     jobs.start_host_traffic_job(feed.stream(), table, os.path.join(scratch, "ckpt"), available_now=True).awaitTermination()
     assert len(calls) == 1 and spark.read.parquet(table).agg(F.sum("total")).first()[0] == 4
+
+
+def test_staging_writes_one_file_of_each_kind_though_many_tasks_decode(spark, scratch):
+    feed = _two_batches(spark, scratch)
+    paths = jobs.ServicePaths(os.path.join(scratch, "service"))
+    jobs.start_staging(feed.stream().repartition(3), paths, available_now=True, files=1).awaitTermination()
+    files = spark.read.schema(jobs.STAGED_SCHEMA).parquet(paths.staging).groupBy("kind", "_metadata.file_path").count()
+    assert sorted(row["kind"] for row in files.collect()) == ["quarantine", "quarantine", "request", "request"]

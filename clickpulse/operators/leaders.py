@@ -116,12 +116,14 @@ def _leader_rows(windows: DataFrame, lists: DataFrame, spec: SlidingWindows, k:
 
 
 def leaders_from_window_hits(hits: DataFrame, spec: SlidingWindows = DEFAULT_WINDOWS,
-                             k: int = TOP_K, denominator: int = SHARE_DENOMINATOR) -> DataFrame:
+                             k: int = TOP_K, denominator: int = SHARE_DENOMINATOR,
+                             counts: dict[str, Column] | None = None) -> DataFrame:
     """Leader maps from complete per-window host hits (window_us, direction, hostname, hits, last_ts).
 
     Used where the windows arrive already aggregated (a stream's closed
     windows). Shuffles once, by window; N, the heavy-hitter cut and the bounded
     lists of qualifying hosts are all computed within that partitioning.
+    ``counts`` are further aggregates over the hits of a window, by name.
     """
     per_window = Window.partitionBy("window_us")
     scored = hits.withColumn(
@@ -132,6 +134,7 @@ def leaders_from_window_hits(hits: DataFrame, spec: SlidingWindows = DEFAULT_WIN
         F.max("last_ts").alias("ts"),
         F.collect_list(_leader_entry("in", qualifies)).alias("cand_in"),
         F.collect_list(_leader_entry("out", qualifies)).alias("cand_out"),
+        *[count.alias(name) for name, count in (counts or {}).items()],
     )
     return leaders.select(
         *window_bounds(spec),
@@ -139,6 +142,7 @@ def leaders_from_window_hits(hits: DataFrame, spec: SlidingWindows = DEFAULT_WIN
         "ts",
         _leader_map(F.col("cand_in"), k).alias("topkin"),
         _leader_map(F.col("cand_out"), k).alias("topkout"),
+        *(counts or {}),
     )
 
 

@@ -24,12 +24,9 @@ def clock(spark: SparkSession) -> DataFrame:
 def snapshots_from_window_hits(hits: DataFrame, spec: SlidingWindows = DEFAULT_WINDOWS) -> DataFrame:
     """One row per window that holds a request: its leaders, and exact counts of requests, hosts and countries."""
     out = F.col("direction") == "out"
-    counts = hits.groupBy("window_us").agg(
-        F.sum(F.when(out, F.col("hits"))).alias("requests"), F.count_if(out).alias("govurls"),
-        F.count_if(F.col("direction") == "country").alias("countries"))
-    leaders = leaders_from_window_hits(hits.where(F.col("direction").isin("in", "out")), spec)
-    ends = F.timestamp_micros(F.col("window_us") + spec.length_us).alias("window_end")
-    return leaders.join(counts.select(ends, "requests", "govurls", "countries"), "window_end").select(
+    counts = {"requests": F.sum(F.when(out, F.col("hits"))), "govurls": F.count_if(out),
+              "countries": F.count_if(F.col("direction") == "country")}
+    return leaders_from_window_hits(hits, spec, counts=counts).select(
         "day", "window_end", "ts", "requests", "topkin", "topkout", "govurls", "countries")
 
 

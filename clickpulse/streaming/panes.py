@@ -74,7 +74,10 @@ def start_window_job(events: DataFrame, path: str, checkpoint: str, write: Calla
         F.window("ts", f"{spec.slide_us} microseconds").alias("pane"), "direction", "hostname").agg(
         F.count("*").alias("hits"), F.max("ts").alias("last_ts")).withColumn("pane", F.unix_micros("pane.start"))
 
+    newest = None  # pane of the earlier batches; after a restart it is read from the stored ones
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        nonlocal newest
         closed = batch.persist()
         try:
             low, high = closed.agg(F.min("pane"), F.max("pane")).first()
@@ -85,11 +88,13 @@ def start_window_job(events: DataFrame, path: str, checkpoint: str, write: Calla
                 "slot", "batch").parquet(path)
             slots = [f"{path}/slot={at}" for at in _stored_slots(events, path, low - low % slot_us)]
             before = spark.read.schema(_PANES).option("basePath", path).parquet(*slots).where(F.col("batch") < batch_id)
-            newest = before.agg(F.max("pane")).first()[0]
+            if newest is None:
+                newest = before.agg(F.max("pane")).first()[0]
             # Windows that ended after the newest pane of earlier batches are due, even if nothing came since.
             first_end = (low if newest is None else newest + spec.slide_us) + spec.slide_us
             known = before.select(closed.columns).unionByName(closed)
             write(window_hits(known, first_end, high + spec.slide_us, spec), f"{run_id}-{batch_id}")
+            newest = high
         finally:
             closed.unpersist()
 

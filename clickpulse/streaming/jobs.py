@@ -243,11 +243,12 @@ def start_staging(lines: DataFrame, paths: ServicePaths, trigger: str | None = N
                   available_now: bool = False, files: int | None = None) -> StreamingQuery:
     """Decode the click-line stream once into the exactly-once staging table.
 
-    A micro-batch becomes ``files`` files of each kind, or else as many as there are tasks that decode it.
+    A micro-batch becomes ``files`` files, or else as many as there are tasks that decode it. They hold both kinds
+    of lines: a file of rejected ones alone would cost each reader that takes file by file an empty micro-batch.
     """
     decoded = decoded_stream(lines)
     writer = ((decoded.repartition(files) if files else decoded).writeStream.outputMode("append").format("parquet")
-              .partitionBy("kind").option("path", paths.staging))
+              .option("path", paths.staging))
     return start_query(writer, paths.checkpoint("staging"), trigger, available_now)
 
 

@@ -186,3 +186,13 @@ def test_staging_writes_one_file_of_each_kind_though_many_tasks_decode(spark, sc
     jobs.start_staging(feed.stream().repartition(3), paths, available_now=True, files=1).awaitTermination()
     files = spark.read.schema(jobs.STAGED_SCHEMA).parquet(paths.staging).groupBy("kind", "_metadata.file_path").count()
     assert sorted(row["kind"] for row in files.collect()) == ["quarantine", "quarantine", "request", "request"]
+
+
+def test_readers_of_the_staging_take_one_micro_batch_for_each_staged_one(spark, scratch):
+    feed, batches = _two_batches(spark, scratch), []
+    paths = jobs.ServicePaths(os.path.join(scratch, "service"))
+    jobs.start_staging(feed.stream(), paths, available_now=True, files=1).awaitTermination()
+    requests = jobs.staged_requests(spark, paths, files_per_trigger=1)
+    requests.writeStream.option("checkpointLocation", os.path.join(scratch, "ckpt")).trigger(availableNow=True).foreachBatch(
+        lambda batch, _: batches.append(batch.count())).start().awaitTermination()
+    assert batches == [1, 1]

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickpulse.llm.documents import spaced_words, staged
+from clickpulse.llm.documents import staged
 from clickpulse.sources.tables import read_table
 
 VOCABULARY = "piece_bpe_32k.model"
@@ -54,21 +55,23 @@ def read_pieces(folder: str | None = None) -> list[bytes]:
 class Lattice:
     """Log10 probabilities of words from those of pieces, for many words at a time.
 
-    Pieces are found by their hashes: that of any part of a word is the
-    difference of two rolling sums.
+    Beginnings of pieces are found by their hashes: that of any part of a word
+    is the difference of two rolling sums. From each position of a word, the
+    search goes on only as long as some piece begins like that.
     """
 
     def __init__(self, pieces: dict[bytes, float]):
-        names = np.array(list(pieces), object)
-        sizes = np.array([len(name) for name in names])
-        self.sizes = np.unique(sizes).tolist()
-        self.powers = {size: np.uint64(pow(_BASE, size, 1 << 64)) for size in {1, *self.sizes}}
-        keys = self._sums(names.tolist())[sizes, np.arange(len(names))]
+        self.names = np.array(list(pieces), object)
+        self.logs = np.log(list(pieces.values()))
+        begun = {name[:size]: -1 for name in pieces for size in range(1, len(name))} | {
+            name: at for at, name in enumerate(pieces)}
+        sizes = np.array([len(part) for part in begun])
+        self.powers = [np.uint64(pow(_BASE, size, 1 << 64)) for size in range(int(sizes.max()) + 1)]
+        keys = self._sums(list(begun))[sizes, np.arange(len(begun))]
         order = np.argsort(keys)
-        self.names, self.keys = names[order], keys[order]
-        # The last entry stands for "no such piece".
-        self.logs = np.append(np.log([pieces[name] for name in self.names]), -np.inf)
-        # By the first bits of a hash: where the pieces with these bits begin, or -1; they are few and adjoin.
+        # Which piece a beginning is, or -1 if it is none by itself.
+        self.keys, self.piece_of = keys[order], np.array(list(begun.values()), np.int32)[order]
+        # By the first bits of a hash: where the beginnings with these bits are, or -1; they are few and adjoin.
         heads, begins, counts = np.unique(self.keys >> HEAD, return_index=True, return_counts=True)
         self.begins = np.full(1 << (64 - int(HEAD)), -1, np.int32)
         self.begins[heads] = begins
@@ -83,38 +86,53 @@ class Lattice:
             sums[at + 1] = (sums[at] + code) * self.powers[1]
         return sums
 
-    def _pieces(self, words: list[bytes]) -> tuple[list[int], np.ndarray]:
-        """Lengths of pieces, and which piece of each length ends at each position of each word."""
-        sums = self._sums(words)
-        sizes = [size for size in self.sizes if size < len(sums)]
-        ending = np.full((len(sums), len(sizes), len(words)), len(self.keys), np.int32)
-        for row, size in enumerate(sizes):
-            keys = (sums[size:] - sums[:-size] * self.powers[size]).ravel()
+    def _pieces(self, words: list[bytes], lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All pieces in the words: where each starts and ends (position times the number of words, plus the word), and which it is."""
+        count, sums = len(words), self._sums(words).ravel()
+        last = lengths * count + np.arange(count)  # the ends of the words
+        start = np.flatnonzero(np.arange(int(lengths.max()))[:, None] < lengths)
+        limit, found = last[start % count], []
+        for size in range(1, len(self.powers)):
+            end = start + size * count
+            inside = end <= limit
+            if not inside.all():
+                start, end, limit = start[inside], end[inside], limit[inside]
+            keys = sums[end] - sums[start] * self.powers[size]
             place = self.begins[keys >> HEAD]
-            at = np.flatnonzero(place >= 0)
-            place, keys = place[at], keys[at]
             for _ in range(self.steps):
                 place = np.minimum(place + (self.keys[place] < keys), len(self.keys) - 1)
-            found = self.keys[place] == keys
-            end, word = np.divmod(at[found], len(words))
-            ending[end + size, row, word] = place[found]
-        return sizes, ending
+            known = np.flatnonzero(self.keys[place] == keys)
+            start, end, limit, piece = start[known], end[known], limit[known], self.piece_of[place[known]]
+            whole = np.flatnonzero(piece >= 0)
+            found.append((start[whole], end[whole], piece[whole]))
+            if not len(start):
+                break
+        return tuple(map(np.concatenate, zip(*found)))
 
     @staticmethod
-    def _log_sum(values: np.ndarray) -> np.ndarray:
-        most = values.max(0)
-        most = np.where(np.isfinite(most), most, 0.0)
-        with np.errstate(divide="ignore"):
-            return most + np.log(np.exp(values - most).sum(0))
-
-    def _forward(self, sizes: list[int], logs: np.ndarray) -> np.ndarray:
-        """Per position and word, the log of the summed probabilities of all ways that lead there."""
-        reached = np.full((len(logs), logs.shape[2]), -np.inf)
-        reached[0] = 0.0
-        reach = np.array(sizes)
-        for end in range(1, len(logs)):
-            usable = int(np.searchsorted(reach, end, side="right"))
-            reached[end] = self._log_sum(reached[end - reach[:usable]] + logs[end, :usable])
+    def _reached(begin: np.ndarray, shape: tuple[int, int], start: np.ndarray, end: np.ndarray, logs: np.ndarray,
+                 step: int = 1) -> np.ndarray:
+        """The log of the summed probabilities of all ways that lead to each place from those in ``begin``.
+
+        With a ``step`` of -1, ways lead towards the beginnings of words.
+        """
+        reached, (positions, count) = np.full(shape[0] * shape[1], -np.inf), shape
+        reached[begin] = 0.0
+        at, word = np.divmod(end, count)
+        order = np.argsort(at.astype(np.min_scalar_type(positions)), kind="stable")
+        start, word, logs = start[order], word[order], logs[order]
+        bounds = np.append(0, np.cumsum(np.bincount(at, minlength=positions))).tolist()
+        for position in range(positions)[::step]:
+            low, high = bounds[position:position + 2]
+            if low == high:
+                continue
+            ways, words = reached[start[low:high]] + logs[low:high], word[low:high]
+            most = np.full(count, -np.inf)
+            np.maximum.at(most, words, ways)
+            most[np.isinf(most)] = 0.0
+            total = np.bincount(words, np.exp(ways - most[words]), count)
+            held = np.flatnonzero(total)
+            reached[position * count + held] = most[held] + np.log(total[held])
         return reached
 
     def _chunks(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
@@ -129,33 +147,29 @@ class Lattice:
     def log10(self, words: list[bytes]) -> np.ndarray:
         total = np.zeros(len(words))
         for at, lengths, chunk in self._chunks(words):
-            sizes, ending = self._pieces(chunk)
-            total[at] = self._forward(sizes, self.logs[ending])[lengths, np.arange(len(at))]
+            start, end, piece = self._pieces(chunk, lengths)
+            columns, shape = np.arange(len(at)), (int(lengths.max()) + 1, len(at))
+            total[at] = self._reached(columns, shape, start, end, self.logs[piece])[lengths * len(at) + columns]
         return total / np.log(10)
 
     def expected(self, words: list[bytes], counts: np.ndarray) -> np.ndarray:
         """How often each of ``names`` is used in words that occur so many times, over all segmentations."""
-        total = np.zeros(len(self.names) + 1)
+        total = np.zeros(len(self.names))
         for at, lengths, chunk in self._chunks(words):
-            sizes, ending = self._pieces(chunk)
-            logs, columns = self.logs[ending], np.arange(len(at))
-            reached = self._forward(sizes, logs)
+            start, end, piece = self._pieces(chunk, lengths)
+            logs, columns, shape = self.logs[piece], np.arange(len(at)), (int(lengths.max()) + 1, len(at))
+            last = lengths * len(at) + columns
+            reached = self._reached(columns, shape, start, end, logs)
             # The same recursion from the end: what is left of a word after each position.
-            onward = np.full(reached.shape, -np.inf)
-            onward[lengths, columns] = 0.0
-            for start in range(len(onward) - 2, -1, -1):
-                ways = [onward[start + size] + logs[start + size, row]
-                        for row, size in enumerate(sizes) if start + size < len(onward)]
-                onward[start] = np.where(lengths > start, self._log_sum(np.array(ways)), onward[start])
-            whole = reached[lengths, columns]
-            for row, size in enumerate(sizes):
-                share = np.exp(reached[:-size] + logs[size:, row] + onward[size:] - whole) * counts[at]
-                total += np.bincount(ending[size:, row].ravel(), share.ravel(), len(total))
-        return total[:-1]
+            onward = self._reached(last, shape, end, start, logs, -1)
+            word = start % len(at)
+            share = np.exp(reached[start] + logs + onward[end] - reached[last][word]) * counts[at][word]
+            total += np.bincount(piece, share, len(total))
+        return total
 
 
 def _words(text: str | None) -> list[bytes]:
-    return [word.lower() for word in spaced_words(text)]
+    return text.encode("utf-8", "surrogatepass").lower().split() if text else []
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -234,7 +248,8 @@ def score_documents(docs: DataFrame, counts: DataFrame, pieces: dict[bytes, floa
     lattice_pieces = {piece: chance for piece, chance in pieces.items() if piece}
     chances = Lattice(lattice_pieces).log10(words) if words else np.zeros(0)
     chances[[not word for word in words]] = end
-    plain = np.log10(np.array([row.n for row in top], float) + 1)
+    # The last entries stand for all other words.
+    chances, plain = np.append(chances, 0.0), np.log10(np.array([*(row.n for row in top), 0], float) + 1)
     shared = docs.sparkSession.sparkContext.broadcast(
         (lattice_pieces, {word: at for at, word in enumerate(words)}, chances, plain))
     rows = docs.select(F.struct(F.col(id_column)).alias("doc"), F.col("text").cast("string").alias("text"))
@@ -243,23 +258,29 @@ def score_documents(docs: DataFrame, counts: DataFrame, pieces: dict[bytes, floa
         lattice_pieces, places_of, chances, plain = shared.value
         lattice, row = Lattice(lattice_pieces), TaskContext.get().partitionId() << 40
         for batch in batches:
-            out, texts = [], batch.column(1).to_pylist()
+            texts = batch.column(1).to_pylist()
             for low in range(0, len(texts), 256):
                 split = [[*_words(text), END] for text in texts[low:low + 256]]
-                rare = [[word for word in words if word not in places_of] for words in split]
-                distinct = [word for word in set().union(*rare) if word]
-                chance_of = dict(zip(distinct, lattice.log10(distinct).tolist())) | {END: end}
-                for words, others in zip(split, rare):
-                    found = np.array([places_of[word] for word in words if word in places_of], np.int64)
-                    keys = np.array([xxhash.xxh64_intdigest(word, 42) for word in others], np.uint64).view(np.int64)
-                    out.append((row, len(words), len(found), float(plain[found].sum()), keys,
-                                float(chances[found].sum()) + sum(chance_of[word] for word in others)))
-                    row += 1
-            columns = list(zip(*out)) or [()] * 6
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int64()), pa.float64()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(column, kind) for column, kind in zip(columns, kinds))],
-                names=["doc", "row", "n_tokens", "n_known", "base_sum", "rare", "score"])
+                count, sizes, words = len(split), list(map(len, split)), list(chain.from_iterable(split))
+                text = np.repeat(np.arange(count), sizes)
+                place = np.fromiter(map(places_of.get, words, repeat(-1)), np.int64, len(words))
+                # Words that are not shared are scored and hashed once for all these texts.
+                rare = np.flatnonzero(place < 0)
+                others = [words[at] for at in rare.tolist()]
+                distinct = {word: at for at, word in enumerate(dict.fromkeys(others))}
+                code = np.fromiter(map(distinct.__getitem__, others), np.int64, len(others))
+                keys = np.fromiter(map(xxhash.xxh64_intdigest, distinct, repeat(42)), np.uint64, len(distinct)).view(np.int64)
+                more = lattice.log10(list(distinct))
+                if END in distinct:
+                    more[distinct[END]] = end
+                offsets = np.append(0, np.cumsum(np.bincount(text[rare], minlength=count))).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).slice(low, count), pa.array(np.arange(row, row + count)), pa.array(sizes, pa.int64()),
+                    pa.array(np.bincount(text[place >= 0], minlength=count)), pa.array(np.bincount(text, plain[place], count)),
+                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[code])),
+                    pa.array(np.bincount(text, chances[place], count) + np.bincount(text[rare], more[code], count)),
+                ], names=["doc", "row", "n_tokens", "n_known", "base_sum", "rare", "score"])
+                row += count
 
     schema = StructType([rows.schema["doc"], *StructType.fromDDL(
         "row bigint, n_tokens bigint, n_known bigint, base_sum double, rare array<bigint>, score double").fields])

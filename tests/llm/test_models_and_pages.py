@@ -77,6 +77,15 @@ def test_lattice_sums_over_all_segmentations():
     assert math.isclose(lattice.log10([b"c" * 5000])[0], -1 + 5000 * math.log10(0.06), rel_tol=1e-12)
 
 
+def test_lattice_keeps_only_the_pieces_that_words_hold():
+    names = [b" ", b" a", b"a", b"b", b"abab", b"c" * 20]
+    words = [b" abab", b" cab", b" " + b"c" * 21]
+    start, end, piece = language_model.Lattice(dict.fromkeys(names, 0.1))._pieces(words, np.array([len(word) for word in words]))
+    found = sorted((at % 3, at // 3, until // 3, names[which]) for at, until, which in zip(start, end, piece))
+    assert found == sorted((at, low, low + len(name), name) for at, word in enumerate(words) for name in names
+                           for low in range(len(word)) if word.startswith(name, low))
+
+
 def test_likelihoods_equal_plain_counts_and_sums(spark, odd_texts):
     docs = table(spark, odd_texts)
     train = docs.where("doc_id % 3 > 0")

@@ -15,10 +15,10 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 from string import punctuation
 
 import numpy as np
@@ -45,7 +45,7 @@ def read_tokenizers(folder: str | None = None) -> tuple[str, bytes]:
 
 
 class _Parts(dict):
-    """The ids, on both sides, of a space and the text up to the next cut."""
+    """Numbers the texts between cuts, and knows the ids of each, with a space before it, on both sides."""
 
     def __init__(self, definition: str, model: bytes, limit: int = 500_000):
         from sentencepiece import SentencePieceProcessor
@@ -66,21 +66,40 @@ class _Parts(dict):
                         np.array(list(map(len, self.bytes)))]
         size = max(map(len, self.lengths))
         self.names = [f"{at}{end}".encode() for end in ",|;" for at in range(size)]
+        self.clear()
+
+    def clear(self) -> None:
+        super().clear()
+        # Per side: the ids of all parts in a row, and where each part's begin and at last end.
+        self.ids = [np.zeros(0, np.int32), np.zeros(0, np.int32)]
+        self.bounds = [np.zeros(1, np.int64), np.zeros(1, np.int64)]
+        self.changed = np.zeros(0, bool)  # parts that the piece tokenizer doesn't spell byte for byte
 
     def learn(self, parts: set[str]) -> None:
         """Encode those parts that are new, all together."""
         if len(self) > self.limit:
             self.clear()
         new = list(parts - self.keys())
-        for part, right in zip(new, self.right.encode(new, num_threads=1)):
-            self[part] = array("i", self._left_ids(part)).tobytes(), array("i", right).tobytes()
+        held = [list(map(self._left_ids, new)), self.right.encode(new, num_threads=1)]
+        for side, ids in enumerate(held):
+            ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(new)))
+            self.bounds[side] = np.append(self.bounds[side], self.bounds[side][-1] + ends)
+            self.ids[side] = np.append(self.ids[side], np.fromiter(chain.from_iterable(ids), np.int32))
+        self.changed = np.append(self.changed, [not self.keeps(part, right) for part, right in zip(new, held[1])]).astype(bool)
+        self.update(zip(new, range(len(self), len(self) + len(new))))
+
+    def ids_of(self, side: int, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of these parts in a row, and how many each has."""
+        begin = self.bounds[side][numbers]
+        sizes = self.bounds[side][numbers + 1] - begin
+        return self.ids[side][np.repeat(begin - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())], sizes
 
     def _left_ids(self, part: str) -> list[int]:
         # The text rules keep a space and the letters after it whole, and part them from marks that follow.
         stem = part.rstrip(punctuation)
-        if not stem.isalpha() or max(stem) > "\u024f":
+        if not stem.isalpha() or not (plain := stem.isascii()) and max(stem) > "\u024f":
             return self.left.encode(" " + part, add_special_tokens=False).ids
-        ids = [token.id for token in self.words.tokenize("Ġ" + stem.translate(self.letters))]
+        ids = [token.id for token in self.words.tokenize("Ġ" + (stem if plain else stem.translate(self.letters)))]
         if len(stem) == len(part):
             return ids
         tail = part[len(stem):]
@@ -88,9 +107,9 @@ class _Parts(dict):
             self.tails[tail] = self.left.encode(tail, add_special_tokens=False).ids
         return ids + self.tails[tail]
 
-    def keeps(self, text: str, right: bytes) -> bool:
+    def keeps(self, text: str, right: Iterable[int]) -> bool:
         """Whether the piece tokenizer's ids spell the text, byte for byte."""
-        return b"".join(map(self.bytes.__getitem__, array("i", right))) == b" " + text.encode()
+        return b"".join(map(self.bytes.__getitem__, right)) == b" " + text.encode()
 
 
 @lru_cache(maxsize=1)
@@ -116,22 +135,28 @@ class Side:
 def _tokenized(texts: Sequence[str | None], parts: _Parts) -> tuple[Side, Side]:
     cut = [_GAP.split(text) if text else [] for text in texts]
     parts.learn(set().union(*cut))
-    found = [[b"".join(side) for side in zip(*map(parts.__getitem__, text))] for text in cut]
-    found = [ids if ids and parts.keeps(text, ids[1]) else (b"", b"") for text, ids in zip(texts, found)]
+    numbers = np.fromiter(map(parts.__getitem__, chain.from_iterable(cut)), np.int64)
+    docs = np.repeat(np.arange(len(cut)), list(map(len, cut)))
+    # A text whose parts are all spelled right is, too; only others are looked at as a whole.
+    lost = [at for at in np.unique(docs[parts.changed[numbers]]).tolist()
+            if not parts.keeps(texts[at], parts.ids_of(1, numbers[docs == at])[0].tolist())]
+    if lost:
+        kept = ~np.isin(docs, lost)
+        numbers, docs = numbers[kept], docs[kept]
     made = []
-    for held, lengths in zip(zip(*found), parts.lengths):
-        ids = np.frombuffer(b"".join(held), np.int32)
+    for side, lengths in enumerate(parts.lengths):
+        ids, counts = parts.ids_of(side, numbers)
         sizes = lengths[ids]
         ends = np.cumsum(sizes)
-        made.append(Side(ids, np.repeat(np.arange(len(held)), [len(text) // 4 for text in held]), ends, ends - sizes))
+        made.append(Side(ids, np.repeat(docs, counts), ends, ends - sizes))
     return made[0], made[1]
 
 
 def _covering(side: Side, other: Side) -> np.ndarray:
     """For each token's start, the place of the other side's token that covers it."""
-    starts = pd.DataFrame({"start": side.starts, "doc": side.docs})
-    tokens = pd.DataFrame({"start": other.starts, "doc": other.docs, "place": np.arange(len(other.ids))})
-    return pd.merge_asof(starts, tokens, on="start", by="doc")["place"].to_numpy()
+    # One number holds document and start. Both sides have a token at every document's start, so none is matched across.
+    starts, tokens = (pd.DataFrame({"start": which.docs << 40 | which.starts}) for which in (side, other))
+    return pd.merge_asof(starts, tokens.assign(place=np.arange(len(tokens))), on="start")["place"].to_numpy()
 
 
 def _overlaps(left: Side, right: Side) -> tuple[np.ndarray, np.ndarray]:

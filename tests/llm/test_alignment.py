@@ -5,9 +5,10 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from clickpulse.llm.alignment import aligned_links, read_tokenizers, token_groups
+from clickpulse.llm.alignment import _Parts, aligned_links, read_tokenizers, token_groups
 from tests.llm.conftest import table
 
 
@@ -96,6 +97,18 @@ def test_groups_hold_the_tokens_in_order(spark, encode, texts):
         assert got[at].a_sizes == [len(one) for one, _ in found] and got[at].b_sizes == [len(other) for _, other in found]
 
 
+def test_parts_keep_their_ids_in_one_row_also_after_a_fresh_start(encode):
+    parts = _Parts(*read_tokenizers(), limit=3)
+    for words in (["one,", "Zürich"], ["one,", "it's", "漢字"], ["later", "Zürich"]):
+        parts.learn(set(words))
+        numbers = np.array([parts[word] for word in words])
+        for side in (0, 1):
+            expected = [[at for at, _ in encode(word)[side]] for word in words]
+            ids, sizes = parts.ids_of(side, numbers)
+            assert ids.tolist() == sum(expected, []) and sizes.tolist() == list(map(len, expected))
+    assert len(parts) == 2
+
+
 def test_empty_table(spark):
     assert aligned_links(table(spark, []), read_tokenizers()).collect() == []
     assert aligned_links(table(spark, [None, ""]), read_tokenizers()).where("n_a + n_links > 0").isEmpty()
